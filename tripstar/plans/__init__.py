@@ -1 +1,23 @@
-"""End-to-end jobs: each takes a Spark session and an input folder and returns a DataFrame."""
+"""End-to-end jobs: each takes a Spark session and an input folder and returns a DataFrame.
+
+``jobs_by_name`` lists every job under its name, for the command line and
+for tests that check jobs against their reference SQL.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs_by_name() -> dict[str, Job]:
+    from tripstar.plans import exact_time_jobs, hourly_jobs, raw_jobs, staging_jobs
+
+    jobs: dict[str, Job] = {}
+    for module in (raw_jobs, staging_jobs, hourly_jobs, exact_time_jobs):
+        for name in getattr(module, "__all__"):
+            jobs[name] = getattr(module, name)
+    return jobs

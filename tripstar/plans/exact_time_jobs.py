@@ -75,3 +75,12 @@ def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
         ("fact_taxi_trips_v2", v2.fact, "trip_sk"),
     ]
     return repeated_keys(checks)
+
+
+__all__ = [
+    "build_dim_datetime_observed",
+    "build_fact_trips_v1",
+    "weekend_trip_counts_v1",
+    "foreign_key_violations",
+    "unique_key_violations",
+]

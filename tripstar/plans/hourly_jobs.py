@@ -241,3 +241,34 @@ def store_and_forward_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def negative_duration_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips whose dropoff precedes their pickup."""
     return reports.negative_duration_trips(lazy_warehouse(spark, source_dir).fact)
+
+
+__all__ = [
+    "build_dim_datetime_hourly",
+    "first_calendar_hours",
+    "build_dim_location",
+    "build_fact_trips_v2",
+    "fact_v2_dropoff_calendar",
+    "quarantine_rejected_trips",
+    "reject_counts_by_reason",
+    "not_null_violations",
+    "reporting_trip_view",
+    "daily_trip_counts",
+    "daily_trip_counts_in_window",
+    "trips_by_borough",
+    "payment_distribution",
+    "hour_weekday_density",
+    "hourly_trip_series",
+    "daily_trips_by_borough",
+    "monthly_payment_mix",
+    "trips_by_ratecode",
+    "vendor_daily_counts",
+    "zone_pair_trip_counts",
+    "top_pickup_zones",
+    "daily_fare_summary",
+    "tip_ratio_by_payment",
+    "duration_by_pickup_hour",
+    "service_zone_trip_counts",
+    "store_and_forward_share",
+    "negative_duration_trips",
+]

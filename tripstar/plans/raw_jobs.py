@@ -72,3 +72,18 @@ def flag_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def observed_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct pickup or dropoff time in the raw trips."""
     return dimensions.observed_timestamps(TripSources(spark, source_dir).raw_trips())
+
+
+__all__ = [
+    "raw_row_count",
+    "trips_per_month",
+    "rows_per_source_file",
+    "backfill_source_file",
+    "pickup_time_bounds",
+    "null_timestamp_count",
+    "earliest_pickups",
+    "out_of_window_pickups",
+    "late_arriving_rows",
+    "flag_length_violations",
+    "observed_timestamps",
+]

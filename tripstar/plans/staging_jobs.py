@@ -61,3 +61,12 @@ def dedup_reloaded_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     current = store.read(CURATED_TRIPS) if store.exists(CURATED_TRIPS) else None
     merged = cleaning.merge_reloaded_trips(raw) if current is None else cleaning.upsert_latest(current, raw)
     return store.replace(CURATED_TRIPS, merged)
+
+
+__all__ = [
+    "clean_trips",
+    "dedup_latest_by_trip_id",
+    "invalid_location_counts",
+    "valid_location_trips",
+    "dedup_reloaded_trips",
+]
