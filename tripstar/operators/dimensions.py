@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tripstar import codes, schemas
 from tripstar.functions.time import add_hours, calendar_parts, epoch_micros
-from tripstar.operators.keys import insert_if_absent
+from tripstar.operators.keys import bounded_broadcast, insert_if_absent
 
 # Rows of a calendar task; a long calendar is split over several tasks.
 CALENDAR_ROWS_PER_PARTITION = 250_000
@@ -51,7 +51,9 @@ class CodeDimension:
         )
 
     def build(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.start_rows(), self.schema())
+        """The starting list; its size is known, so joins broadcast it."""
+        rows = self.start_rows()
+        return bounded_broadcast(spark.createDataFrame(rows, self.schema()), rows=len(rows))
 
 
 RATECODE = CodeDimension(

@@ -43,7 +43,6 @@ from tripstar.operators.dimensions import (
     hour_bounds,
     hourly_calendar,
 )
-from tripstar.operators.keys import bounded_broadcast
 from tripstar.operators.locations import flag_known_zones
 
 
@@ -80,9 +79,7 @@ class HourlyCalendar:
 
 
 def _lookup(dim: DataFrame, code_column: str, key_column: str, alias: str) -> DataFrame:
-    return bounded_broadcast(
-        dim.select(F.col(code_column).alias(f"__{alias}_code"), F.col(key_column).alias(alias))
-    )
+    return dim.select(F.col(code_column).alias(f"__{alias}_code"), F.col(key_column).alias(alias))
 
 
 def _join_code(trips: DataFrame, dim: DataFrame, trip_column: str, code_column: str, key_column: str,

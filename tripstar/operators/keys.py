@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest row count a dimension may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 class DimensionTooLarge(ValueError):
@@ -29,13 +29,15 @@ class DimensionTooLarge(ValueError):
 def bounded_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is known to be within ``limit``.
 
-    ``rows`` is a known count (for generated tables); otherwise the table
-    is counted, which callers do only for small dimensions.  Larger tables
-    are returned as they are, leaving the join to a shuffle and AQE.
+    ``rows`` is a count known without running a job (a generated calendar,
+    a literal code list).  Without it the table is left to the planner,
+    which broadcasts a side only when its statistics put it under
+    ``spark.sql.autoBroadcastJoinThreshold``, and to adaptive execution,
+    which re-checks the real size at runtime; larger sides are shuffled.
     """
-    if rows is None:
-        rows = df.count()
-    return F.broadcast(df) if rows <= limit else df
+    if rows is not None and rows <= limit:
+        return F.broadcast(df)
+    return df
 
 
 def checked_small(df: DataFrame, limit: int, what: str) -> DataFrame:

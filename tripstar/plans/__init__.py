@@ -14,10 +14,21 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs_by_name() -> dict[str, Job]:
-    from tripstar.plans import exact_time_jobs, hourly_jobs, raw_jobs, staging_jobs
+    from tripstar.plans import (
+        code_list_jobs,
+        exact_time_jobs,
+        hourly_jobs,
+        ingest_jobs,
+        publish_jobs,
+        raw_jobs,
+        staging_jobs,
+        streaming_jobs,
+    )
 
     jobs: dict[str, Job] = {}
-    for module in (raw_jobs, staging_jobs, hourly_jobs, exact_time_jobs):
+    modules = (raw_jobs, staging_jobs, hourly_jobs, exact_time_jobs, ingest_jobs, publish_jobs, code_list_jobs,
+               streaming_jobs)
+    for module in modules:
         for name in getattr(module, "__all__"):
             jobs[name] = getattr(module, name)
     return jobs

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.operators import reports
 from tripstar.operators.dimensions import add_observed_timestamps
 from tripstar.operators.quality import foreign_key_violations as missing_references
 from tripstar.operators.quality import unique_key_violations as repeated_keys
+from tripstar.operators.facts import reject_reasons
 from tripstar.plans.warehouse import (
     V1,
+    V2,
     exact_time_references,
     exact_time_warehouse,
     hourly_warehouse,
     store_exact_time_warehouse,
+    store_hourly_warehouse,
 )
 from tripstar.sources.tables import TableStore, TripSources
 
@@ -77,10 +81,54 @@ def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_keys(checks)
 
 
+class ReconciliationError(RuntimeError):
+    pass
+
+
+def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that both facts and the reports reconcile with the raw trips.
+
+    Rows (check_name, expected, actual); the run fails if any differs.  The
+    hourly design is stored first, and the reports read the stored fact.
+    """
+    sources = TripSources(spark, source_dir)
+    store = TableStore.for_source(spark, source_dir)
+    raw, zones = sources.raw_trips(), sources.zones()
+    built = store_hourly_warehouse(store, hourly_warehouse(spark, raw, zones), V2)
+    v1 = exact_time_warehouse(spark, raw, zones)
+    rejected = reject_reasons(raw, zones, built.calendar, built.code_dims)
+    fact, cal, rows = built.fact, built.dim_datetime, built.calendar.rows
+    sums = [
+        ("daily_sum", reports.daily_trip_counts(fact, cal, rows)),
+        ("borough_sum", reports.trips_by_borough(fact, built.dim_location)),
+        ("payment_sum", reports.payment_distribution(fact, built.code_dims["dim_payment_type"])),
+        ("density_sum", reports.hour_weekday_density(fact, cal, rows)),
+    ]
+    report_sums = None
+    for name, report in sums:
+        part = report.agg(F.coalesce(F.sum("trip_count"), F.lit(0)).cast("long").alias("actual")).select(
+            F.lit(name).alias("check_name"), "actual"
+        )
+        report_sums = part if report_sums is None else report_sums.unionByName(part)
+    raw_rows = raw.count()
+    fact_rows = fact.count()
+    checks = [
+        ("fact_v1_rows", raw_rows, v1.fact.count()),
+        ("fact_v2_plus_rejects", raw_rows, fact_rows + rejected.count()),
+    ]
+    checks += [(r["check_name"], fact_rows, r["actual"]) for r in report_sums.collect()]
+    result = spark.createDataFrame(checks, "check_name string, expected long, actual long")
+    differing = [c for c in checks if c[1] != c[2]]
+    if differing:
+        raise ReconciliationError(f"warehouse does not reconcile: {differing}")
+    return result
+
+
 __all__ = [
     "build_dim_datetime_observed",
     "build_fact_trips_v1",
     "weekend_trip_counts_v1",
     "foreign_key_violations",
     "unique_key_violations",
+    "warehouse_reconciliation",
 ]

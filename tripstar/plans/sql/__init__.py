@@ -4,7 +4,8 @@ Each ``<query>.sql`` file states in plain SQL (DuckDB dialect) what the job
 of the same name returns, over the input tables registered as views under
 their own names.  Files may include shared fragments, written
 ``{fragment_name}``; ``_hourly_warehouse.sql`` defines the hourly design's
-tables as common table expressions.
+tables as common table expressions, and ``{hourly_warehouse:NAME}`` builds
+them over the common table ``NAME`` instead of ``taxi_trips``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ def available() -> list[str]:
 def load(name: str) -> str:
     """The reference SQL of one query, with its fragments filled in."""
     text = (_HERE / f"{name}.sql").read_text()
+    if "{hourly_warehouse:refreshed_trips}" in text:
+        text = text.replace(
+            "{hourly_warehouse:refreshed_trips}",
+            _fragment("hourly_warehouse").replace("FROM taxi_trips", "FROM refreshed_trips"),
+        )
     if "{hourly_warehouse}" in text:
         text = text.replace("{hourly_warehouse}", _fragment("hourly_warehouse"))
     if "{hourly_warehouse_dropoffs}" in text:

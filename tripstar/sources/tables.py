@@ -52,6 +52,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(jpath))
 
 
+def glob_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Base names of the files matching a glob pattern, sorted."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    return sorted(str(s.getPath().getName()) for s in statuses) if statuses else []
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     fs, jsource = _hadoop_fs(spark, source)
     _, jtarget = _hadoop_fs(spark, target)
@@ -96,6 +103,18 @@ class TripSources:
         """Path of the delivered monthly file waiting to be loaded."""
         return self.path("landing_trips")
 
+    def landing_glob(self) -> str:
+        """Pattern matching the delivered files as they arrive in the folder."""
+        return self.arriving("landing_trips")
+
+    def arriving(self, name: str) -> str:
+        """Pattern matching a table's files as they arrive (``<name>*.parquet``).
+
+        Streams read files by pattern, so new files of the same table that
+        land in the folder are picked up by a running or restarted stream.
+        """
+        return f"{self.root}/{name}*.parquet"
+
 
 class TableStore:
     """Versioned warehouse tables under one root folder.
