@@ -109,14 +109,52 @@ def conform_file(df: DataFrame, file_label: str) -> DataFrame:
     return df.select(*out, "_metadata")
 
 
-def loaded_rows(df: DataFrame, file_label: str, first_trip_id: int, load_date: dt.date | None = None) -> DataFrame:
-    """Raw-table rows of one delivered file, keys from ``first_trip_id`` on."""
+def part_offsets(df: DataFrame) -> dict[str, int]:
+    """Key offset of each physical file of a delivery, in path order.
+
+    A delivery may be one file or a folder of part files; row positions
+    restart in every part, so each part's keys start after the rows of the
+    parts before it.  One small aggregate (a row per part) reaches the
+    driver.
+    """
+    counts = (
+        df.select(F.col("_metadata.file_path").alias("path"))
+        .groupBy("path")
+        .count()
+        .collect()
+    )
+    offsets, running = {}, 0
+    for row in sorted(counts, key=lambda r: r["path"]):
+        offsets[row["path"]] = running
+        running += row["count"]
+    return offsets
+
+
+def loaded_rows(
+    df: DataFrame,
+    file_label: str,
+    first_trip_id: int,
+    load_date: dt.date | None = None,
+    source_name: str | None = None,
+) -> DataFrame:
+    """Raw-table rows of one delivery, keys from ``first_trip_id`` on.
+
+    ``source_name`` is the lineage label; by default each physical file's
+    own base name.
+    """
+    offsets = part_offsets(df)
     conformed = conform_file(df, file_label)
     day = F.current_date() if load_date is None else F.lit(load_date)
+    if len(offsets) <= 1:
+        offset = F.lit(0).cast("long")
+    else:
+        pairs = [x for path, start in offsets.items() for x in (F.lit(path), F.lit(start))]
+        offset = F.create_map(*pairs)[F.col("_metadata.file_path")]
+    label = F.col("_metadata.file_name") if source_name is None else F.lit(source_name)
     return conformed.select(
-        (F.lit(first_trip_id) + F.col("_metadata.row_index")).alias("trip_id"),
+        (F.lit(first_trip_id) + offset + F.col("_metadata.row_index")).alias("trip_id"),
         *schemas.REQUIRED_FILE_COLUMNS,
-        F.col("_metadata.file_name").alias("source_file"),
+        label.alias("source_file"),
         day.alias("load_date"),
     )
 
@@ -142,7 +180,7 @@ def ingest_file(spark: SparkSession, path: str, raw: RawTripsTable, load_date: d
     conform_file(df, path)  # fails early, before any job, on a missing column
     current = raw.read()
     if not already_loaded(current, file_name):
-        raw.append(loaded_rows(df, path, next_trip_id(current), load_date))
+        raw.append(loaded_rows(df, path, next_trip_id(current), load_date, source_name=file_name))
     return raw.read().where(F.col("source_file") == file_name)
 
 

@@ -149,7 +149,7 @@ def ingest_arriving_files(
             if landing.already_loaded(current, name):
                 continue
             rows = batch.where(F.col("_metadata.file_name") == name)
-            raw.append(landing.loaded_rows(rows, name, landing.next_trip_id(current), load_date))
+            raw.append(landing.loaded_rows(rows, name, landing.next_trip_id(current), load_date, source_name=name))
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
