@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tripstar.functions.time import epoch_micros
 from tripstar.operators.keys import bounded_broadcast
 
 
@@ -24,20 +26,43 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _key_value(df: DataFrame, key: str) -> tuple[Column, Column]:
+    """A key as (number, text): integral and timestamp keys as a long, others as text."""
+    dtype = df.schema[key].dataType
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.col(key).cast("long"), F.lit(None).cast("string")
+    if isinstance(dtype, T.TimestampNTZType):
+        return epoch_micros(key), F.lit(None).cast("string")
+    return F.lit(None).cast("long"), F.col(key).cast("string")
+
+
 def unique_key_violations(checks: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Per (table, key column): distinct values occurring more than once.
 
-    ``checks`` lists (table_name, table, key_column).
+    ``checks`` lists (table_name, table, key_column).  All keys are stacked
+    into one (table, column, value) frame and counted in a single
+    aggregation, so any number of checks costs one shuffle.  Integral and
+    timestamp keys are compared as longs, other keys as text.  Null values
+    are not counted.  Every check gets a row, 0 when its key is unique.
     """
+    spark = checks[0][1].sparkSession
     frames = []
-    for table_name, df, key in checks:
-        repeated = df.groupBy(key).count().where(F.col("count") > 1)
+    for table, df, key in checks:
+        number, text = _key_value(df, key)
         frames.append(
-            repeated.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-                F.lit(table_name).alias("table_name"), F.lit(key).alias("key_column"), "violations"
-            )
+            df.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
+                      number.alias("value_number"), text.alias("value_text"))
+            .where(F.col("value_number").isNotNull() | F.col("value_text").isNotNull())
         )
-    return _union(frames)
+    repeated = (
+        _union(frames)
+        .groupBy("table_name", "key_column", "value_number", "value_text").count().where(F.col("count") > 1)
+        .groupBy("table_name", "key_column").agg(F.count(F.lit(1)).alias("n"))
+    )
+    names = spark.createDataFrame([(table, key) for table, _, key in checks], "table_name string, key_column string")
+    return F.broadcast(names).join(repeated, ["table_name", "key_column"], "left").select(
+        "table_name", "key_column", F.coalesce("n", F.lit(0)).cast("long").alias("violations")
+    )
 
 
 def not_null_violations(checks: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
