@@ -60,7 +60,8 @@ def unique_key_violations(checks: list[tuple[str, DataFrame, str]]) -> DataFrame
         .groupBy("table_name", "key_column").agg(F.count(F.lit(1)).alias("n"))
     )
     names = spark.createDataFrame([(table, key) for table, _, key in checks], "table_name string, key_column string")
-    return F.broadcast(names).join(repeated, ["table_name", "key_column"], "left").select(
+    # ``repeated`` has at most one row per check, so broadcasting it is bounded.
+    return names.join(F.broadcast(repeated), ["table_name", "key_column"], "left").select(
         "table_name", "key_column", F.coalesce("n", F.lit(0)).cast("long").alias("violations")
     )
 

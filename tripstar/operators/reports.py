@@ -35,10 +35,19 @@ def _calendar(dim_datetime: DataFrame, rows: int | None = None) -> DataFrame:
 
 def _by_pickup_hour(fact: DataFrame, dim_datetime: DataFrame, extra_keys: list[str], aggs: list,
                     calendar_rows: int | None = None) -> DataFrame:
-    """Aggregate on the pickup hour key (plus ``extra_keys``), then attach calendar parts."""
+    """Aggregate on the pickup hour key (plus ``extra_keys``), then attach calendar parts.
+
+    Aggregated on the hour key alone, the result has at most one row per
+    calendar hour, so it is the side broadcast and the calendar streams
+    past it; with more keys the planner and adaptive execution choose.
+    """
     per_key = fact.groupBy("datetime_pickup_sk", *extra_keys).agg(*aggs)
-    cal = _calendar(dim_datetime, calendar_rows)
-    return per_key.join(cal, per_key["datetime_pickup_sk"] == cal["datetime_sk"], "inner")
+    if not extra_keys:
+        per_key = bounded_broadcast(per_key, calendar_rows)
+    cal = dim_datetime.select(
+        "datetime_sk", F.col("date").alias("trip_date"), "year", "month", "day_of_week", "hour"
+    )
+    return cal.join(per_key, per_key["datetime_pickup_sk"] == cal["datetime_sk"], "inner")
 
 
 def reporting_view(fact: DataFrame, dim_datetime: DataFrame, dim_location: DataFrame,
@@ -87,9 +96,15 @@ def daily_trip_counts(fact: DataFrame, dim_datetime: DataFrame, calendar_rows: i
     )
 
 
-def hourly_trip_series(fact: DataFrame, dim_datetime: DataFrame) -> DataFrame:
-    """Pickups per calendar hour, every hour included, 0 where none."""
-    per_key = fact.groupBy("datetime_pickup_sk").agg(F.count(F.lit(1)).alias("n"))
+def hourly_trip_series(fact: DataFrame, dim_datetime: DataFrame, calendar_rows: int | None = None) -> DataFrame:
+    """Pickups per calendar hour, every hour included, 0 where none.
+
+    The per-hour counts have at most one row per calendar hour and are
+    broadcast to the calendar, which keeps all its hours (left join).
+    """
+    per_key = bounded_broadcast(
+        fact.groupBy("datetime_pickup_sk").agg(F.count(F.lit(1)).alias("n")), calendar_rows
+    )
     cal = dim_datetime.select("datetime_sk", "datetime_ts")
     joined = cal.join(per_key, cal["datetime_sk"] == per_key["datetime_pickup_sk"], "left")
     return joined.select("datetime_ts", F.coalesce("n", F.lit(0)).cast("long").alias("trip_count"))

@@ -167,7 +167,7 @@ def hour_weekday_density(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_trip_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact pickups per calendar hour, every hour included."""
     wh = lazy_warehouse(spark, source_dir)
-    return reports.hourly_trip_series(wh.fact, wh.dim_datetime)
+    return reports.hourly_trip_series(wh.fact, wh.dim_datetime, wh.calendar.rows)
 
 
 def daily_trips_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
