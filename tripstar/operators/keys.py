@@ -81,3 +81,33 @@ def insert_if_absent(
     top = existing.agg(F.max(key_column)).first()[0] or 0
     added = number_rows(fresh, key_column, [natural_key], start=top + 1)
     return existing.unionByName(added.select(*existing.columns))
+
+
+def assign_dense_keys(df: DataFrame, order: list[str], key_column: str, start: int = 1) -> DataFrame:
+    """Consecutive keys from ``start`` in ``order``, computed without one task.
+
+    The rows are range-partitioned and sorted by ``order`` (Spark samples the
+    boundaries, so partitions stay balanced), and the sorted result is
+    checkpointed to the session's checkpoint folder so its partitions cannot
+    change between the two passes.  One small aggregate counts the rows of
+    each partition; a partition's keys start after the rows of the
+    partitions before it, and a row's key adds its position within the
+    partition (the low bits of ``monotonically_increasing_id``).  ``order``
+    should identify rows uniquely for the keys to be reproducible.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        raise RuntimeError("assign_dense_keys needs spark.checkpoint.dir (SparkContext.setCheckpointDir)")
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
+    )
+    counts = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    keyed = sorted_rows.join(F.broadcast(offsets), "__part")
+    return keyed.withColumn(
+        key_column, (F.lit(start) + F.col("__offset") + F.col("__pos")).cast("long")
+    ).drop("__part", "__pos", "__offset")

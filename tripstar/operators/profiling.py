@@ -90,6 +90,23 @@ def late_arriving_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+class FlagLengthError(ValueError):
+    pass
+
+
+def retype_store_and_fwd_flag(raw: DataFrame) -> DataFrame:
+    """The raw trips, once every flag is known to fit a one-character column.
+
+    Fails when any non-null flag is not exactly one character (counted in
+    characters, case unchanged), as a one-character column would refuse it;
+    values are not changed, so ``y`` stays ``y``.
+    """
+    violations = flag_length_violations(raw).first()["flag_violations"]
+    if violations:
+        raise FlagLengthError(f"{violations} store-and-forward flags are not one character long")
+    return raw
+
+
 def flag_length_violations(raw: DataFrame) -> DataFrame:
     """Non-null store-and-forward flags whose length in characters is not 1."""
     flag = F.col("store_and_fwd_flag")

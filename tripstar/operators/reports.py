@@ -77,6 +77,15 @@ def reporting_view(fact: DataFrame, dim_datetime: DataFrame, dim_location: DataF
     )
 
 
+def filter_dates(view: DataFrame, start: dt.date | None, end: dt.date | None, column: str = "trip_date") -> DataFrame:
+    """Rows whose date lies in [start, end], both ends inclusive; None leaves a side open."""
+    if start is not None:
+        view = view.where(F.col(column) >= F.lit(start))
+    if end is not None:
+        view = view.where(F.col(column) <= F.lit(end))
+    return view
+
+
 def daily_trip_counts(fact: DataFrame, dim_datetime: DataFrame, calendar_rows: int | None = None,
                       start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Trips per pickup date, ascending; dates without trips are absent.
@@ -84,11 +93,9 @@ def daily_trip_counts(fact: DataFrame, dim_datetime: DataFrame, calendar_rows: i
     ``start`` and ``end`` (both inclusive) restrict the dates, as the
     dashboard's date filter does.
     """
-    per_hour = _by_pickup_hour(fact, dim_datetime, [], [F.count(F.lit(1)).alias("n")], calendar_rows)
-    if start is not None:
-        per_hour = per_hour.where(F.col("trip_date") >= F.lit(start))
-    if end is not None:
-        per_hour = per_hour.where(F.col("trip_date") <= F.lit(end))
+    per_hour = filter_dates(
+        _by_pickup_hour(fact, dim_datetime, [], [F.count(F.lit(1)).alias("n")], calendar_rows), start, end
+    )
     return (
         per_hour.groupBy("trip_date")
         .agg(F.sum("n").cast("long").alias("trip_count"))

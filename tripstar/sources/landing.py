@@ -159,6 +159,30 @@ def loaded_rows(
     )
 
 
+def monthly_paths(root: str, year: int, months: list[int]) -> list[str]:
+    """Paths of the monthly files ``yellow_tripdata_<year>-<MM>.parquet`` under ``root``."""
+    return [f"{root.rstrip('/')}/yellow_tripdata_{year}-{month:02d}.parquet" for month in months]
+
+
+def scan_monthly(spark: SparkSession, root: str, year: int, months: list[int]) -> DataFrame:
+    """The conformed rows of several monthly files, as one frame.
+
+    Each file is read with its own schema (a count stored as int64 in one
+    month and as double in another cannot be read with one schema), then
+    conformed to the raw types, and the files are unioned by name.  Rows
+    keep their file's name in ``source_file``; keys are not assigned.
+    """
+    frames = []
+    for path in monthly_paths(root, year, months):
+        name = path.rsplit("/", 1)[-1]
+        conformed = conform_file(spark.read.parquet(path), path)
+        frames.append(conformed.select(*schemas.REQUIRED_FILE_COLUMNS, F.lit(name).alias("source_file")))
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
 def next_trip_id(raw: DataFrame) -> int:
     """One above the raw table's largest key (1 for an empty table)."""
     top = raw.agg(F.max("trip_id")).first()[0]

@@ -116,6 +116,15 @@ class TripSources:
         return f"{self.root}/{name}*.parquet"
 
 
+def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup from a CSV file with a header, read with an explicit schema.
+
+    The file's columns are ``LocationID, Borough, Zone, service_zone`` in
+    that order; they are renamed to the lookup's lower-case names.
+    """
+    return spark.read.schema(schemas.ZONES).option("header", True).option("enforceSchema", True).csv(path)
+
+
 class TableStore:
     """Versioned warehouse tables under one root folder.
 
