@@ -327,6 +327,15 @@ def negative_duration_trips(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("trip_duration_min") < 0).select("trip_id", "trip_duration_min")
 
 
+def long_duration_trips(fact: DataFrame, min_minutes: int = 1440) -> DataFrame:
+    """Trips whose dropoff lies at least ``min_minutes`` after the pickup, longest first."""
+    return (
+        fact.where(F.col("trip_duration_min") >= min_minutes)
+        .select("trip_id", "trip_duration_min", "trip_distance", "fare_amount")
+        .orderBy(F.col("trip_duration_min").desc(), "trip_id")
+    )
+
+
 def weekend_trip_counts(fact_v1: DataFrame, dim_datetime_v1: DataFrame) -> DataFrame:
     """Exact-time fact rows per weekend flag of the pickup; no pickup key, null flag."""
     per_key = fact_v1.groupBy("pickup_datetime_sk").agg(F.count(F.lit(1)).alias("n"))

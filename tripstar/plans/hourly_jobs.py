@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.functions.lineage import backfilled_source_file
 from tripstar.operators import reports
 from tripstar.operators.dimensions import location_dimension
 from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar
@@ -112,6 +113,22 @@ def reject_counts_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.orderBy(order)
 
 
+def rejects_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected raw trips per lineage label (missing labels backfilled) and first failed rule.
+
+    Points a quality problem at the monthly file it arrived in.
+    """
+    sources = TripSources(spark, source_dir)
+    raw = sources.raw_trips()
+    rejected = hourly_rejects(spark, raw, sources.zones())
+    labels = raw.select("trip_id", backfilled_source_file().alias("source_file"))
+    return (
+        rejected.join(labels, "trip_id")
+        .groupBy("source_file", "reason")
+        .agg(F.count(F.lit(1)).cast("long").alias("trip_count"))
+    )
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null counts of the calendar's columns and the fact's keys (all 0 when correct)."""
     wh = lazy_warehouse(spark, source_dir)
@@ -238,6 +255,11 @@ def store_and_forward_share(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def long_duration_trips(spark: SparkSession, source_dir: str, min_minutes: int = 1440) -> DataFrame:
+    """Fact trips lasting at least ``min_minutes`` (a day by default), longest first."""
+    return reports.long_duration_trips(lazy_warehouse(spark, source_dir).fact, min_minutes)
+
+
 def negative_duration_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips whose dropoff precedes their pickup."""
     return reports.negative_duration_trips(lazy_warehouse(spark, source_dir).fact)
@@ -271,4 +293,6 @@ __all__ = [
     "service_zone_trip_counts",
     "store_and_forward_share",
     "negative_duration_trips",
+    "long_duration_trips",
+    "rejects_by_source_file",
 ]
