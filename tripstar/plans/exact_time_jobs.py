@@ -10,14 +10,13 @@ from tripstar.operators.dimensions import add_observed_timestamps
 from tripstar.operators.quality import foreign_key_violations as missing_references
 from tripstar.operators.quality import unique_key_violations as repeated_keys
 from tripstar.operators.facts import reject_reasons
+from tripstar.plans.hourly_jobs import reporting_warehouse
 from tripstar.plans.warehouse import (
     V1,
-    V2,
     exact_time_references,
     exact_time_warehouse,
     hourly_warehouse,
     store_exact_time_warehouse,
-    store_hourly_warehouse,
 )
 from tripstar.sources.tables import TableStore, TripSources
 
@@ -92,9 +91,8 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     hourly design is stored first, and the reports read the stored fact.
     """
     sources = TripSources(spark, source_dir)
-    store = TableStore.for_source(spark, source_dir)
     raw, zones = sources.raw_trips(), sources.zones()
-    built = store_hourly_warehouse(store, hourly_warehouse(spark, raw, zones), V2)
+    built = reporting_warehouse(spark, source_dir)
     v1 = exact_time_warehouse(spark, raw, zones)
     rejected = reject_reasons(raw, zones, built.calendar, built.code_dims)
     fact, cal, rows = built.fact, built.dim_datetime, built.calendar.rows

@@ -8,7 +8,10 @@ its keys and joins only the small aggregates to dimensions.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import hashlib
 import logging
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar
 from tripstar.operators.quality import not_null_violations as null_counts
 from tripstar.plans.warehouse import (
     V2,
+    load_hourly_warehouse,
     V2_WIDE,
     HourlyWarehouse,
     hourly_not_null_checks,
@@ -27,7 +31,7 @@ from tripstar.plans.warehouse import (
     hourly_warehouse,
     store_hourly_warehouse,
 )
-from tripstar.sources.tables import TableStore, TripSources
+from tripstar.sources.tables import TableStore, TripSources, input_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +44,39 @@ def lazy_warehouse(spark: SparkSession, source_dir: str, cover_dropoffs: bool =
     return hourly_warehouse(spark, sources.raw_trips(), sources.zones(), cover_dropoffs=cover_dropoffs)
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Digest of this package's source, so a stored build never outlives the code that made it."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def inputs_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Fingerprint of the raw trips and zone lookup files of an input folder and of the code."""
+    sources = TripSources(spark, source_dir)
+    files = input_fingerprint(spark, [sources.path("taxi_trips"), sources.path("taxi_zones")])
+    return f"{files}-{code_fingerprint()}"
+
+
+def reporting_warehouse(spark: SparkSession, source_dir: str) -> HourlyWarehouse:
+    """The stored hourly design of an input folder; built and stored first if missing or stale.
+
+    Reports read the stored fact's few key and measure columns instead of
+    re-deriving the fact from the raw trips, so the clean-and-deduplicate
+    shuffle runs once per change of the inputs, not once per report.
+    """
+    store = TableStore.for_source(spark, source_dir)
+    fingerprint = inputs_fingerprint(spark, source_dir)
+    stored = load_hourly_warehouse(store, fingerprint, V2)
+    if stored is not None:
+        return stored
+    return store_hourly_warehouse(store, lazy_warehouse(spark, source_dir), V2, fingerprint)
+
+
 # ---------------------------------------------------------------- builds
 
 
@@ -53,7 +90,7 @@ def build_dim_datetime_hourly(spark: SparkSession, source_dir: str) -> DataFrame
 
 def first_calendar_hours(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The first ``k`` hours of the hourly calendar, with their dates."""
-    calendar = lazy_warehouse(spark, source_dir).dim_datetime
+    calendar = reporting_warehouse(spark, source_dir).dim_datetime
     return calendar.orderBy("datetime_ts").limit(k).select("date", "datetime_ts")
 
 
@@ -71,7 +108,10 @@ def _build_and_store(spark: SparkSession, source_dir: str, layer: str, cover_dro
     sources = TripSources(spark, source_dir)
     raw = sources.raw_trips()
     built = store_hourly_warehouse(
-        store, hourly_warehouse(spark, raw, sources.zones(), cover_dropoffs=cover_dropoffs), layer
+        store,
+        hourly_warehouse(spark, raw, sources.zones(), cover_dropoffs=cover_dropoffs),
+        layer,
+        inputs_fingerprint(spark, source_dir),
     )
     raw_rows = raw.count()
     fact_rows = built.fact.count()
@@ -131,7 +171,7 @@ def rejects_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null counts of the calendar's columns and the fact's keys (all 0 when correct)."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return null_counts(hourly_not_null_checks({"dim_datetime": wh.dim_datetime, "fact_taxi_trips": wh.fact}))
 
 
@@ -140,7 +180,7 @@ def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reporting_trip_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per fact trip with pickup date, hour, weekday, boroughs and payment label."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.reporting_view(
         wh.fact, wh.dim_datetime, wh.dim_location, wh.code_dims["dim_payment_type"], wh.calendar.rows
     )
@@ -148,7 +188,7 @@ def reporting_trip_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup date, ascending."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.daily_trip_counts(wh.fact, wh.dim_datetime, wh.calendar.rows)
 
 
@@ -159,97 +199,97 @@ def daily_trip_counts_in_window(
     end: dt.date = dt.date(2025, 3, 31),
 ) -> DataFrame:
     """Fact trips per pickup date within [start, end]."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.daily_trip_counts(wh.fact, wh.dim_datetime, wh.calendar.rows, start=start, end=end)
 
 
 def trips_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup borough."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.trips_by_borough(wh.fact, wh.dim_location)
 
 
 def payment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips and share per payment type."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.payment_distribution(wh.fact, wh.code_dims["dim_payment_type"])
 
 
 def hour_weekday_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup weekday and hour."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.hour_weekday_density(wh.fact, wh.dim_datetime, wh.calendar.rows)
 
 
 def hourly_trip_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact pickups per calendar hour, every hour included."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.hourly_trip_series(wh.fact, wh.dim_datetime, wh.calendar.rows)
 
 
 def daily_trips_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup date and pickup borough."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.daily_trips_by_borough(wh.fact, wh.dim_datetime, wh.dim_location, wh.calendar.rows)
 
 
 def monthly_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and within-month share per pickup month and payment type."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.monthly_payment_mix(wh.fact, wh.dim_datetime, wh.code_dims["dim_payment_type"], wh.calendar.rows)
 
 
 def trips_by_ratecode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per rate code."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.trips_by_ratecode(wh.fact, wh.code_dims["dim_ratecode"])
 
 
 def vendor_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup date and vendor."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.vendor_daily_counts(wh.fact, wh.dim_datetime, wh.code_dims["dim_vendor"], wh.calendar.rows)
 
 
 def zone_pair_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup and dropoff zone pair."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.zone_pair_trip_counts(wh.fact, wh.dim_location)
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten pickup zones with the most fact trips."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.top_pickup_zones(wh.fact, wh.dim_location)
 
 
 def daily_fare_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fare, tip and total sums and mean tip ratio per pickup date."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.daily_fare_summary(wh.fact, wh.dim_datetime, wh.calendar.rows)
 
 
 def tip_ratio_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean tip ratio per payment type."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.tip_ratio_by_payment(wh.fact, wh.code_dims["dim_payment_type"])
 
 
 def duration_by_pickup_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean duration and distance per hour of pickup."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.duration_by_pickup_hour(wh.fact, wh.dim_datetime, wh.calendar.rows)
 
 
 def service_zone_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per service zone of the pickup."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.service_zone_trip_counts(wh.fact, wh.dim_location)
 
 
 def store_and_forward_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vendor, trips stored and forwarded and their share."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     return reports.store_and_forward_share(
         wh.fact, wh.code_dims["dim_vendor"], wh.code_dims["dim_store_and_fwd_flag"]
     )
@@ -257,12 +297,12 @@ def store_and_forward_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def long_duration_trips(spark: SparkSession, source_dir: str, min_minutes: int = 1440) -> DataFrame:
     """Fact trips lasting at least ``min_minutes`` (a day by default), longest first."""
-    return reports.long_duration_trips(lazy_warehouse(spark, source_dir).fact, min_minutes)
+    return reports.long_duration_trips(reporting_warehouse(spark, source_dir).fact, min_minutes)
 
 
 def negative_duration_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips whose dropoff precedes their pickup."""
-    return reports.negative_duration_trips(lazy_warehouse(spark, source_dir).fact)
+    return reports.negative_duration_trips(reporting_warehouse(spark, source_dir).fact)
 
 
 __all__ = [

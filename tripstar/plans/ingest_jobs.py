@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripstar.operators import reports
 from tripstar.plans.warehouse import V2, hourly_warehouse, store_hourly_warehouse
 from tripstar.sources import exports, landing
-from tripstar.sources.tables import RawTripsTable, TableStore, TripSources
+from tripstar.sources.tables import RawTripsTable, TableStore, TripSources, input_fingerprint
 
 APPENDED_TRIPS = "raw/appended_trips"
 DAILY_EXPORT = "exports/daily_trip_counts"
@@ -54,7 +54,8 @@ def monthly_refresh_daily_counts(spark: SparkSession, source_dir: str) -> DataFr
     sources = TripSources(spark, source_dir)
     raw = raw_table(spark, source_dir)
     landing.ingest_file(spark, sources.landing_file(), raw)
-    built = store_hourly_warehouse(store, hourly_warehouse(spark, raw.read(), sources.zones()), V2)
+    fingerprint = input_fingerprint(spark, [*raw.base_paths, raw.append_path, sources.path("taxi_zones")])
+    built = store_hourly_warehouse(store, hourly_warehouse(spark, raw.read(), sources.zones()), V2, fingerprint)
     daily = reports.daily_trip_counts(built.fact, built.dim_datetime, built.calendar.rows)
     folder = store.new_location(DAILY_EXPORT, kind="export")
     exports.export_single_csv(daily, folder, EXPORT_FILE, ["trip_date"])

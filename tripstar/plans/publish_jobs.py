@@ -13,10 +13,9 @@ from pyspark.sql import types as T
 
 from tripstar import schemas
 from tripstar.operators import reports, sampling
-from tripstar.plans.hourly_jobs import lazy_warehouse
-from tripstar.plans.warehouse import V2, HourlyWarehouse, hourly_warehouse, store_hourly_warehouse
+from tripstar.plans.hourly_jobs import reporting_warehouse
 from tripstar.sources import exports
-from tripstar.sources.tables import TableStore, TripSources
+from tripstar.sources.tables import TableStore
 
 PUBLISHED = "published"
 SAMPLED_TRIPS = f"{PUBLISHED}/sampled_taxi_data"
@@ -67,19 +66,13 @@ def published_dimension(name: str, dim: DataFrame) -> DataFrame:
     return published
 
 
-def _stored_warehouse(spark: SparkSession, source_dir: str) -> HourlyWarehouse:
-    sources = TripSources(spark, source_dir)
-    store = TableStore.for_source(spark, source_dir)
-    return store_hourly_warehouse(store, hourly_warehouse(spark, sources.raw_trips(), sources.zones()), V2)
-
-
 def publish_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the hourly design's dimensions in the published schema.
 
     Returns one row per published column: table_name, column_name, data_type.
     """
     store = TableStore.for_source(spark, source_dir)
-    tables = _stored_warehouse(spark, source_dir).dimensions()
+    tables = reporting_warehouse(spark, source_dir).dimensions()
     rows = []
     for name in DIMENSION_ORDER:
         written = store.replace(f"{PUBLISHED}/{name}", published_dimension(name, tables[name]))
@@ -90,7 +83,7 @@ def publish_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
 def replicate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the six dimensions, then the fact, to the published layer; count both sides."""
     store = TableStore.for_source(spark, source_dir)
-    built = _stored_warehouse(spark, source_dir)
+    built = reporting_warehouse(spark, source_dir)
     tables = {**built.dimensions(), "fact_taxi_trips": built.fact}
     rows = []
     for name in DIMENSION_ORDER + ["fact_taxi_trips"]:
@@ -104,7 +97,7 @@ def replicate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_daily_trip_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the daily trip counts as trip_summary.csv and return the file parsed back."""
     store = TableStore.for_source(spark, source_dir)
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     daily = reports.daily_trip_counts(wh.fact, wh.dim_datetime, wh.calendar.rows)
     path = exports.export_single_csv(daily, store.new_location(DAILY_EXPORT, kind="export"), EXPORT_FILE,
                                      ["trip_date"])
@@ -115,7 +108,7 @@ def fact_csv_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the fact as CSV files and read it through a table defined over them."""
     store = TableStore.for_source(spark, source_dir)
     folder = store.new_location(FACT_CSV, kind="csv")
-    exports.write_csv_folder(lazy_warehouse(spark, source_dir).fact, folder)
+    exports.write_csv_folder(reporting_warehouse(spark, source_dir).fact, folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
     return exports.external_csv_table(spark, f"{CATALOG_DATABASE}.fact_taxi_trips_csv", schemas.FACT_V2, folder)
 
@@ -124,7 +117,7 @@ def build_sampled_trips(spark: SparkSession, source_dir: str, fraction: float =
                         seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """A reproducible sample of fact trips with their pickup date; stored."""
     store = TableStore.for_source(spark, source_dir)
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     sample = sampling.sampled_trips(wh.fact, wh.dim_datetime, fraction, seed, wh.calendar.rows)
     return store.replace(SAMPLED_TRIPS, sample)
 
@@ -132,7 +125,7 @@ def build_sampled_trips(spark: SparkSession, source_dir: str, fraction: float =
 def sampled_daily_trip_counts(spark: SparkSession, source_dir: str, fraction: float = sampling.DEFAULT_FRACTION,
                               seed: int = sampling.DEFAULT_SEED) -> DataFrame:
     """Sampled trips per pickup date, as the served export counts them."""
-    wh = lazy_warehouse(spark, source_dir)
+    wh = reporting_warehouse(spark, source_dir)
     sample = sampling.sampled_trips(wh.fact, wh.dim_datetime, fraction, seed, wh.calendar.rows)
     return sampling.daily_counts(sample)
 

@@ -49,7 +49,7 @@ class HourlyWarehouse:
     dim_datetime: DataFrame
     dim_location: DataFrame
     code_dims: dict[str, DataFrame]
-    valid_trips: DataFrame
+    valid_trips: DataFrame | None
     fact: DataFrame
 
     def dimensions(self) -> dict[str, DataFrame]:
@@ -200,33 +200,78 @@ def _stage_all(store: TableStore, layer: str, tables: dict[str, DataFrame]) -> d
         return {name: future.result() for name, future in futures.items()}
 
 
-def _publish_all(store: TableStore, layer: str, staged: dict[str, str]) -> dict[str, DataFrame]:
-    """Publish dimensions before the fact, so a reader never sees a fact without them."""
+def _publish_all(store: TableStore, layer: str, staged: dict[str, str]) -> dict[str, str]:
+    """Publish dimensions before the fact; returns each table's published location."""
     order = [n for n in staged if n != "fact_taxi_trips"] + ["fact_taxi_trips"]
-    return {name: store.publish(f"{layer}/{name}", staged[name]) for name in order}
+    published = {}
+    for name in order:
+        store.publish(f"{layer}/{name}", staged[name])
+        published[name] = staged[name].replace("/stage-", "/snap-")
+    return published
 
 
-def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer: str = V2) -> HourlyWarehouse:
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = (
+    "table_name string, location string, fingerprint string, "
+    "calendar_lo timestamp_ntz, calendar_hi timestamp_ntz"
+)
+
+
+def _write_manifest(store: TableStore, layer: str, locations: dict[str, str], fingerprint: str | None,
+                    calendar: HourlyCalendar) -> None:
+    """Record a build's table versions; written last, it makes the build visible as a whole."""
+    rows = [(name, location, fingerprint, calendar.lo, calendar.hi) for name, location in locations.items()]
+    store.replace(f"{layer}/{MANIFEST}", store.spark.createDataFrame(rows, MANIFEST_SCHEMA))
+
+
+def _from_locations(spark: SparkSession, calendar: HourlyCalendar, locations: dict[str, str]) -> HourlyWarehouse:
+    tables = {name: spark.read.parquet(location) for name, location in locations.items()}
+    return HourlyWarehouse(
+        calendar,
+        tables["dim_datetime"],
+        tables["dim_location"],
+        {d.table: tables[d.table] for d in CODE_DIMENSIONS},
+        None,
+        tables["fact_taxi_trips"],
+    )
+
+
+def load_hourly_warehouse(store: TableStore, fingerprint: str, layer: str = V2) -> HourlyWarehouse | None:
+    """The stored hourly build made from inputs with this fingerprint, else None.
+
+    The manifest pins each table's version, so a build that stopped half
+    way through publishing is never mixed with an older one.
+    """
+    name = f"{layer}/{MANIFEST}"
+    if not store.exists(name):
+        return None
+    rows = store.read(name).collect()
+    if not rows or any(r["fingerprint"] != fingerprint for r in rows):
+        return None
+    calendar = HourlyCalendar(rows[0]["calendar_lo"], rows[0]["calendar_hi"])
+    return _from_locations(store.spark, calendar, {r["table_name"]: r["location"] for r in rows})
+
+
+def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer: str = V2,
+                           fingerprint: str | None = None) -> HourlyWarehouse:
     """Write the dimensions and the fact, check keys, then publish them.
 
     Tables are staged first; unique-key and not-null checks run on the
     staged files, and a violation stops the load before anything is
-    published, leaving the previous version in place.
+    published, leaving the previous version in place.  The manifest,
+    written last, records the build's versions and the fingerprint of the
+    inputs it was built from.
     """
     staged = _stage_all(store, layer, {**warehouse.dimensions(), "fact_taxi_trips": warehouse.fact})
     spark = store.spark
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
     require_no_violations(unique_key_violations(hourly_key_checks(tables)), "violations", "unique keys")
     require_no_violations(not_null_violations(hourly_not_null_checks(tables)), "null_rows", "required columns")
-    written = _publish_all(store, layer, staged)
-    return HourlyWarehouse(
-        warehouse.calendar,
-        written["dim_datetime"],
-        written["dim_location"],
-        {d.table: written[d.table] for d in CODE_DIMENSIONS},
-        warehouse.valid_trips,
-        written["fact_taxi_trips"],
-    )
+    locations = _publish_all(store, layer, staged)
+    _write_manifest(store, layer, locations, fingerprint, warehouse.calendar)
+    built = _from_locations(spark, warehouse.calendar, locations)
+    built.valid_trips = warehouse.valid_trips
+    return built
 
 
 def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: DataFrame,
@@ -247,7 +292,7 @@ def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: Data
         "violations",
         "foreign keys",
     )
-    written = _publish_all(store, V1, staged)
+    written = {name: spark.read.parquet(location) for name, location in _publish_all(store, V1, staged).items()}
     return ExactTimeWarehouse(
         written["dim_datetime"],
         written["dim_location"],

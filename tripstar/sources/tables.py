@@ -59,6 +59,25 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in statuses) if statuses else []
 
 
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths``: its path, length and modification time.
+
+    Only file metadata is listed, so it costs no scan; any file added,
+    replaced or removed changes it.
+    """
+    entries = []
+    for path in paths:
+        fs, jpath = _hadoop_fs(spark, path)
+        if not fs.exists(jpath):
+            entries.append(f"{path}|missing")
+            continue
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     fs, jsource = _hadoop_fs(spark, source)
     _, jtarget = _hadoop_fs(spark, target)
