@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.lineage import backfilled_source_file
 from tripstar.operators import reports
 from tripstar.operators.dimensions import location_dimension
-from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar
+from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar, reject_reasons
 from tripstar.operators.quality import not_null_violations as null_counts
 from tripstar.plans.warehouse import (
     V2,
@@ -27,7 +27,6 @@ from tripstar.plans.warehouse import (
     V2_WIDE,
     HourlyWarehouse,
     hourly_not_null_checks,
-    hourly_rejects,
     hourly_warehouse,
     store_hourly_warehouse,
 )
@@ -136,18 +135,26 @@ def fact_v2_dropoff_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_and_store(spark, source_dir, V2_WIDE, cover_dropoffs=True).fact
 
 
+def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips absent from the stored hourly build, with the first rule each fails.
+
+    The rules use the build's own calendar and dimensions, so the build and
+    this list together hold every raw row once.
+    """
+    sources = TripSources(spark, source_dir)
+    built = reporting_warehouse(spark, source_dir)
+    return reject_reasons(sources.raw_trips(), sources.zones(), built.calendar, built.code_dims)
+
+
 def quarantine_rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw trip the hourly design drops, with the first rule it fails; stored."""
     store = TableStore.for_source(spark, source_dir)
-    sources = TripSources(spark, source_dir)
-    rejected = hourly_rejects(spark, sources.raw_trips(), sources.zones())
-    return store.replace(QUARANTINE, rejected)
+    return store.replace(QUARANTINE, rejected_trips(spark, source_dir))
 
 
 def reject_counts_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected raw trips per first failed rule."""
-    sources = TripSources(spark, source_dir)
-    rejected = hourly_rejects(spark, sources.raw_trips(), sources.zones())
+    rejected = rejected_trips(spark, source_dir)
     counts = rejected.groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("trip_count"))
     order = F.array_position(F.array(*[F.lit(r) for r in REJECT_REASONS]), F.col("reason"))
     return counts.orderBy(order)
@@ -158,9 +165,8 @@ def rejects_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Points a quality problem at the monthly file it arrived in.
     """
-    sources = TripSources(spark, source_dir)
-    raw = sources.raw_trips()
-    rejected = hourly_rejects(spark, raw, sources.zones())
+    raw = TripSources(spark, source_dir).raw_trips()
+    rejected = rejected_trips(spark, source_dir)
     labels = raw.select("trip_id", backfilled_source_file().alias("source_file"))
     return (
         rejected.join(labels, "trip_id")
