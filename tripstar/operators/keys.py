@@ -22,10 +22,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
-class DimensionTooLarge(ValueError):
-    pass
-
-
 def bounded_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is known to be within ``limit``.
 
@@ -40,14 +36,6 @@ def bounded_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROAD
     return df
 
 
-def checked_small(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """Fail unless ``df`` has at most ``limit`` rows; for per-row numbering."""
-    rows = df.count()
-    if rows > limit:
-        raise DimensionTooLarge(f"{what} has {rows} rows, more than the {limit} allowed")
-    return df
-
-
 def number_rows(df: DataFrame, key_column: str, order: list[str], start: int = 1) -> DataFrame:
     """Add consecutive keys from ``start`` in ``order``; for small tables only."""
     window = Window.orderBy(*order)

@@ -23,7 +23,7 @@ from tripstar.operators.dimensions import (
     code_dimensions,
     location_dimension,
 )
-from tripstar.operators.facts import HourlyCalendar, fact_v1, fact_v2, reject_reasons
+from tripstar.operators.facts import HourlyCalendar, fact_v1, fact_v2
 from tripstar.operators.locations import keep_valid_locations
 from tripstar.operators.quality import (
     foreign_key_violations,
@@ -82,13 +82,6 @@ def hourly_warehouse(
     return HourlyWarehouse(calendar, calendar.frame(spark), locations, code_dims, valid, fact)
 
 
-def hourly_rejects(spark: SparkSession, raw: DataFrame, zones: DataFrame,
-                   warehouse: HourlyWarehouse | None = None) -> DataFrame:
-    """Raw trips the hourly design drops, with the first rule each fails."""
-    warehouse = warehouse or hourly_warehouse(spark, raw, zones)
-    return reject_reasons(raw, zones, warehouse.calendar, warehouse.code_dims)
-
-
 @dataclass
 class ExactTimeWarehouse:
     """The exact-time design's tables as lazy DataFrames."""
