@@ -202,24 +202,32 @@ def location_dimension(zones: DataFrame, existing: DataFrame | None = None) -> D
 
 
 def hour_bounds(trips: DataFrame, columns: list[str]) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """First and last hour (truncated) of any non-null value of ``columns``.
+    """First and last hour (truncated) of any non-null value of ``columns``."""
+    lo, hi, _ = hour_bounds_and_rows(trips, columns)
+    return lo, hi
+
+
+def hour_bounds_and_rows(
+    trips: DataFrame, columns: list[str]
+) -> tuple[dt.datetime | None, dt.datetime | None, int]:
+    """First and last hour of any non-null value of ``columns``, and the row count.
 
     One aggregate row reaches the driver; the two bounds parameterise the
     calendar that is then generated on the executors.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for c in columns:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
     row = trips.agg(*aggs).first()
     los = [row[f"lo_{c}"] for c in columns if row[f"lo_{c}"] is not None]
     his = [row[f"hi_{c}"] for c in columns if row[f"hi_{c}"] is not None]
     if not los:
-        return None, None
+        return None, None, row["rows"]
 
     def trunc(t: dt.datetime) -> dt.datetime:
         return t.replace(minute=0, second=0, microsecond=0)
 
-    return trunc(min(los)), trunc(max(his))
+    return trunc(min(los)), trunc(max(his)), row["rows"]
 
 
 def calendar_hours(lo: dt.datetime | None, hi: dt.datetime | None) -> int:

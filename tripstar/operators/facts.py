@@ -15,7 +15,7 @@ misses as a null key.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ from tripstar.operators.dimensions import (
     STORE_AND_FWD_FLAG,
     VENDOR,
     calendar_hours,
-    hour_bounds,
+    hour_bounds_and_rows,
     hourly_calendar,
 )
 from tripstar.operators.locations import flag_known_zones
@@ -48,15 +48,20 @@ from tripstar.operators.locations import flag_known_zones
 
 @dataclass(frozen=True)
 class HourlyCalendar:
-    """A gap-free hourly calendar given by its first and last hour."""
+    """A gap-free hourly calendar given by its first and last hour.
+
+    ``source_rows`` is the row count of the table the bounds were taken
+    from, counted in the same scan, when known.
+    """
 
     lo: dt.datetime | None
     hi: dt.datetime | None
+    source_rows: int | None = field(default=None, compare=False)
 
     @classmethod
     def covering(cls, trips: DataFrame, columns: list[str]) -> "HourlyCalendar":
-        lo, hi = hour_bounds(trips, columns)
-        return cls(lo, hi)
+        lo, hi, rows = hour_bounds_and_rows(trips, columns)
+        return cls(lo, hi, rows)
 
     @property
     def rows(self) -> int:

@@ -112,7 +112,7 @@ def _build_and_store(spark: SparkSession, source_dir: str, layer: str, cover_dro
         layer,
         inputs_fingerprint(spark, source_dir),
     )
-    raw_rows = raw.count()
+    raw_rows = built.calendar.source_rows
     fact_rows = built.fact.count()
     log.info("hourly warehouse %s: %d raw trips, %d in the fact, %d dropped", layer, raw_rows, fact_rows,
              raw_rows - fact_rows)

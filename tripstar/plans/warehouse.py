@@ -193,6 +193,14 @@ def _stage_all(store: TableStore, layer: str, tables: dict[str, DataFrame]) -> d
         return {name: future.result() for name, future in futures.items()}
 
 
+def _run_checks(checks: list[tuple[DataFrame, str, str]]) -> None:
+    """Run independent check reports as concurrent jobs; any violation raises."""
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        futures = [pool.submit(require_no_violations, report, column, what) for report, column, what in checks]
+        for future in futures:
+            future.result()
+
+
 def _publish_all(store: TableStore, layer: str, staged: dict[str, str]) -> dict[str, str]:
     """Publish dimensions before the fact; returns each table's published location."""
     order = [n for n in staged if n != "fact_taxi_trips"] + ["fact_taxi_trips"]
@@ -258,8 +266,10 @@ def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer:
     staged = _stage_all(store, layer, {**warehouse.dimensions(), "fact_taxi_trips": warehouse.fact})
     spark = store.spark
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
-    require_no_violations(unique_key_violations(hourly_key_checks(tables)), "violations", "unique keys")
-    require_no_violations(not_null_violations(hourly_not_null_checks(tables)), "null_rows", "required columns")
+    _run_checks([
+        (unique_key_violations(hourly_key_checks(tables)), "violations", "unique keys"),
+        (not_null_violations(hourly_not_null_checks(tables)), "null_rows", "required columns"),
+    ])
     locations = _publish_all(store, layer, staged)
     _write_manifest(store, layer, locations, fingerprint, warehouse.calendar)
     built = _from_locations(spark, warehouse.calendar, locations)
@@ -279,12 +289,11 @@ def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: Data
     warehouse = exact_time_warehouse(spark, raw, zones, existing)
     staged = _stage_all(store, V1, {**warehouse.dimensions(), "fact_taxi_trips": warehouse.fact})
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
-    require_no_violations(unique_key_violations(exact_time_key_checks(tables)), "violations", "unique keys")
-    require_no_violations(
-        foreign_key_violations(tables["fact_taxi_trips"], exact_time_references(tables)),
-        "violations",
-        "foreign keys",
-    )
+    _run_checks([
+        (unique_key_violations(exact_time_key_checks(tables)), "violations", "unique keys"),
+        (foreign_key_violations(tables["fact_taxi_trips"], exact_time_references(tables)), "violations",
+         "foreign keys"),
+    ])
     written = {name: spark.read.parquet(location) for name, location in _publish_all(store, V1, staged).items()}
     return ExactTimeWarehouse(
         written["dim_datetime"],
