@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripstar.operators.keys import bounded_broadcast
 
 DEFAULT_FRACTION = 0.1
-DEFAULT_SEED = 9440
+DEFAULT_SEED = 17
 
 _UNIT = float(2**53)
 
