@@ -167,3 +167,15 @@ def test_loaded_rows_are_lazy_and_keep_file_positions(spark, tmp_path):
     rows = landing.loaded_rows(spark.read.parquet(path), path, 100).orderBy("trip_id").collect()
     assert [(r.trip_id, r.pulocationid) for r in rows] == [(100 + i, i + 1) for i in range(5)]
     assert rows[0].load_date == spark.range(1).select(F.current_date()).first()[0]
+
+
+def test_a_load_missing_from_the_log_is_found_and_not_repeated(spark, tmp_path, raw):
+    path = write_file(spark, tmp_path, "k.parquet", [base_row()] * 3)
+    df = spark.read.parquet(path)
+    raw.append(landing.loaded_rows(df, path, raw.next_trip_id(), source_name="k.parquet"))
+    assert raw.is_loaded("k.parquet")
+    landing.ingest_file(spark, path, raw)
+    assert raw.read().count() == 3
+    other = write_file(spark, tmp_path, "l.parquet", [base_row()])
+    landing.ingest_file(spark, other, raw)
+    assert sorted(r.trip_id for r in raw.read().collect()) == [1, 2, 3, 4]

@@ -109,24 +109,23 @@ def conform_file(df: DataFrame, file_label: str) -> DataFrame:
     return df.select(*out, "_metadata")
 
 
+def part_rows(df: DataFrame) -> dict[str, int]:
+    """Rows of each physical file of a delivery; one small aggregate, a row per file."""
+    counts = df.select(F.col("_metadata.file_path").alias("path")).groupBy("path").count().collect()
+    return {row["path"]: row["count"] for row in counts}
+
+
 def part_offsets(df: DataFrame) -> dict[str, int]:
     """Key offset of each physical file of a delivery, in path order.
 
     A delivery may be one file or a folder of part files; row positions
     restart in every part, so each part's keys start after the rows of the
-    parts before it.  One small aggregate (a row per part) reaches the
-    driver.
+    parts before it.
     """
-    counts = (
-        df.select(F.col("_metadata.file_path").alias("path"))
-        .groupBy("path")
-        .count()
-        .collect()
-    )
     offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["path"]):
-        offsets[row["path"]] = running
-        running += row["count"]
+    for path, rows in sorted(part_rows(df).items()):
+        offsets[path] = running
+        running += rows
     return offsets
 
 
@@ -183,16 +182,6 @@ def scan_monthly(spark: SparkSession, root: str, year: int, months: list[int]) -
     return result
 
 
-def next_trip_id(raw: DataFrame) -> int:
-    """One above the raw table's largest key (1 for an empty table)."""
-    top = raw.agg(F.max("trip_id")).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
-def already_loaded(raw: DataFrame, file_name: str) -> bool:
-    return raw.where(F.col("source_file") == file_name).limit(1).count() > 0
-
-
 def ingest_file(spark: SparkSession, path: str, raw: RawTripsTable, load_date: dt.date | None = None) -> DataFrame:
     """Append one delivered file to the raw table, once; return its raw rows.
 
@@ -201,13 +190,21 @@ def ingest_file(spark: SparkSession, path: str, raw: RawTripsTable, load_date: d
     """
     df = spark.read.parquet(path)
     file_name = path.rstrip("/").rsplit("/", 1)[-1]
-    conform_file(df, path)  # fails early, before any job, on a missing column
-    current = raw.read()
-    if not already_loaded(current, file_name):
-        raw.append(loaded_rows(df, path, next_trip_id(current), load_date, source_name=file_name))
+    required_columns(df, path)
+    if not raw.is_loaded(file_name):
+        append_delivery(raw, df, path, file_name, load_date)
     return raw.read().where(F.col("source_file") == file_name)
 
 
+def append_delivery(raw: RawTripsTable, df: DataFrame, file_label: str, source_name: str,
+                    load_date: dt.date | None = None) -> None:
+    """Append one delivery's conformed rows to the raw table and log the load."""
+    first = raw.next_trip_id()
+    rows = sum(part_rows(df).values())
+    raw.append(loaded_rows(df, file_label, first, load_date, source_name=source_name))
+    raw.record_load(source_name, first, rows)
+
+
 def ingest_files(spark: SparkSession, paths: list[str], raw: RawTripsTable,
                  load_date: dt.date | None = None) -> DataFrame:
     """Load several delivered files in name order, one commit per file."""

@@ -223,17 +223,25 @@ class TableStore:
         return f"{self.root}/_streams/{name}"
 
 
+LOAD_LOG_SCHEMA = "source_file string, first_trip_id long, rows long"
+
+
 class RawTripsTable:
     """The raw trips: loaded base files plus rows appended by later loads.
 
     The base is read in place; appended loads go to ``append_path`` with
-    Spark's append mode, one commit per load.
+    Spark's append mode, one commit per load.  A load log beside it records
+    each appended file's name, first key and row count, so finding the next
+    free key or whether a file was loaded reads a row per load instead of
+    scanning the trips.  The base's largest key is found once, when the log
+    is first written.
     """
 
     def __init__(self, spark: SparkSession, base_paths: list[str], append_path: str):
         self.spark = spark
         self.base_paths = list(base_paths)
         self.append_path = append_path
+        self.log_path = f"{append_path}_load_log"
 
     def read(self) -> DataFrame:
         parts = [conform(self.spark.read.parquet(p), schemas.RAW_TRIPS) for p in self.base_paths]
@@ -248,3 +256,42 @@ class RawTripsTable:
 
     def append(self, df: DataFrame) -> None:
         conform(df, schemas.RAW_TRIPS).write.mode("append").parquet(self.append_path)
+
+    def load_log(self) -> list:
+        """Rows (source_file, first_trip_id, rows) of the log, one per load."""
+        if not path_exists(self.spark, f"{self.log_path}/_SUCCESS"):
+            return []
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path).collect()
+
+    def record_load(self, source_file: str, first_trip_id: int, rows: int) -> None:
+        entry = self.spark.createDataFrame([(source_file, first_trip_id, rows)], LOAD_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def next_trip_id(self) -> int:
+        """One above the largest key of the table (1 when empty)."""
+        log = self.load_log()
+        if not log:
+            top = self.read().agg(F.max("trip_id")).first()[0]
+            start = 1 if top is None else int(top) + 1
+            self.record_load("", start, 0)
+            return start
+        return max(r["first_trip_id"] + r["rows"] for r in log)
+
+    def is_loaded(self, source_file: str) -> bool:
+        """Whether a file was appended: by the log, or by its rows if the log missed it.
+
+        The second test covers a stop between an append and its log entry;
+        it filters on ``source_file``, which Parquet row-group statistics
+        answer without reading other loads' rows.
+        """
+        if any(r["source_file"] == source_file for r in self.load_log()):
+            return True
+        if not path_exists(self.spark, f"{self.append_path}/_SUCCESS"):
+            return False
+        appended = self.spark.read.parquet(self.append_path)
+        found = appended.where(F.col("source_file") == source_file).select("trip_id")
+        stats = found.agg(F.min("trip_id").alias("lo"), F.count(F.lit(1)).alias("n")).first()
+        if stats["n"] == 0:
+            return False
+        self.record_load(source_file, stats["lo"], stats["n"])
+        return True

@@ -145,11 +145,10 @@ def ingest_arriving_files(
     def load(batch: DataFrame, batch_id: int) -> None:
         names = [r[0] for r in batch.select("_metadata.file_name").distinct().collect()]
         for name in sorted(names):
-            current = raw.read()
-            if landing.already_loaded(current, name):
+            if raw.is_loaded(name):
                 continue
             rows = batch.where(F.col("_metadata.file_name") == name)
-            raw.append(landing.loaded_rows(rows, name, landing.next_trip_id(current), load_date, source_name=name))
+            landing.append_delivery(raw, rows, name, name, load_date)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
