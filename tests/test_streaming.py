@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tripstar.plans import hourly_jobs, streaming_jobs
+from tripstar.plans.ingest_jobs import raw_table
 
 
 def test_live_daily_counts_survive_a_restart(spark, small_dir):
@@ -28,5 +31,10 @@ def test_streamed_fact_rows_are_keyed_like_the_batch_fact(spark, small_dir):
     streamed = streaming_jobs.streaming_fact_v2_append(spark, small_dir)
     assert streamed.columns == hourly_jobs.build_fact_trips_v2(spark, small_dir).columns
     again = streaming_jobs.streaming_fact_v2_append(spark, small_dir)
-    assert again.count() == streamed.count()
+    assert again.count() == streamed.count() > 0
     assert streamed.select("trip_id").distinct().count() == streamed.count()
+    calendar = hourly_jobs.reporting_warehouse(spark, small_dir).calendar
+    pickups = {r.trip_id: r.tpep_pickup_datetime for r in raw_table(spark, small_dir).read().collect()}
+    for row in streamed.collect():
+        hour = pickups[row.trip_id].replace(minute=0, second=0, microsecond=0)
+        assert row.datetime_pickup_sk == (hour - calendar.lo) // dt.timedelta(hours=1) + 1

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators.dimensions import code_dimensions, location_dimension
-from tripstar.operators.facts import HourlyCalendar
+from tripstar.operators.dimensions import code_dimensions
+from tripstar.plans.hourly_jobs import reporting_warehouse
 from tripstar.plans.ingest_jobs import ingest_landing_file, raw_table
 from tripstar.plans.warehouse import V2
 from tripstar.sources.tables import TableStore, TripSources, glob_names
@@ -21,6 +21,7 @@ from tripstar.streaming import live
 LIVE_DAILY = "served/live_daily_trip_counts"
 LIVE_DENSITY = "served/live_hour_weekday_density"
 STREAMED_FACT = f"{V2}/fact_taxi_trips_streamed"
+CALENDAR_EXTENSION = f"{V2}/dim_datetime_streamed"
 
 
 def _live(spark: SparkSession, source_dir: str, cells, served: str, name: str) -> DataFrame:
@@ -49,33 +50,31 @@ def streaming_fact_v2_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append newly loaded raw trips to the hourly fact without rebuilding it.
 
     The delivered file is loaded into the raw trips (once); the rows that
-    loads append are streamed, keyed against the stored calendar and
-    location dimension (built first if absent) and appended to the fact's
-    streamed part.  Returns the appended fact rows.
+    loads append are streamed, keyed against the stored build's calendar
+    (grown forward to the new pickups' hours, existing keys unchanged) and
+    dimensions, and appended to the fact's streamed part.  Returns the
+    appended fact rows.
     """
     store = TableStore.for_source(spark, source_dir)
     sources = TripSources(spark, source_dir)
-    zones = sources.zones()
-    if not store.exists(f"{V2}/dim_datetime"):
-        calendar = HourlyCalendar.covering(sources.raw_trips(), ["tpep_pickup_datetime"])
-        store.replace(f"{V2}/dim_datetime", calendar.frame(spark))
-    if not store.exists(f"{V2}/dim_location"):
-        store.replace(f"{V2}/dim_location", location_dimension(zones))
+    built = reporting_warehouse(spark, source_dir)
     ingest_landing_file(spark, source_dir)
     raw = raw_table(spark, source_dir)
     stream = live.read_arriving(spark, raw.append_path, raw.read().schema, files_per_batch=16)
     fact_path = store.table_path(STREAMED_FACT)
     query = live.append_fact(
         stream,
-        zones,
-        live.calendar_of(store.read(f"{V2}/dim_datetime")),
-        store.read(f"{V2}/dim_location"),
-        code_dimensions(spark),
+        sources.zones(),
+        built.calendar,
+        built.dim_location,
+        built.code_dims,
+        store,
+        CALENDAR_EXTENSION,
         fact_path,
         store.stream_checkpoint("fact_v2_append"),
     )
     query.awaitTermination()
-    return spark.read.parquet(fact_path)
+    return live.read_appended_fact(spark, fact_path)
 
 
 def ingest_files_resumable(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@
   stays small however many trips arrive.  Each micro-batch writes the whole
   report as the served table's next snapshot, so a replayed batch writes
   the same content.
-* ``append_fact``: keys arriving trips against a stored hourly calendar and
-  the dimensions and appends them to a fact folder through Spark's file
-  sink, whose commit log makes each batch land exactly once.
+* ``append_fact``: keys arriving trips against the stored hourly calendar,
+  grown forward as new hours arrive, and the dimensions, and appends each
+  batch to its own folder, written once, so each batch lands exactly once.
 * ``ingest_arriving_files``: loads delivered files as they arrive, one file
   per micro-batch; a file whose name the raw table already carries is
   skipped, so a batch replayed after a failure never appends twice.
@@ -32,7 +32,8 @@ from tripstar.operators.dimensions import PAYMENT_TYPE, RATECODE, STORE_AND_FWD_
 from tripstar.operators.facts import HourlyCalendar, fact_v2
 from tripstar.operators.locations import keep_valid_locations
 from tripstar.sources import landing
-from tripstar.sources.tables import RawTripsTable, TableStore
+from tripstar import schemas
+from tripstar.sources.tables import RawTripsTable, TableStore, path_exists
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -108,28 +109,62 @@ def append_fact(
     calendar: HourlyCalendar,
     locations: DataFrame,
     code_dims: dict[str, DataFrame],
+    store: TableStore,
+    extension_table: str,
     fact_path: str,
     checkpoint: str,
 ):
     """Start appending arriving trips to the fact at ``fact_path``; returns the query.
 
     Arriving rows are cleaned and zone-checked, then keyed exactly as the
-    batch build keys them; trips outside the calendar or with unknown codes
-    are dropped.  Rows are taken to be new trips (the load key is unique
-    across loads), so no state is kept between batches.
+    batch build keys them.  A calendar key is an hour's position after the
+    first hour, so the calendar can grow forward without changing any key:
+    each batch extends it to its latest pickup hour and stores the added
+    hours in ``extension_table``.  Trips before the first hour, with a
+    dropoff past the extended calendar, or with unknown codes are dropped.
+    Each batch's rows go to their own folder, written once, so a replayed
+    batch adds nothing.  Rows are taken to be new trips (the load key is
+    unique across loads), so no state is kept between batches.
     """
-    valid = keep_valid_locations(clean_trips(stream), zones)
-    rows = fact_v2(valid, calendar, locations, code_dims)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        target = f"{fact_path}/batch={batch_id:012d}"
+        if path_exists(store.spark, f"{target}/_SUCCESS"):
+            return
+        valid = keep_valid_locations(clean_trips(batch), zones)
+        current = _extended_calendar(store, extension_table, calendar)
+        latest = valid.agg(F.max(PICKUP)).first()[0]
+        grown = current
+        if latest is not None and current.lo is not None:
+            hour = latest.replace(minute=0, second=0, microsecond=0)
+            if hour > current.hi:
+                grown = HourlyCalendar(current.lo, hour)
+                added = grown.frame(store.spark).where(F.col("datetime_ts") > F.lit(calendar.hi))
+                store.replace(extension_table, added)
+        fact_v2(valid, grown, locations, code_dims).write.mode("errorifexists").parquet(target)
+
     return (
-        rows.writeStream.format("parquet")
-        .option("path", fact_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _extended_calendar(store: TableStore, extension_table: str, calendar: HourlyCalendar) -> HourlyCalendar:
+    if not store.exists(extension_table):
+        return calendar
+    top = store.read(extension_table).agg(F.max("datetime_ts")).first()[0]
+    return calendar if top is None or top <= calendar.hi else HourlyCalendar(calendar.lo, top)
+
+
+def read_appended_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The fact rows appended so far (committed batches only)."""
+    if not path_exists(spark, fact_path):
+        return spark.createDataFrame([], schemas.FACT_V2)
+    return spark.read.schema(schemas.FACT_V2).parquet(f"{fact_path}/batch=*").select(*schemas.FACT_V2.fieldNames())
+
+
 def ingest_arriving_files(
     spark: SparkSession,
     landing_path: str,
@@ -165,6 +200,7 @@ __all__ = [
     "daily_cells",
     "ingest_arriving_files",
     "live_counts",
+    "read_appended_fact",
     "read_arriving",
     "weekday_hour_cells",
 ]
