@@ -56,3 +56,25 @@ def test_dedup_keeps_the_newest_copy_of_a_hot_key(spark):
     assert kept.count() == 6001
     winner = kept.where("trip_id = 7").collect()
     assert len(winner) == 1 and winner[0].load_date is None and winner[0].rn == 1
+
+
+def test_date_window_filters_the_fact_scan_on_its_key(spark, small_dir):
+    built = hourly_jobs.reporting_warehouse(spark, small_dir)
+    keys = built.calendar.key_range(dt.date(2025, 2, 1), dt.date(2025, 2, 3))
+    plan = physical(reports.daily_trip_counts(built.fact, built.dim_datetime, built.calendar.rows,
+                                              dt.date(2025, 2, 1), dt.date(2025, 2, 3), key_range=keys))
+    fact_scan = next(s for s in scans(plan) if "datetime_pickup_sk" in s and "dim_datetime" not in s)
+    assert "GreaterThanOrEqual(datetime_pickup_sk" in fact_scan
+    rows = hourly_jobs.daily_trip_counts_in_window(spark, small_dir, dt.date(2025, 2, 1), dt.date(2025, 2, 3))
+    assert [r.trip_date for r in rows.collect()] == [dt.date(2025, 2, d) for d in (1, 2, 3)]
+    empty = hourly_jobs.daily_trip_counts_in_window(spark, small_dir, dt.date(2025, 3, 5), dt.date(2025, 3, 1))
+    assert empty.count() == 0
+
+
+def test_calendar_key_range_clips_to_the_calendar(spark):
+    from tripstar.operators.facts import HourlyCalendar
+
+    cal = HourlyCalendar(dt.datetime(2025, 1, 1, 5), dt.datetime(2025, 1, 3, 2))
+    assert cal.key_range(dt.date(2025, 1, 1), dt.date(2025, 1, 1)) == (1, 19)
+    assert cal.key_range(dt.date(2025, 1, 2), None) == (20, cal.rows)
+    assert cal.key_range(dt.date(2025, 2, 1), None) is None

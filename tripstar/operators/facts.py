@@ -82,6 +82,22 @@ class HourlyCalendar:
     def frame(self, spark: SparkSession) -> DataFrame:
         return hourly_calendar(spark, self.lo, self.hi)
 
+    def key_range(self, start: dt.date | None, end: dt.date | None) -> tuple[int, int] | None:
+        """Calendar keys of the hours of the dates [start, end], clipped; None if none.
+
+        Lets a date window filter the fact on its pickup key, which the
+        Parquet scan can use to skip row groups.
+        """
+        if self.lo is None:
+            return None
+        first, last = 1, self.rows
+        if start is not None:
+            first = max(first, (dt.datetime.combine(start, dt.time()) - self.lo) // dt.timedelta(hours=1) + 1)
+        if end is not None:
+            last_hour = dt.datetime.combine(end, dt.time(23))
+            last = min(last, (last_hour - self.lo) // dt.timedelta(hours=1) + 1)
+        return (first, last) if first <= last else None
+
 
 def _lookup(dim: DataFrame, code_column: str, key_column: str, alias: str) -> DataFrame:
     return dim.select(F.col(code_column).alias(f"__{alias}_code"), F.col(key_column).alias(alias))

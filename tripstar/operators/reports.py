@@ -87,12 +87,16 @@ def filter_dates(view: DataFrame, start: dt.date | None, end: dt.date | None, co
 
 
 def daily_trip_counts(fact: DataFrame, dim_datetime: DataFrame, calendar_rows: int | None = None,
-                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+                      start: dt.date | None = None, end: dt.date | None = None,
+                      key_range: tuple[int, int] | None = None) -> DataFrame:
     """Trips per pickup date, ascending; dates without trips are absent.
 
     ``start`` and ``end`` (both inclusive) restrict the dates, as the
-    dashboard's date filter does.
+    dashboard's date filter does.  ``key_range``, the calendar keys of those
+    dates, lets the fact scan skip the other hours.
     """
+    if key_range is not None:
+        fact = fact.where(F.col("datetime_pickup_sk").between(*key_range))
     per_hour = filter_dates(
         _by_pickup_hour(fact, dim_datetime, [], [F.count(F.lit(1)).alias("n")], calendar_rows), start, end
     )

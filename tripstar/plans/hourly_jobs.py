@@ -206,7 +206,11 @@ def daily_trip_counts_in_window(
 ) -> DataFrame:
     """Fact trips per pickup date within [start, end]."""
     wh = reporting_warehouse(spark, source_dir)
-    return reports.daily_trip_counts(wh.fact, wh.dim_datetime, wh.calendar.rows, start=start, end=end)
+    keys = wh.calendar.key_range(start, end)
+    if keys is None:
+        return reports.daily_trip_counts(wh.fact.limit(0), wh.dim_datetime, wh.calendar.rows)
+    return reports.daily_trip_counts(wh.fact, wh.dim_datetime, wh.calendar.rows, start=start, end=end,
+                                     key_range=keys)
 
 
 def trips_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -263,7 +263,10 @@ def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer:
     written last, records the build's versions and the fingerprint of the
     inputs it was built from.
     """
-    staged = _stage_all(store, layer, {**warehouse.dimensions(), "fact_taxi_trips": warehouse.fact})
+    # Sorting each fact file by pickup hour (a local sort, no shuffle) keeps
+    # row-group statistics of the key tight, so date windows skip row groups.
+    fact = warehouse.fact.sortWithinPartitions("datetime_pickup_sk")
+    staged = _stage_all(store, layer, {**warehouse.dimensions(), "fact_taxi_trips": fact})
     spark = store.spark
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
     _run_checks([
