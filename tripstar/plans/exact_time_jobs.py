@@ -10,12 +10,12 @@ from tripstar.operators.dimensions import add_observed_timestamps
 from tripstar.operators.quality import foreign_key_violations as missing_references
 from tripstar.operators.quality import unique_key_violations as repeated_keys
 from tripstar.operators.facts import reject_reasons
-from tripstar.plans.hourly_jobs import reporting_warehouse
+from tripstar.plans.hourly_jobs import inputs_fingerprint, reporting_warehouse
 from tripstar.plans.warehouse import (
     V1,
+    ExactTimeWarehouse,
     exact_time_references,
-    exact_time_warehouse,
-    hourly_warehouse,
+    load_exact_time_warehouse,
     store_exact_time_warehouse,
 )
 from tripstar.sources.tables import TableStore, TripSources
@@ -34,30 +34,39 @@ def build_fact_trips_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and store the exact-time design; returns the stored fact."""
     sources = TripSources(spark, source_dir)
     store = TableStore.for_source(spark, source_dir)
-    return store_exact_time_warehouse(store, spark, sources.raw_trips(), sources.zones()).fact
+    fingerprint = inputs_fingerprint(spark, source_dir)
+    return store_exact_time_warehouse(store, spark, sources.raw_trips(), sources.zones(), fingerprint).fact
+
+
+def stored_exact_time_warehouse(spark: SparkSession, source_dir: str) -> ExactTimeWarehouse:
+    """The stored exact-time design of an input folder; built and stored first if missing or stale."""
+    store = TableStore.for_source(spark, source_dir)
+    fingerprint = inputs_fingerprint(spark, source_dir)
+    stored = load_exact_time_warehouse(store, fingerprint)
+    if stored is not None:
+        return stored
+    sources = TripSources(spark, source_dir)
+    return store_exact_time_warehouse(store, spark, sources.raw_trips(), sources.zones(), fingerprint)
 
 
 def weekend_trip_counts_v1(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact-time fact rows by whether the pickup fell on a weekend."""
-    sources = TripSources(spark, source_dir)
-    wh = exact_time_warehouse(spark, sources.raw_trips(), sources.zones())
+    wh = stored_exact_time_warehouse(spark, source_dir)
     return reports.weekend_trip_counts(wh.fact, wh.dim_datetime)
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per exact-time fact key: non-null keys missing from their dimension."""
-    sources = TripSources(spark, source_dir)
-    wh = exact_time_warehouse(spark, sources.raw_trips(), sources.zones())
+    wh = stored_exact_time_warehouse(spark, source_dir)
     tables = {**wh.dimensions(), "fact_taxi_trips": wh.fact}
     return missing_references(wh.fact, exact_time_references(tables))
 
 
 def unique_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated values of the lookup's and both designs' primary and natural keys."""
-    sources = TripSources(spark, source_dir)
-    raw, zones = sources.raw_trips(), sources.zones()
-    v1 = exact_time_warehouse(spark, raw, zones)
-    v2 = hourly_warehouse(spark, raw, zones)
+    zones = TripSources(spark, source_dir).zones()
+    v1 = stored_exact_time_warehouse(spark, source_dir)
+    v2 = reporting_warehouse(spark, source_dir)
     checks = [("taxi_zones", zones, "locationid")]
     checks += [
         ("dim_location", v2.dim_location, "location_sk"),
@@ -93,7 +102,7 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = TripSources(spark, source_dir)
     raw, zones = sources.raw_trips(), sources.zones()
     built = reporting_warehouse(spark, source_dir)
-    v1 = exact_time_warehouse(spark, raw, zones)
+    v1 = stored_exact_time_warehouse(spark, source_dir)
     rejected = reject_reasons(raw, zones, built.calendar, built.code_dims)
     fact, cal, rows = built.fact, built.dim_datetime, built.calendar.rows
     sums = [

@@ -219,9 +219,10 @@ MANIFEST_SCHEMA = (
 
 
 def _write_manifest(store: TableStore, layer: str, locations: dict[str, str], fingerprint: str | None,
-                    calendar: HourlyCalendar) -> None:
+                    calendar: HourlyCalendar | None = None) -> None:
     """Record a build's table versions; written last, it makes the build visible as a whole."""
-    rows = [(name, location, fingerprint, calendar.lo, calendar.hi) for name, location in locations.items()]
+    lo, hi = (calendar.lo, calendar.hi) if calendar is not None else (None, None)
+    rows = [(name, location, fingerprint, lo, hi) for name, location in locations.items()]
     store.replace(f"{layer}/{MANIFEST}", store.spark.createDataFrame(rows, MANIFEST_SCHEMA))
 
 
@@ -237,22 +238,43 @@ def _from_locations(spark: SparkSession, calendar: HourlyCalendar, locations: di
     )
 
 
+def _manifest_rows(store: TableStore, layer: str, fingerprint: str) -> list | None:
+    name = f"{layer}/{MANIFEST}"
+    if not store.exists(name):
+        return None
+    rows = store.read(name).collect()
+    if not rows or any(r["fingerprint"] != fingerprint for r in rows):
+        return None
+    return rows
+
+
 def load_hourly_warehouse(store: TableStore, fingerprint: str, layer: str = V2) -> HourlyWarehouse | None:
     """The stored hourly build made from inputs with this fingerprint, else None.
 
     The manifest pins each table's version, so a build that stopped half
     way through publishing is never mixed with an older one.
     """
-    name = f"{layer}/{MANIFEST}"
-    if not store.exists(name):
-        return None
-    rows = store.read(name).collect()
-    if not rows or any(r["fingerprint"] != fingerprint for r in rows):
+    rows = _manifest_rows(store, layer, fingerprint)
+    if rows is None:
         return None
     calendar = HourlyCalendar(rows[0]["calendar_lo"], rows[0]["calendar_hi"])
     return _from_locations(store.spark, calendar, {r["table_name"]: r["location"] for r in rows})
 
 
+def load_exact_time_warehouse(store: TableStore, fingerprint: str) -> ExactTimeWarehouse | None:
+    """The stored exact-time build made from inputs with this fingerprint, else None."""
+    rows = _manifest_rows(store, V1, fingerprint)
+    if rows is None:
+        return None
+    tables = {r["table_name"]: store.spark.read.parquet(r["location"]) for r in rows}
+    return ExactTimeWarehouse(
+        tables["dim_datetime"],
+        tables["dim_location"],
+        {d.table: tables[d.table] for d in CODE_DIMENSIONS},
+        tables["fact_taxi_trips"],
+    )
+
+
 def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer: str = V2,
                            fingerprint: str | None = None) -> HourlyWarehouse:
     """Write the dimensions and the fact, check keys, then publish them.
@@ -281,7 +303,7 @@ def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer:
 
 
 def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: DataFrame,
-                               zones: DataFrame) -> ExactTimeWarehouse:
+                               zones: DataFrame, fingerprint: str | None = None) -> ExactTimeWarehouse:
     """Build, check and publish the exact-time design, dimensions first.
 
     The time dimension only gains timestamps not yet stored, keeping the
@@ -297,7 +319,9 @@ def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: Data
         (foreign_key_violations(tables["fact_taxi_trips"], exact_time_references(tables)), "violations",
          "foreign keys"),
     ])
-    written = {name: spark.read.parquet(location) for name, location in _publish_all(store, V1, staged).items()}
+    locations = _publish_all(store, V1, staged)
+    _write_manifest(store, V1, locations, fingerprint)
+    written = {name: spark.read.parquet(location) for name, location in locations.items()}
     return ExactTimeWarehouse(
         written["dim_datetime"],
         written["dim_location"],
