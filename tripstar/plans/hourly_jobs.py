@@ -175,6 +175,24 @@ def rejects_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def load_quality_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lineage label (missing labels backfilled): raw rows, rows in the fact, rows rejected, kept share.
+
+    A scorecard of each monthly load against the hourly design's rules.
+    """
+    raw = TripSources(spark, source_dir).raw_trips()
+    built = reporting_warehouse(spark, source_dir)
+    kept = built.fact.select("trip_id", F.lit(1).alias("__kept"))
+    labelled = raw.select("trip_id", backfilled_source_file().alias("source_file"))
+    joined = labelled.join(kept, "trip_id", "left")
+    return joined.groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("long").alias("raw_rows"),
+        F.count("__kept").cast("long").alias("fact_rows"),
+        (F.count(F.lit(1)) - F.count("__kept")).cast("long").alias("rejected_rows"),
+        (F.count("__kept") / F.count(F.lit(1))).cast("double").alias("kept_share"),
+    )
+
+
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null counts of the calendar's columns and the fact's keys (all 0 when correct)."""
     wh = reporting_warehouse(spark, source_dir)
@@ -345,4 +363,5 @@ __all__ = [
     "negative_duration_trips",
     "long_duration_trips",
     "rejects_by_source_file",
+    "load_quality_by_source_file",
 ]
