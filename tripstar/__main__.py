@@ -36,7 +36,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tripstar {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tripstar {args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     jobs[args.job](spark, args.input_dir).show(args.rows, truncate=False)
     return 0
 
