@@ -1,8 +1,9 @@
 """Jobs of the hourly warehouse design (v2): builds, rejects, checks and reports.
 
-Builds write to the input folder's ``TableStore``; reports run on the lazy
-warehouse plan, so one job reads the raw trips once, aggregates the fact on
-its keys and joins only the small aggregates to dimensions.
+Builds write to the input folder's ``TableStore``.  Reports read the stored
+build (``reporting_warehouse``), building and storing it first when it is
+missing or was made from other inputs or code; they aggregate the fact on
+its keys and join only the small aggregates to dimensions.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar, reject_reas
 from tripstar.operators.quality import not_null_violations as null_counts
 from tripstar.plans.warehouse import (
     V2,
-    load_hourly_warehouse,
     V2_WIDE,
     HourlyWarehouse,
     hourly_not_null_checks,
     hourly_warehouse,
+    load_hourly_warehouse,
     store_hourly_warehouse,
 )
 from tripstar.sources.tables import TableStore, TripSources, input_fingerprint
