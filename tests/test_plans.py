@@ -7,6 +7,7 @@ import datetime as dt
 from tripstar import schemas
 from tripstar.operators import cleaning, reports
 from tripstar.plans import hourly_jobs
+from tripstar.sources.tables import TripSources
 
 
 def physical(df) -> str:
@@ -33,10 +34,27 @@ def test_fact_build_prunes_columns_and_pushes_filters(spark, small_dir):
 
 
 def test_dedup_limits_each_group_before_the_shuffle(spark, small_dir):
-    plan = physical(hourly_jobs.lazy_warehouse(spark, small_dir).fact)
+    raw = TripSources(spark, small_dir).raw_trips()
+    plan = physical(cleaning.dedup_latest(cleaning.clean_trips(raw)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_fact_build_skips_the_row_shuffle_when_trip_ids_are_unique(spark, small_dir):
+    plan = physical(hourly_jobs.lazy_warehouse(spark, small_dir).fact)
+    assert "hashpartitioning(trip_id" not in plan
+    assert "windowspecdefinition(trip_id" not in plan
+
+
+def test_checked_dedup_still_merges_repeated_ids(spark):
+    base = {c: None for c in schemas.RAW_COLUMNS}
+    rows = [dict(base, trip_id=1, load_date=dt.date(2025, 1, 1)), dict(base, trip_id=1, load_date=dt.date(2025, 2, 1)),
+            dict(base, trip_id=2, load_date=dt.date(2025, 1, 1))]
+    df = spark.createDataFrame([tuple(r[c] for c in schemas.RAW_COLUMNS) for r in rows], schemas.RAW_TRIPS)
+    kept = sorted((r.trip_id, r.load_date) for r in cleaning.dedup_latest_checked(df).collect())
+    assert kept == [(1, dt.date(2025, 2, 1)), (2, dt.date(2025, 1, 1))]
+    assert cleaning.repeated_keys(df) == 1
+
+
 def test_reports_on_the_stored_fact_read_only_key_columns(spark, small_dir):
     built = hourly_jobs.reporting_warehouse(spark, small_dir)
     plan = physical(reports.daily_trip_counts(built.fact, built.dim_datetime, built.calendar.rows))

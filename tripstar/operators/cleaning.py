@@ -95,6 +95,28 @@ def dedup_latest(
     return ranked if rank_column else ranked.drop(name)
 
 
+def repeated_keys(df: DataFrame, keys: list[str] | None = None) -> int:
+    """How many key values occur on more than one row (null is a value here).
+
+    Shuffles only the key columns, a small fraction of the rows' width.
+    """
+    keys = keys or ["trip_id"]
+    return df.groupBy(*keys).count().where(F.col("count") > 1).count()
+
+
+def dedup_latest_checked(df: DataFrame, keys: list[str] | None = None, order: str = "load_date",
+                         tie_breaker: str = "trip_id") -> DataFrame:
+    """``dedup_latest`` without ``rn``, skipping the window when the keys are already unique.
+
+    The window shuffles whole rows; proving the keys unique first shuffles
+    only the key columns, and load keys are unique by construction, so the
+    whole-row shuffle runs only when some key really repeats.
+    """
+    if repeated_keys(df, keys) == 0:
+        return df
+    return dedup_latest(df, keys, order, tie_breaker, rank_column=None)
+
+
 def merge_reloaded_trips(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """One row per trip identity: the newest loaded version, all columns unchanged.
 

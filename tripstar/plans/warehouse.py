@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.operators.cleaning import clean_trips, dedup_latest
+from tripstar.operators.cleaning import clean_trips, dedup_latest_checked
 from tripstar.operators.dimensions import (
     CODE_DIMENSIONS,
     add_observed_timestamps,
@@ -57,8 +57,13 @@ class HourlyWarehouse:
 
 
 def staged_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    """Clean, deduplicated trips whose zones are both known (23 columns)."""
-    return keep_valid_locations(dedup_latest(clean_trips(raw)).drop("rn"), zones)
+    """Clean, deduplicated trips whose zones are both known (23 columns).
+
+    Deduplication keeps the newest version per trip id; when the ids are
+    already unique (the usual case) it costs one key-only shuffle instead
+    of a shuffle of the whole rows.
+    """
+    return keep_valid_locations(dedup_latest_checked(clean_trips(raw)), zones)
 
 
 def hourly_warehouse(
