@@ -41,3 +41,17 @@ def test_reports_match_with_and_without_a_stored_build(spark, small_dir):
     direct = sorted(reports.daily_trip_counts(lazy.fact, lazy.dim_datetime, lazy.calendar.rows).collect())
     stored = sorted(hourly_jobs.daily_trip_counts(spark, small_dir).collect())
     assert direct == stored
+
+
+def test_stored_build_as_sql_views(spark, small_dir):
+    from tripstar.plans.warehouse import register_views
+
+    built = hourly_jobs.reporting_warehouse(spark, small_dir)
+    names = register_views({**built.dimensions(), "fact_taxi_trips": built.fact}, "dw_v2")
+    assert "dw_v2_fact_taxi_trips" in names and "dw_v2_dim_datetime" in names
+    by_sql = spark.sql(
+        "SELECT d.date AS trip_date, count(*) AS trip_count FROM dw_v2_fact_taxi_trips f "
+        "JOIN dw_v2_dim_datetime d ON d.datetime_sk = f.datetime_pickup_sk GROUP BY d.date"
+    ).collect()
+    direct = hourly_jobs.daily_trip_counts(spark, small_dir).collect()
+    assert sorted(tuple(r) for r in by_sql) == sorted(tuple(r) for r in direct)

@@ -333,3 +333,17 @@ def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: Data
         {d.table: written[d.table] for d in CODE_DIMENSIONS},
         written["fact_taxi_trips"],
     )
+
+
+def register_views(tables: dict[str, DataFrame], prefix: str) -> list[str]:
+    """Expose tables as session views named ``<prefix>_<table>`` for SQL users.
+
+    With a stored build the views read the build's pinned versions, so
+    ``spark.sql`` queries see one consistent warehouse.  Returns the names.
+    """
+    names = []
+    for name, df in tables.items():
+        view = f"{prefix}_{name}"
+        df.createOrReplaceTempView(view)
+        names.append(view)
+    return names
