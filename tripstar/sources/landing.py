@@ -5,11 +5,14 @@ and stores whole-number codes and counts as doubles with NaN for missing
 values.  Loading finds the twenty required columns without regard to case,
 converts them to the raw table's types and adds lineage:
 
-* ``trip_id``: the next free key plus the row's position in its file
-  (Parquet's ``_metadata.row_index``), so keys are unique across loads
-  without sorting or numbering rows globally;
+* ``trip_id``: the next free key (from the raw table's load log) plus the
+  row's position in its file (Parquet's ``_metadata.row_index``), so keys
+  are unique across loads without sorting or numbering rows globally;
 * ``source_file``: the file's base name; ``load_date``: the day of the load.
 
+A file already in the load log, or whose name the raw rows already carry,
+is not loaded again.
+
 Bad values stop the load: a fractional code or count, or an amount that
 does not fit ``decimal(10,2)``, fails the write task, and a failed job
 commits nothing.
