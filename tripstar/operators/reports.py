@@ -217,6 +217,20 @@ def zone_pair_trip_counts(fact: DataFrame, dim_location: DataFrame) -> DataFrame
     )
 
 
+def borough_pair_trip_counts(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Trips per (pickup borough, dropoff borough), boroughs exactly as stored."""
+    pairs = fact.groupBy("pickup_location_sk", "dropoff_location_sk").agg(F.count(F.lit(1)).alias("n"))
+    pu = bounded_broadcast(
+        dim_location.select(F.col("location_sk").alias("__pu"), F.col("borough").alias("pickup_borough"))
+    )
+    do = bounded_broadcast(
+        dim_location.select(F.col("location_sk").alias("__do"), F.col("borough").alias("dropoff_borough"))
+    )
+    joined = pairs.join(pu, pairs["pickup_location_sk"] == pu["__pu"], "left")
+    joined = joined.join(do, joined["dropoff_location_sk"] == do["__do"], "left")
+    return joined.groupBy("pickup_borough", "dropoff_borough").agg(F.sum("n").cast("long").alias("trip_count"))
+
+
 def top_pickup_zones(fact: DataFrame, dim_location: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` zones with the most pickups, ranked; ties by smaller zone id."""
     per_zone = fact.groupBy("pickup_location_sk").agg(F.count(F.lit(1)).alias("trip_count"))

@@ -286,6 +286,12 @@ def zone_pair_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.zone_pair_trip_counts(wh.fact, wh.dim_location)
 
 
+def borough_pair_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact trips per pickup and dropoff borough."""
+    wh = reporting_warehouse(spark, source_dir)
+    return reports.borough_pair_trip_counts(wh.fact, wh.dim_location)
+
+
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten pickup zones with the most fact trips."""
     wh = reporting_warehouse(spark, source_dir)
@@ -365,4 +371,5 @@ __all__ = [
     "long_duration_trips",
     "rejects_by_source_file",
     "load_quality_by_source_file",
+    "borough_pair_trip_counts",
 ]
