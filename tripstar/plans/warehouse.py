@@ -79,10 +79,14 @@ def hourly_warehouse(
     ``cover_dropoffs`` it also covers every dropoff, so trips ending after
     the last pickup hour are kept.
     """
-    calendar = HourlyCalendar.covering(raw, [PICKUP, DROPOFF] if cover_dropoffs else [PICKUP])
+    # The calendar bounds and the trip-id check are independent scalar jobs;
+    # running them side by side shortens the time before the fact can start.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        bounds = pool.submit(HourlyCalendar.covering, raw, [PICKUP, DROPOFF] if cover_dropoffs else [PICKUP])
+        staged = pool.submit(staged_trips, raw, zones)
+        calendar, valid = bounds.result(), staged.result()
     code_dims = code_dims or code_dimensions(spark)
     locations = location_dimension(zones)
-    valid = staged_trips(raw, zones)
     fact = fact_v2(valid, calendar, locations, code_dims)
     return HourlyWarehouse(calendar, calendar.frame(spark), locations, code_dims, valid, fact)
 
