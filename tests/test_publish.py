@@ -40,3 +40,20 @@ def test_sampled_counts_stay_within_their_bound(spark, medium_dir):
         expected = full[day] * fraction
         assert abs(count - expected) <= 4 * math.sqrt(full[day] * fraction * (1 - fraction)) + 1
     assert sum(daily.values()) == kept
+
+
+def test_copies_in_any_format_keep_rows_and_values(spark, tmp_path):
+    from tripstar.sources.exports import copy_tables
+
+    df = spark.createDataFrame([(1, "a", 1.5), (2, None, None)], "k long, s string, d double")
+    for fmt in ["parquet", "orc", "json", "csv"]:
+        report = copy_tables(spark, {"t": df}, str(tmp_path / fmt), fmt, version="v1")
+        assert report == [("t", 2, 2)]
+        back = spark.read.schema(df.schema).format(fmt).option("header", True).load(str(tmp_path / fmt / "t" / "v1"))
+        assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_replication_to_orc_counts_every_table(spark, small_dir):
+    rows = publish_jobs.replicate_warehouse(spark, small_dir, fmt="orc").collect()
+    assert [r.table_name for r in rows][-1] == "fact_taxi_trips" and len(rows) == 7
+    assert all(r.source_rows == r.target_rows for r in rows)

@@ -80,17 +80,28 @@ def publish_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
 
-def replicate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Copy the six dimensions, then the fact, to the published layer; count both sides."""
+def replicate_warehouse(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Copy the six dimensions, then the fact, to a target; count both sides.
+
+    By default the target is the store's ``published`` layer (Parquet, new
+    versions replace old ones); another ``fmt`` (``orc``, ``json``,
+    ``csv``) writes a new version folder per table under
+    ``published_<fmt>``.
+    """
     store = TableStore.for_source(spark, source_dir)
     built = reporting_warehouse(spark, source_dir)
     tables = {**built.dimensions(), "fact_taxi_trips": built.fact}
-    rows = []
-    for name in DIMENSION_ORDER + ["fact_taxi_trips"]:
-        source = tables[name]
-        copy = source if name == "fact_taxi_trips" else published_dimension(name, source)
-        target = store.replace(f"{PUBLISHED}/{name}", copy)
-        rows.append((name, source.count(), target.count()))
+    ordered = {
+        name: tables[name] if name == "fact_taxi_trips" else published_dimension(name, tables[name])
+        for name in DIMENSION_ORDER + ["fact_taxi_trips"]
+    }
+    if fmt != "parquet":
+        rows = exports.copy_tables(spark, ordered, store.table_path(f"{PUBLISHED}_{fmt}"), fmt)
+    else:
+        rows = []
+        for name, copy in ordered.items():
+            target = store.replace(f"{PUBLISHED}/{name}", copy)
+            rows.append((name, tables[name].count(), target.count()))
     return spark.createDataFrame(rows, "table_name string, source_rows long, target_rows long")
 
 

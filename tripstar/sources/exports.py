@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,3 +63,27 @@ def external_csv_table(spark: SparkSession, table: str, schema: T.StructType, fo
         f"OPTIONS (header 'true') LOCATION '{folder}'"
     )
     return spark.table(table)
+
+
+def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str, fmt: str = "parquet",
+                version: str | None = None) -> list[tuple[str, int, int]]:
+    """Copy tables, in the given order, to ``target/<name>/<version>`` in format ``fmt``.
+
+    Each copy goes to a fresh version folder, so a rerun never overwrites an
+    earlier copy; rows are counted on both sides after each copy, reading
+    the copy back with the table's own schema.  Returns (name, source rows,
+    target rows) per table.
+    """
+    version = version or f"v-{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
+    report = []
+    for name, df in tables.items():
+        location = f"{target.rstrip('/')}/{name}/{version}"
+        writer = df.write.mode("errorifexists").format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", True)
+        writer.save(location)
+        reader = spark.read.schema(df.schema).format(fmt)
+        if fmt == "csv":
+            reader = reader.option("header", True)
+        report.append((name, df.count(), reader.load(location).count()))
+    return report
