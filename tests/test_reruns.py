@@ -69,3 +69,16 @@ def test_observed_time_dimension_keeps_existing_keys(spark, small_dir):
     after = {r.datetime_value: r.datetime_sk for r in full.collect()}
     assert all(after[v] == k for v, k in keys.items())
     assert len(after) == full.count() == len(set(after.values()))
+
+
+def test_backfill_writes_a_raw_version_without_missing_labels(spark, small_dir):
+    from tripstar.plans import raw_jobs
+    from tripstar.sources.tables import TableStore
+
+    labels = raw_jobs.backfill_source_file(spark, small_dir)
+    stored = TableStore.for_source(spark, small_dir).read("raw/yellow_taxi_trips")
+    raw = TripSources(spark, small_dir).raw_trips()
+    assert stored.count() == raw.count() == labels.count()
+    assert stored.where("source_file IS NULL").count() == 0
+    assert stored.columns == raw.columns
+    assert stored.drop("source_file").exceptAll(raw.drop("source_file")).count() == 0
