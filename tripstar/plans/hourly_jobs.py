@@ -71,10 +71,20 @@ def reporting_warehouse(spark: SparkSession, source_dir: str) -> HourlyWarehouse
     """
     store = TableStore.for_source(spark, source_dir)
     fingerprint = inputs_fingerprint(spark, source_dir)
+    key = (spark.sparkContext.applicationId, store.root, fingerprint)
+    if key in _LOADED_BUILDS:
+        return _LOADED_BUILDS[key]
     stored = load_hourly_warehouse(store, fingerprint, V2)
-    if stored is not None:
-        return stored
-    return store_hourly_warehouse(store, lazy_warehouse(spark, source_dir), V2, fingerprint)
+    if stored is None:
+        stored = store_hourly_warehouse(store, lazy_warehouse(spark, source_dir), V2, fingerprint)
+    _LOADED_BUILDS[key] = stored
+    return stored
+
+
+# Builds already loaded in this application, by (application, store, fingerprint).
+# A matching fingerprint means the same inputs and code, so the stored tables
+# (which are never deleted) are the ones a fresh load would return.
+_LOADED_BUILDS: dict[tuple[str, str, str], HourlyWarehouse] = {}
 
 
 # ---------------------------------------------------------------- builds
