@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm import decontaminate, simhash, token_store
-from tripstar.llm.storage import new_folder
+from tripstar.llm import chat_examples, decontaminate, language_id, quality, simhash, source_mix, token_store
+from tripstar.llm.storage import new_folder, stored
 
 #: Ids of the byte-level tokenizer file in the tokenizer folder.
 VOCABULARY = 50_257
@@ -58,3 +58,72 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "found.items"), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"),
     )
+
+
+def word_count(text: str) -> Column:
+    """Words between ASCII white space; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def cycling_weights(sources: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, 1, ... for the distinct sources in order, null last."""
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    return sources.select("source").distinct().select("source", ((number - 1) % 3 + 1).alias("weight"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a weighted mix of all sources takes from each document."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    docs = stored(docs, "sizes")
+    mixed, sources = source_mix.mix(docs, cycling_weights(docs), size="size", repeats=3)
+    copies = mixed.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    sources = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
+    return (
+        docs.join(sources, F.col("source").eqNullSafe(F.col("of")))
+        .join(copies, "doc_id", "left")
+        .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), "source")
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """What the formatted examples of each conversation hold, read back from them."""
+    made = chat_examples.examples(turns)
+    reply = F.coalesce(chat_examples.loss_text(F.col("formatted"), F.col("loss_start"), F.col("loss_length")), F.lit(""))
+    made = made.withColumn("loss", F.struct("reply", reply.alias("text")))
+    whole = made.groupBy("conversation").agg(
+        F.max_by("formatted", "reply").alias("longest"),
+        F.array_join(F.transform(F.sort_array(F.collect_list("loss")), lambda r: r["text"]), "").alias("loss"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    whole = whole.withColumn("turns", chat_examples.parsed_turns(F.col("longest")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return whole.select(
+        F.col("conversation").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def held_out(key: str, folds: int, fold: int) -> Column:
+    """Whether a row's key falls into the fold that models don't learn from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a fifth of them is held out from learning."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 5, 0))
+    found = language_id.learn(docs.where("NOT held_out")).predict()
+    found = docs.select("doc_id", "held_out", found.alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted quality of every document; a third of them is held out from learning."""
+    docs = table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 3, 1))
+    labels = table(spark, folder, "labels").select("doc_id", "quality")
+    scores = quality.learn(docs.where("NOT held_out").join(labels, "doc_id"), label="quality").score()
+    scored = docs.select("doc_id", "held_out", scores.alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
