@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm import chat_examples, decontaminate, language_id, quality, simhash, source_mix, token_store
+from tripstar.llm import chat_examples, decontaminate, hnsw, language_id, quality, simhash, source_mix, token_store
 from tripstar.llm.storage import new_folder, stored
 
 #: Ids of the byte-level tokenizer file in the tokenizer folder.
@@ -127,3 +127,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.learn(docs.where("NOT held_out").join(labels, "doc_id"), label="quality").score()
     scored = docs.select("doc_id", "held_out", scores.alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one, among all."""
+    vectors = table(spark, folder, "embeddings")
+    return hnsw.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
