@@ -80,6 +80,7 @@ def _spread(vectors: np.ndarray, centres: np.ndarray, ids: np.ndarray, count: in
     order = np.argsort(apart, axis=1, kind="stable")
     ids, apart = np.take_along_axis(ids, order, 1), np.take_along_axis(apart, order, 1)
     points, rows = vectors[ids], np.arange(len(ids))
+    squares = (points**2).sum(axis=2)
     chosen = np.zeros(ids.shape, bool)
     shaded = ~np.isfinite(apart)
     for _ in range(min(count, ids.shape[1])):
@@ -88,7 +89,7 @@ def _spread(vectors: np.ndarray, centres: np.ndarray, ids: np.ndarray, count: in
         if not any_free.any():
             break
         chosen[rows[any_free], pick[any_free]] = True
-        between = ((points - points[rows, pick][:, None]) ** 2).sum(axis=2)
+        between = squares + squares[rows, pick][:, None] - 2 * np.matmul(points, points[rows, pick][:, :, None])[:, :, 0]
         shaded |= any_free[:, None] & (between < apart)
     rank = np.where(chosen, 0, np.where(np.isfinite(apart), 1, 2))
     best = np.argsort(rank, axis=1, kind="stable")[:, :count]

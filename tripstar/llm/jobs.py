@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm import chat_examples, decontaminate, hnsw, language_id, quality, simhash, source_mix, token_store
+from tripstar.llm import chat_examples, decontaminate, hnsw, language_id, passages, quality, simhash, source_mix, token_store, warc
 from tripstar.llm.storage import new_folder, stored
 
 #: Ids of the byte-level tokenizer file in the tokenizer folder.
@@ -26,12 +26,12 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def token_digests(spark: SparkSession, docs: DataFrame, by_key: bool = True) -> DataFrame:
     """Encode documents to binary shards; read each back by key and digest its ids."""
     store = token_store.write_tokens(
-        docs, new_folder(spark, "tokens"), tokenizer_file(), end_id=0, vocabulary=VOCABULARY
+        docs, new_folder(spark, "tokens"), tokenizer_file(), end_id=0, vocabulary=VOCABULARY, by_key=by_key
     )
-    return token_store.read_tokens(store, docs.select("doc_id")).select(
+    return token_store.read_tokens(store, docs.select("doc_id").distinct()).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "shard"
     )
 
@@ -133,3 +133,42 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors nearest to every hundredth one, among all."""
     vectors = table(spark, folder, "embeddings")
     return hnsw.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of twenty or more words that other documents have too.
+
+    removable_words counts what can be cut because documents with a smaller id,
+    listed in first_ids, have it; it is 0 for a document that keeps its passages.
+    """
+    found = passages.repeated_passages(table(spark, folder, "documents"), min_words=20)
+    removable = F.aggregate("removable", F.lit(0).cast("long"), lambda total, part: total + part["words"])
+    return found.groupBy("doc_id").agg(
+        F.count("*").alias("n_passages"),
+        F.sum("words").alias("repeated_words"),
+        F.sum(removable).alias("removable_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("first_keys")))).alias("first_ids"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, digest and record type of every page, read back from its WARC archives."""
+    pages = table(spark, folder, "pages")
+    archives = warc.write_archives(pages, new_folder(spark, "warc"), date="2000-01-01T00:00:00Z")
+    records = warc.read_records(archives)
+    of_payload = F.when(F.col("record_type") == "revisit", F.col("digest")).otherwise(F.sha1("payload"))
+    about = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
+    records = records.withColumns({"digest": of_payload, "about": about}).drop("payload")
+    found = warc.captures(records).select(
+        "capture_id",
+        F.regexp_extract(F.get("metadata", F.lit(0))["about"], r"page-id: (-?\d+)", 1).cast("long").alias("page_id"),
+        "response.payload_bytes",
+        F.col("response.digest").alias("payload_digest"),
+        F.col("response.record_type"),
+        F.col("response.refers_to").alias("original_id"),
+    )
+    found = stored(found, "captures")
+    originals = found.where("record_type = 'response'").select(F.col("capture_id").alias("original_id"), F.col("page_id").alias("refers_to"))
+    return found.join(originals, "original_id", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )

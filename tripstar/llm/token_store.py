@@ -13,8 +13,8 @@ stored fingerprint, however many documents there are.  ``read_tokens`` does that
 for a table of keys; ``TokenStore.get`` for a single one.
 
 Defined cases: a null or empty text has only the end id.  Rows that share a key
-lie next to each other and are found together, as one run of ids.  Rows whose
-key is null are written, first, but can't be looked up.  Keys that were never
+lie next to each other and are found together, as one run of ids; if the order is
+not by key, the first such run is found.  Rows whose key is null are written, first, but can't be looked up.  Keys that were never
 written are not found, but for one in four billion that matches a fingerprint.
 """
 
@@ -146,11 +146,13 @@ def write_tokens(
     vocabulary: int,
     key: str = "doc_id",
     text: str = "text",
+    by_key: bool = True,
 ) -> TokenStore:
     """Encode every whole text and write the shards and their index to ``folder``.
 
     ``end_id`` closes each document.  Ids take two bytes if the ``vocabulary``
-    allows it, else four.
+    allows it, else four.  With ``by_key=False`` the documents keep the order that
+    they come in, such as that of a shuffled mix.
     """
     spark = docs.sparkSession
     dtype = "<u2" if max(vocabulary - 1, end_id) < 1 << 16 else "<u4"
@@ -177,10 +179,14 @@ def write_tokens(
             yield pa.RecordBatch.from_arrays(columns, ["key", "shard", "start", "n_tokens"])
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    shards = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
-    shards.mapInArrow(write, "key long, shard int, start long, n_tokens long").write.parquet(f"{folder}/entries")
+    if by_key:
+        rows = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    rows.mapInArrow(write, "key long, shard int, start long, n_tokens long").write.parquet(f"{folder}/entries")
 
     entries = store.entries(spark).where("key IS NOT NULL")
+    if not by_key:
+        first = Window.partitionBy("key").orderBy("shard", "start")
+        entries = entries.withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("nth")
     store = TokenStore(folder, dtype, entries.count() // KEYS_PER_BUCKET + 1)
 
     def index(part: pd.DataFrame) -> pd.DataFrame:
