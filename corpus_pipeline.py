@@ -20,9 +20,9 @@ from tripstar.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are in no known language; where lang is missing, fill it in."""
+    """Drop texts in no known language or between two; where lang is missing, fill it in."""
     found = docs.withColumn("found", language_id.learn(docs).predict())
-    known = found.where(F.col("found.lang") != language_id.UNKNOWN)
+    known = found.where("NOT found.ambiguous")
     return known.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
 
 
