@@ -49,7 +49,7 @@ class WordEncoder:
     of other tokenizers, are encoded in one piece.
     """
 
-    def __init__(self, path: str, dtype: str, kept_words: int = 1_000_000):
+    def __init__(self, path: str, dtype: str, kept_words: int = 700_000):
         import re
 
         from tokenizers import Tokenizer
@@ -84,6 +84,20 @@ class WordEncoder:
         return self._encode(first) + b"".join([known(word) or self._word(word) for word in rest])
 
 
+def worker_encoder(path: str, dtype: str) -> WordEncoder:
+    """This Python worker's encoder, with the words that its earlier tasks have met.
+
+    Functions arrive anew with every task, so it is kept in the module of the
+    tokenizer library, which stays loaded.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_worker_encoders", {})
+    if (path, dtype) not in kept:
+        kept[path, dtype] = WordEncoder(path, dtype)
+    return kept[path, dtype]
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """A folder written by ``write_tokens``."""
@@ -159,7 +173,7 @@ def write_tokens(
     store = TokenStore(folder, dtype, 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
+        encode, end = worker_encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
         shard, file, keys, lengths = TaskContext.get().partitionId(), None, [], []
         for batch in batches:
             file = file or WholeFile(store.shard(shard))
