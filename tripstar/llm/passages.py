@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.llm.storage import stored
 from tripstar.llm.texts import text_column
 
 #: Words in a chunk on average.
@@ -74,8 +75,10 @@ def repeated_passages(docs: DataFrame, *, min_words: int, key: str = "doc_id", t
     zipped = F.arrays_zip("found.digest", "found.start", "found.stop", "found.words")
     chunks = chunks.select("doc", F.explode(zipped).alias("chunk")).select("doc", "chunk.*")
 
+    # Written first, so that the join below has two plain shuffles and can split a very common chunk.
     shared = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    repeats = chunks.join(shared.where("first < last").drop("last"), "digest").withColumn("earlier", F.expr("first < doc"))
+    shared = stored(shared.where("first < last").drop("last"), "repeated-chunks")
+    repeats = chunks.join(shared, "digest").withColumn("earlier", F.expr("first < doc"))
     order = Window.partitionBy("doc").orderBy("start")
     new_run = F.coalesce(F.lag("stop").over(order) != F.col("start"), F.lit(True))
     repeats = repeats.withColumn("new_run", new_run).withColumn("turn", F.lag("earlier").over(order) != F.col("earlier"))
