@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tripstar import schemas
 from tripstar.sources import landing
 from tripstar.sources.tables import RawTripsTable
+from tripstar.streaming import live
 
 FILE_COLUMNS = [
     ("VendorID", T.IntegerType()),
@@ -169,13 +170,55 @@ def test_loaded_rows_are_lazy_and_keep_file_positions(spark, tmp_path):
     assert rows[0].load_date == spark.range(1).select(F.current_date()).first()[0]
 
 
-def test_a_load_missing_from_the_log_is_found_and_not_repeated(spark, tmp_path, raw):
+def test_a_load_that_stopped_half_way_is_done_again(spark, tmp_path, raw):
     path = write_file(spark, tmp_path, "k.parquet", [base_row()] * 3)
-    df = spark.read.parquet(path)
-    raw.append(landing.loaded_rows(df, path, raw.next_trip_id(), source_name="k.parquet"))
-    assert raw.is_loaded("k.parquet")
-    landing.ingest_file(spark, path, raw)
-    assert raw.read().count() == 3
+    rows = landing.loaded_rows(spark.read.parquet(path), path, 1, source_name="k.parquet")
+    rows.limit(2).write.parquet(f"{raw.append_path}/load-stopped")  # written, but not yet in the log
+    assert raw.read().count() == 0
+    assert landing.ingest_file(spark, path, raw).count() == raw.read().count() == 3
     other = write_file(spark, tmp_path, "l.parquet", [base_row()])
     landing.ingest_file(spark, other, raw)
     assert sorted(r.trip_id for r in raw.read().collect()) == [1, 2, 3, 4]
+
+
+def test_a_new_month_under_an_old_name_is_loaded(spark, tmp_path, raw):
+    (tmp_path / "april").mkdir()
+    (tmp_path / "may").mkdir()
+    april = write_file(spark, tmp_path / "april", "trips.parquet", [base_row()] * 2)
+    may = write_file(spark, tmp_path / "may", "trips.parquet", [base_row(PULocationID=9)] * 3)
+    assert landing.ingest_file(spark, april, raw).count() == 2
+    assert {r.pulocationid for r in landing.ingest_file(spark, may, raw).collect()} == {9}
+    assert raw.read().count() == 5
+
+
+def test_a_file_that_the_base_holds_is_not_loaded_again(spark, tmp_path):
+    path = write_file(spark, tmp_path, "m.parquet", [base_row(), base_row(), base_row(PULocationID=7)])
+    rows = landing.loaded_rows(spark.read.parquet(path), path, 50, source_name="m.parquet")
+    rows.write.parquet(str(tmp_path / "base"))
+    raw = RawTripsTable(spark, [str(tmp_path / "base")], str(tmp_path / "appended"))
+    assert sorted(r.trip_id for r in landing.ingest_file(spark, path, raw).collect()) == [50, 51, 52]
+    assert raw.read().count() == 3
+
+
+def test_keys_stay_new_when_the_base_grows(spark, tmp_path, raw):
+    landing.ingest_file(spark, write_file(spark, tmp_path, "n.parquet", [base_row()]), raw)
+    more = write_file(spark, tmp_path, "o.parquet", [base_row()] * 5)
+    landing.loaded_rows(spark.read.parquet(more), more, 100).write.mode("append").parquet(raw.base_paths[0])
+    new = landing.ingest_file(spark, write_file(spark, tmp_path, "p.parquet", [base_row(extra=1.0)] * 2), raw)
+    assert sorted(r.trip_id for r in new.collect()) == [105, 106]
+
+
+def test_streamed_deliveries_are_checked_one_by_one(spark, tmp_path, raw):
+    folder, progress = tmp_path / "arriving", str(tmp_path / "progress")
+    folder.mkdir()
+    long_counts = [(n, T.LongType() if n == "passenger_count" else t) for n, t in FILE_COLUMNS if n != "Airport_fee"]
+    write_file(spark, folder, "a.parquet", [base_row()])
+    live.ingest_arriving_files(spark, f"{folder}/*.parquet", raw, progress).awaitTermination()
+    write_file(spark, folder, "b.parquet", [base_row(passenger_count=3)], long_counts)
+    live.ingest_arriving_files(spark, f"{folder}/*.parquet", raw, progress).awaitTermination()
+    rows = {r.source_file: r for r in raw.read().collect()}
+    assert len(rows) == raw.read().count() == 2
+    assert (rows["b.parquet"].passenger_count, rows["b.parquet"].airport_fee) == (3, Decimal("0.00"))
+    write_file(spark, folder, "c.parquet", [base_row()], [c for c in FILE_COLUMNS if c[0] != "fare_amount"])
+    with pytest.raises(PySparkException, match="fare_amount.*c.parquet"):
+        live.ingest_arriving_files(spark, f"{folder}/*.parquet", raw, progress).awaitTermination()

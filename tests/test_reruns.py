@@ -73,10 +73,12 @@ def test_observed_time_dimension_keeps_existing_keys(spark, small_dir):
 
 def test_backfill_writes_a_raw_version_without_missing_labels(spark, small_dir):
     from tripstar.plans import raw_jobs
+    from tripstar.plans.ingest_jobs import raw_table
     from tripstar.sources.tables import TableStore
 
     labels = raw_jobs.backfill_source_file(spark, small_dir)
-    stored = TableStore.for_source(spark, small_dir).read("raw/yellow_taxi_trips")
+    stored = TableStore.for_source(spark, small_dir).read(raw_jobs.backfilled_table(spark, small_dir))
+    assert raw_table(spark, small_dir).read().where("source_file IS NULL").count() == 0
     raw = TripSources(spark, small_dir).raw_trips()
     assert stored.count() == raw.count() == labels.count()
     assert stored.where("source_file IS NULL").count() == 0

@@ -171,9 +171,12 @@ def reject_reasons(
     zones: DataFrame,
     calendar: HourlyCalendar,
     code_dims: dict[str, DataFrame],
+    *columns: Column,
 ) -> DataFrame:
     """Every raw trip the hourly design drops, with the first rule it fails.
 
+    ``columns`` of the raw trip can be added.
+
     Uses the same predicates as the cleaning, zone and lookup steps, so the
     fact and this list together hold every raw row once.
     """
@@ -200,7 +203,7 @@ def reject_reasons(
         .when(~known_codes, "unknown_code")
         .when(~in_calendar, "outside_calendar")
     )
-    return flagged.select("trip_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return flagged.select("trip_id", reason.alias("reason"), *columns).where(F.col("reason").isNotNull())
 
 
 def fact_v1(raw: DataFrame, locations: DataFrame, code_dims: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,7 @@ def jobs_by_name() -> dict[str, Job]:
         ingest_jobs,
         publish_jobs,
         raw_jobs,
+    retention_jobs,
         staging_jobs,
         streaming_jobs,
     )

@@ -14,7 +14,7 @@ import hashlib
 import logging
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.functions.lineage import backfilled_source_file
@@ -30,6 +30,7 @@ from tripstar.plans.warehouse import (
     hourly_warehouse,
     load_hourly_warehouse,
     store_hourly_warehouse,
+    stored_locations,
 )
 from tripstar.sources.tables import TableStore, TripSources, input_fingerprint
 
@@ -41,7 +42,10 @@ QUARANTINE = "quarantine/rejected_trips"
 def lazy_warehouse(spark: SparkSession, source_dir: str, cover_dropoffs: bool = False) -> HourlyWarehouse:
     """The hourly design over an input folder, as a lazy plan."""
     sources = TripSources(spark, source_dir)
-    return hourly_warehouse(spark, sources.raw_trips(), sources.zones(), cover_dropoffs=cover_dropoffs)
+    known = stored_locations(TableStore.for_source(spark, source_dir), V2)
+    return hourly_warehouse(
+        spark, sources.raw_trips(), sources.zones(), cover_dropoffs=cover_dropoffs, known_locations=known
+    )
 
 
 @functools.cache
@@ -119,7 +123,9 @@ def _build_and_store(spark: SparkSession, source_dir: str, layer: str, cover_dro
     raw = sources.raw_trips()
     built = store_hourly_warehouse(
         store,
-        hourly_warehouse(spark, raw, sources.zones(), cover_dropoffs=cover_dropoffs),
+        hourly_warehouse(
+            spark, raw, sources.zones(), cover_dropoffs=cover_dropoffs, known_locations=stored_locations(store, V2)
+        ),
         layer,
         inputs_fingerprint(spark, source_dir),
     )
@@ -146,7 +152,7 @@ def fact_v2_dropoff_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_and_store(spark, source_dir, V2_WIDE, cover_dropoffs=True).fact
 
 
-def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, source_dir: str, *columns: Column) -> DataFrame:
     """Raw trips absent from the stored hourly build, with the first rule each fails.
 
     The rules use the build's own calendar and dimensions, so the build and
@@ -154,7 +160,7 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = TripSources(spark, source_dir)
     built = reporting_warehouse(spark, source_dir)
-    return reject_reasons(sources.raw_trips(), sources.zones(), built.calendar, built.code_dims)
+    return reject_reasons(sources.raw_trips(), sources.zones(), built.calendar, built.code_dims, *columns)
 
 
 def quarantine_rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,14 +182,8 @@ def rejects_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Points a quality problem at the monthly file it arrived in.
     """
-    raw = TripSources(spark, source_dir).raw_trips()
-    rejected = rejected_trips(spark, source_dir)
-    labels = raw.select("trip_id", backfilled_source_file().alias("source_file"))
-    return (
-        rejected.join(labels, "trip_id")
-        .groupBy("source_file", "reason")
-        .agg(F.count(F.lit(1)).cast("long").alias("trip_count"))
-    )
+    rejected = rejected_trips(spark, source_dir, backfilled_source_file().alias("source_file"))
+    return rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).cast("long").alias("trip_count"))
 
 
 def load_quality_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,16 +191,17 @@ def load_quality_by_source_file(spark: SparkSession, source_dir: str) -> DataFra
 
     A scorecard of each monthly load against the hourly design's rules.
     """
-    raw = TripSources(spark, source_dir).raw_trips()
-    built = reporting_warehouse(spark, source_dir)
-    kept = built.fact.select("trip_id", F.lit(1).alias("__kept"))
-    labelled = raw.select("trip_id", backfilled_source_file().alias("source_file"))
-    joined = labelled.join(kept, "trip_id", "left")
-    return joined.groupBy("source_file").agg(
-        F.count(F.lit(1)).cast("long").alias("raw_rows"),
-        F.count("__kept").cast("long").alias("fact_rows"),
-        (F.count(F.lit(1)) - F.count("__kept")).cast("long").alias("rejected_rows"),
-        (F.count("__kept") / F.count(F.lit(1))).cast("double").alias("kept_share"),
+    label = backfilled_source_file().alias("source_file")
+    all_rows = TripSources(spark, source_dir).raw_trips().groupBy(label).agg(F.count(F.lit(1)).alias("raw_rows"))
+    rejected = rejected_trips(spark, source_dir, label).groupBy("source_file").agg(F.count(F.lit(1)).alias("rejected"))
+    counts = all_rows.join(rejected, "source_file", "left").withColumn("rejected", F.coalesce("rejected", F.lit(0)))
+    kept = F.col("raw_rows") - F.col("rejected")
+    return counts.select(
+        "source_file",
+        "raw_rows",
+        kept.cast("long").alias("fact_rows"),
+        F.col("rejected").cast("long").alias("rejected_rows"),
+        (kept / F.col("raw_rows")).cast("double").alias("kept_share"),
     )
 
 

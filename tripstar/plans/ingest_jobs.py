@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators import reports
-from tripstar.plans.warehouse import V2, hourly_warehouse, store_hourly_warehouse
+from tripstar.plans.raw_jobs import backfilled_table
+from tripstar.plans.warehouse import V2, V2_REFRESHED, hourly_warehouse, store_hourly_warehouse, stored_locations
 from tripstar.sources import exports, landing
-from tripstar.sources.tables import RawTripsTable, TableStore, TripSources, input_fingerprint
+from tripstar.sources.tables import RawTripsTable, TableStore, TripSources, glob_names, input_fingerprint
 
 APPENDED_TRIPS = "raw/appended_trips"
 DAILY_EXPORT = "exports/daily_trip_counts"
@@ -19,10 +20,14 @@ EXPORT_FILE = "trip_summary.csv"
 
 
 def raw_table(spark: SparkSession, source_dir: str) -> RawTripsTable:
-    """The raw trips of an input folder: its loaded trips plus later appends."""
+    """The raw trips of an input folder: its loaded trips plus later loads.
+
+    If missing lineage labels were filled in, the loaded trips are read with them.
+    """
     store = TableStore.for_source(spark, source_dir)
-    sources = TripSources(spark, source_dir)
-    return RawTripsTable(spark, [sources.path("taxi_trips")], store.table_path(APPENDED_TRIPS))
+    base = TripSources(spark, source_dir).path("taxi_trips")
+    labelled = store.current_location(backfilled_table(spark, source_dir))
+    return RawTripsTable(spark, [labelled or base], store.table_path(APPENDED_TRIPS))
 
 
 def ingest_landing_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,6 +36,14 @@ def ingest_landing_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.ingest_file(spark, sources.landing_file(), raw_table(spark, source_dir))
 
 
+def load_monthly_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all delivered monthly files into the raw trips, each with its own columns and types."""
+    sources = TripSources(spark, source_dir)
+    folder, pattern = sources.landing_glob().rsplit("/", 1)
+    paths = [f"{folder}/{name}" for name in glob_names(spark, f"{folder}/{pattern}")]
+    return landing.ingest_files(spark, paths, raw_table(spark, source_dir))
+
+
 def landing_column_type_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per required column of the delivered file: its type, the raw type, failed values."""
     path = TripSources(spark, source_dir).landing_file()
@@ -46,16 +59,19 @@ def landing_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_refresh_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the new month, rebuild the hourly design over all raw trips, serve daily counts.
 
-    The delivered file is appended to the raw trips (once), the calendar
-    and fact are rebuilt together and replace the stored ones, and the
-    daily counts are written as the served CSV export and returned.
+    The delivered file is appended to the raw trips (once), the calendar and
+    fact are rebuilt together and replace those of the last refresh, and the
+    daily counts are written as the served CSV export and returned.  Reports
+    over the loaded trips alone keep a build of their own, so neither
+    overwrites the other.
     """
     store = TableStore.for_source(spark, source_dir)
     sources = TripSources(spark, source_dir)
     raw = raw_table(spark, source_dir)
     landing.ingest_file(spark, sources.landing_file(), raw)
-    fingerprint = input_fingerprint(spark, [*raw.base_paths, raw.append_path, sources.path("taxi_zones")])
-    built = store_hourly_warehouse(store, hourly_warehouse(spark, raw.read(), sources.zones()), V2, fingerprint)
+    fingerprint = input_fingerprint(spark, [*raw.base_paths, raw.log_path, sources.path("taxi_zones")])
+    refreshed = hourly_warehouse(spark, raw.read(), sources.zones(), known_locations=stored_locations(store, V2))
+    built = store_hourly_warehouse(store, refreshed, V2_REFRESHED, fingerprint)
     daily = reports.daily_trip_counts(built.fact, built.dim_datetime, built.calendar.rows)
     folder = store.new_location(DAILY_EXPORT, kind="export")
     exports.export_single_csv(daily, folder, EXPORT_FILE, ["trip_date"])
@@ -64,6 +80,7 @@ def monthly_refresh_daily_counts(spark: SparkSession, source_dir: str) -> DataFr
 
 __all__ = [
     "ingest_landing_file",
+    "load_monthly_files",
     "landing_column_type_check",
     "landing_duplicate_report",
     "monthly_refresh_daily_counts",

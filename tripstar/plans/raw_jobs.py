@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.operators import dimensions, profiling
-from tripstar.sources.tables import TableStore, TripSources
+from tripstar.sources.tables import TableStore, TripSources, input_fingerprint
 
 
 def raw_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,16 +27,21 @@ def rows_per_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.rows_per_source_file(TripSources(spark, source_dir).raw_trips())
 
 
+def backfilled_table(spark: SparkSession, source_dir: str) -> str:
+    """Name of the stored raw trips with all lineage labels, for the present input file."""
+    digest = input_fingerprint(spark, [TripSources(spark, source_dir).path("taxi_trips")])
+    return f"raw/yellow_taxi_trips-{digest[:12]}"
+
+
 def backfill_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fill missing lineage labels from the pickup month and store the raw table.
 
-    The raw table with filled labels is written as the raw layer's new
-    version; the job returns (trip_id, source_file) read back from it.
+    Loads and refreshes read the stored version from then on, until the input
+    file changes; the job returns (trip_id, source_file) read back from it.
     """
     store = TableStore.for_source(spark, source_dir)
     filled = profiling.backfill_source_file(TripSources(spark, source_dir).raw_trips())
-    written = store.replace("raw/yellow_taxi_trips", filled)
-    return written.select("trip_id", "source_file")
+    return store.replace(backfilled_table(spark, source_dir), filled).select("trip_id", "source_file")
 
 
 def pickup_time_bounds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ reloaded versions of a trip, is stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.operators import cleaning, locations
 from tripstar.sources.tables import TableStore, TripSources
@@ -32,20 +33,20 @@ def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_latest_by_trip_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most recently loaded version of each trip id among the clean trips."""
     clean = cleaning.clean_trips(TripSources(spark, source_dir).raw_trips())
-    return _expose(cleaning.dedup_latest(clean), DEDUP_VIEW)
+    return _expose(cleaning.dedup_latest_checked(clean).withColumn("rn", F.lit(1)), DEDUP_VIEW)
 
 
 def invalid_location_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated clean trips whose pickup or dropoff zone is unknown."""
     sources = TripSources(spark, source_dir)
-    deduped = cleaning.dedup_latest(cleaning.clean_trips(sources.raw_trips()))
+    deduped = cleaning.dedup_latest_checked(cleaning.clean_trips(sources.raw_trips()))
     return locations.invalid_location_counts(deduped, sources.zones())
 
 
 def valid_location_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated clean trips whose pickup and dropoff zones both exist."""
     sources = TripSources(spark, source_dir)
-    deduped = cleaning.dedup_latest(cleaning.clean_trips(sources.raw_trips())).drop("rn")
+    deduped = cleaning.dedup_latest_checked(cleaning.clean_trips(sources.raw_trips()))
     return _expose(locations.keep_valid_locations(deduped, sources.zones()), VALID_LOCATIONS_VIEW)
 
 

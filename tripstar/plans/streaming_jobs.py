@@ -15,23 +15,40 @@ from tripstar.operators.dimensions import code_dimensions
 from tripstar.plans.hourly_jobs import reporting_warehouse
 from tripstar.plans.ingest_jobs import ingest_landing_file, raw_table
 from tripstar.plans.warehouse import V2
-from tripstar.sources.tables import TableStore, TripSources, glob_names
+from tripstar.sources.landing import ingest_file
+from tripstar.sources.tables import LOAD_LOG_SCHEMA, TableStore, TripSources, file_stamps
 from tripstar.streaming import live
 
 LIVE_DAILY = "served/live_daily_trip_counts"
 LIVE_DENSITY = "served/live_hour_weekday_density"
 STREAMED_FACT = f"{V2}/fact_taxi_trips_streamed"
+INPUTS = "path string, stamp string, generation int"
 CALENDAR_EXTENSION = f"{V2}/dim_datetime_streamed"
 
 
+def _generation(store: TableStore, pattern: str, name: str) -> int:
+    """How often a file that the stream had read was replaced or removed since.
+
+    A stream never reads a path again, so the report starts anew then; files that
+    are only added continue the stream.
+    """
+    table, now = f"served/{name}_inputs", file_stamps(store.spark, pattern)
+    seen = store.read(table) if store.exists(table) else store.spark.createDataFrame([], INPUTS)
+    current = store.spark.createDataFrame(now, "path string, stamp string")
+    generation = seen.agg(F.max("generation")).first()[0] or 0
+    if seen.join(current, ["path", "stamp"], "left_anti").limit(1).count():
+        generation += 1
+    store.replace(table, current.withColumn("generation", F.lit(generation)))
+    return generation
+
+
 def _live(spark: SparkSession, source_dir: str, cells, served: str, name: str) -> DataFrame:
     store = TableStore.for_source(spark, source_dir)
     sources = TripSources(spark, source_dir)
     schema = spark.read.parquet(sources.path("taxi_trips")).schema
     stream = live.read_arriving(spark, sources.arriving("taxi_trips"), schema)
-    query = live.live_counts(
-        stream, sources.zones(), code_dimensions(spark), cells, store, served, store.stream_checkpoint(name)
-    )
+    checkpoint = store.stream_checkpoint(f"{name}-{_generation(store, sources.arriving('taxi_trips'), name)}")
+    query = live.live_counts(stream, sources.zones(), code_dimensions(spark), cells, store, served, checkpoint)
     query.awaitTermination()
     return store.read(served)
 
@@ -49,8 +66,8 @@ def streaming_hour_weekday_density(spark: SparkSession, source_dir: str) -> Data
 def streaming_fact_v2_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append newly loaded raw trips to the hourly fact without rebuilding it.
 
-    The delivered file is loaded into the raw trips (once); the rows that
-    loads append are streamed, keyed against the stored build's calendar
+    The delivered file is loaded into the raw trips (once); the load log is
+    streamed, and the rows of each load it names are keyed against the stored build's calendar
     (grown forward to the new pickups' hours, existing keys unchanged) and
     dimensions, and appended to the fact's streamed part.  Returns the
     appended fact rows.
@@ -60,7 +77,8 @@ def streaming_fact_v2_append(spark: SparkSession, source_dir: str) -> DataFrame:
     built = reporting_warehouse(spark, source_dir)
     ingest_landing_file(spark, source_dir)
     raw = raw_table(spark, source_dir)
-    stream = live.read_arriving(spark, raw.append_path, raw.read().schema, files_per_batch=16)
+    raw.next_trip_id()  # there is a log, then, even if nothing was loaded
+    stream = live.read_arriving(spark, raw.log_path, LOAD_LOG_SCHEMA)
     fact_path = store.table_path(STREAMED_FACT)
     query = live.append_fact(
         stream,
@@ -72,19 +90,22 @@ def streaming_fact_v2_append(spark: SparkSession, source_dir: str) -> DataFrame:
         CALENDAR_EXTENSION,
         fact_path,
         store.stream_checkpoint("fact_v2_append"),
+        trips_of=lambda loads: raw.read_loads([r["folder"] for r in loads.where("folder IS NOT NULL").collect()]),
     )
     query.awaitTermination()
     return live.read_appended_fact(spark, fact_path)
 
 
 def ingest_files_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load delivered files as they arrive, each exactly once; returns their raw rows."""
+    """Load the delivered file whenever it arrives, each delivery exactly once; returns its raw rows."""
     store = TableStore.for_source(spark, source_dir)
-    sources = TripSources(spark, source_dir)
+    path = TripSources(spark, source_dir).landing_file()
+    folder, name = path.rsplit("/", 1)
     raw = raw_table(spark, source_dir)
-    query = live.ingest_arriving_files(spark, sources.landing_glob(), raw, store.stream_checkpoint("ingest"))
-    query.awaitTermination()
-    return raw.read().where(F.col("source_file").isin(glob_names(spark, sources.landing_glob())))
+    pattern = f"{folder}/{{{name}}}"  # a stream takes a pattern where it doesn't take a single file
+    live.ingest_arriving_files(spark, pattern, raw, store.stream_checkpoint("deliveries")).awaitTermination()
+    # A stream reads a path once; this finds its load, or loads new content that has come under the same name.
+    return ingest_file(spark, path, raw)
 
 
 __all__ = [

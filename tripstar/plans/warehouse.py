@@ -38,6 +38,7 @@ DROPOFF = "tpep_dropoff_datetime"
 
 V1 = "dw_v1"
 V2 = "dw_v2"
+V2_REFRESHED = "dw_v2_refreshed"  # over the loaded trips and all later deliveries
 V2_WIDE = "dw_v2_dropoff_calendar"
 
 
@@ -51,6 +52,7 @@ class HourlyWarehouse:
     code_dims: dict[str, DataFrame]
     valid_trips: DataFrame | None
     fact: DataFrame
+    zones: DataFrame | None = None
 
     def dimensions(self) -> dict[str, DataFrame]:
         return {"dim_datetime": self.dim_datetime, "dim_location": self.dim_location, **self.code_dims}
@@ -72,12 +74,14 @@ def hourly_warehouse(
     zones: DataFrame,
     code_dims: dict[str, DataFrame] | None = None,
     cover_dropoffs: bool = False,
+    known_locations: DataFrame | None = None,
 ) -> HourlyWarehouse:
     """The hourly design over ``raw`` and ``zones``.
 
     The calendar spans the first to the last raw pickup hour; with
     ``cover_dropoffs`` it also covers every dropoff, so trips ending after
-    the last pickup hour are kept.
+    the last pickup hour are kept.  Zones in ``known_locations``, a stored
+    location dimension, keep their keys.
     """
     # The calendar bounds and the trip-id check are independent scalar jobs;
     # running them side by side shortens the time before the fact can start.
@@ -86,9 +90,9 @@ def hourly_warehouse(
         staged = pool.submit(staged_trips, raw, zones)
         calendar, valid = bounds.result(), staged.result()
     code_dims = code_dims or code_dimensions(spark)
-    locations = location_dimension(zones)
+    locations = location_dimension(zones, known_locations)
     fact = fact_v2(valid, calendar, locations, code_dims)
-    return HourlyWarehouse(calendar, calendar.frame(spark), locations, code_dims, valid, fact)
+    return HourlyWarehouse(calendar, calendar.frame(spark), locations, code_dims, valid, fact, zones)
 
 
 @dataclass
@@ -109,10 +113,11 @@ def exact_time_warehouse(
     raw: DataFrame,
     zones: DataFrame,
     existing_datetime: DataFrame | None = None,
+    known_locations: DataFrame | None = None,
 ) -> ExactTimeWarehouse:
     """The exact-time design over ``raw`` and ``zones``; all raw rows kept."""
     dim_datetime = add_observed_timestamps(existing_datetime, raw)
-    locations = location_dimension(zones)
+    locations = location_dimension(zones, known_locations)
     code_dims = code_dimensions(spark)
     return ExactTimeWarehouse(dim_datetime, locations, code_dims, fact_v1(raw, locations, code_dims))
 
@@ -147,14 +152,11 @@ def dimension_key_checks(tables: dict[str, DataFrame]) -> list[tuple[str, DataFr
 
 
 def hourly_key_checks(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, str]]:
-    """Keys checked before the hourly design is published.
-
-    The fact's ``trip_sk`` is not scanned here: deduplication keeps one row
-    per trip id and every lookup joins a dimension whose keys this check
-    proves unique, so no fact row can be repeated.  The separate
-    unique-key report still checks it.
-    """
-    return dimension_key_checks(tables) + [("dim_datetime_v2", tables["dim_datetime"], "datetime_sk")]
+    """Keys checked before the hourly design is published."""
+    return dimension_key_checks(tables) + [
+        ("dim_datetime_v2", tables["dim_datetime"], "datetime_sk"),
+        ("fact_taxi_trips_v2", tables["fact_taxi_trips"], "trip_sk"),
+    ]
 
 
 def hourly_not_null_checks(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, list[str]]]:
@@ -165,17 +167,23 @@ def hourly_not_null_checks(tables: dict[str, DataFrame]) -> list[tuple[str, Data
 
 
 def exact_time_key_checks(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, str]]:
-    """Keys checked before the exact-time design is published.
-
-    The fact keeps the raw table's unique load key and its lookups join
-    dimensions whose keys are checked here, so its rows cannot repeat.
-    """
+    """Keys checked before the exact-time design is published."""
     return dimension_key_checks(tables) + [
         ("dim_datetime_v1", tables["dim_datetime"], "datetime_sk"),
         ("dim_datetime_v1", tables["dim_datetime"], "datetime_value"),
+        ("fact_taxi_trips_v1", tables["fact_taxi_trips"], "trip_sk"),
     ]
 
 
+def _zone_key(zones: DataFrame | None) -> list[tuple[str, DataFrame, str]]:
+    return [] if zones is None else [("taxi_zones", zones, "locationid")]
+
+
+def stored_locations(store: TableStore, layer: str) -> DataFrame | None:
+    """The location dimension last stored in a layer, whose keys a new build keeps."""
+    return store.read(f"{layer}/dim_location") if store.exists(f"{layer}/dim_location") else None
+
+
 def exact_time_references(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, str, bool]]:
     """(fact column, dimension, dimension key, dimension is small) of the v1 fact."""
     dim = tables
@@ -301,7 +309,7 @@ def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer:
     spark = store.spark
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
     _run_checks([
-        (unique_key_violations(hourly_key_checks(tables)), "violations", "unique keys"),
+        (unique_key_violations(hourly_key_checks(tables) + _zone_key(warehouse.zones)), "violations", "unique keys"),
         (not_null_violations(hourly_not_null_checks(tables)), "null_rows", "required columns"),
     ])
     locations = _publish_all(store, layer, staged)
@@ -320,11 +328,11 @@ def store_exact_time_warehouse(store: TableStore, spark: SparkSession, raw: Data
     Unique-key and foreign-key violations stop the load before publishing.
     """
     existing = store.read(f"{V1}/dim_datetime") if store.exists(f"{V1}/dim_datetime") else None
-    warehouse = exact_time_warehouse(spark, raw, zones, existing)
+    warehouse = exact_time_warehouse(spark, raw, zones, existing, stored_locations(store, V1))
     staged = _stage_all(store, V1, {**warehouse.dimensions(), "fact_taxi_trips": warehouse.fact})
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
     _run_checks([
-        (unique_key_violations(exact_time_key_checks(tables)), "violations", "unique keys"),
+        (unique_key_violations(exact_time_key_checks(tables) + _zone_key(zones)), "violations", "unique keys"),
         (foreign_key_violations(tables["fact_taxi_trips"], exact_time_references(tables)), "violations",
          "foreign keys"),
     ])

@@ -10,8 +10,8 @@ converts them to the raw table's types and adds lineage:
   are unique across loads without sorting or numbering rows globally;
 * ``source_file``: the file's base name; ``load_date``: the day of the load.
 
-A file already in the load log, or whose name the raw rows already carry,
-is not loaded again.
+A delivery that the load log has, or whose rows the base table already holds
+under the same file name, is not loaded again.
 
 Bad values stop the load: a fractional code or count, or an amount that
 does not fit ``decimal(10,2)``, fails the write task, and a failed job
@@ -21,12 +21,13 @@ commits nothing.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar import schemas
-from tripstar.sources.tables import RawTripsTable
+from tripstar.sources.tables import RawTripsTable, input_fingerprint
 
 INT_RANGE = (-(2**31), 2**31 - 1)
 MONEY_LIMIT = 100_000_000  # decimal(10,2) holds magnitudes below this
@@ -57,7 +58,7 @@ def required_columns(df: DataFrame, file_label: str) -> dict[str, str | None]:
         elif name in schemas.OPTIONAL_ZERO_COLUMNS:
             found[name] = None
         else:
-            raise MissingColumnError(f"required column {name} is missing from {file_label}")
+            raise MissingColumnError(f"cannot load without {name}: ask for a new delivery of {file_label} that has it")
     return found
 
 
@@ -112,24 +113,16 @@ def conform_file(df: DataFrame, file_label: str) -> DataFrame:
     return df.select(*out, "_metadata")
 
 
-def part_rows(df: DataFrame) -> dict[str, int]:
-    """Rows of each physical file of a delivery; one small aggregate, a row per file."""
-    counts = df.select(F.col("_metadata.file_path").alias("path")).groupBy("path").count().collect()
-    return {row["path"]: row["count"] for row in counts}
-
-
-def part_offsets(df: DataFrame) -> dict[str, int]:
-    """Key offset of each physical file of a delivery, in path order.
+def part_offsets(df: DataFrame) -> DataFrame:
+    """(part, offset): the rows before each physical file of a delivery, in path order.
 
     A delivery may be one file or a folder of part files; row positions
     restart in every part, so each part's keys start after the rows of the
     parts before it.
     """
-    offsets, running = {}, 0
-    for path, rows in sorted(part_rows(df).items()):
-        offsets[path] = running
-        running += rows
-    return offsets
+    parts = df.groupBy(F.col("_metadata.file_path").alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    return parts.select("part", before.alias("offset"))
 
 
 def loaded_rows(
@@ -144,17 +137,12 @@ def loaded_rows(
     ``source_name`` is the lineage label; by default each physical file's
     own base name.
     """
-    offsets = part_offsets(df)
     conformed = conform_file(df, file_label)
     day = F.current_date() if load_date is None else F.lit(load_date)
-    if len(offsets) <= 1:
-        offset = F.lit(0).cast("long")
-    else:
-        pairs = [x for path, start in offsets.items() for x in (F.lit(path), F.lit(start))]
-        offset = F.create_map(*pairs)[F.col("_metadata.file_path")]
     label = F.col("_metadata.file_name") if source_name is None else F.lit(source_name)
-    return conformed.select(
-        (F.lit(first_trip_id) + offset + F.col("_metadata.row_index")).alias("trip_id"),
+    offsets = F.broadcast(part_offsets(df))  # a row per part file
+    return conformed.join(offsets, F.col("_metadata.file_path") == F.col("part")).select(
+        (F.lit(first_trip_id) + F.col("offset") + F.col("_metadata.row_index")).alias("trip_id"),
         *schemas.REQUIRED_FILE_COLUMNS,
         label.alias("source_file"),
         day.alias("load_date"),
@@ -185,36 +173,37 @@ def scan_monthly(spark: SparkSession, root: str, year: int, months: list[int]) -
     return result
 
 
+def _content(rows: DataFrame) -> tuple:
+    """Count and checksum of the twenty file columns, whatever the order of rows."""
+    digest = F.xxhash64(*schemas.REQUIRED_FILE_COLUMNS).cast("decimal(20,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
 def ingest_file(spark: SparkSession, path: str, raw: RawTripsTable, load_date: dt.date | None = None) -> DataFrame:
-    """Append one delivered file to the raw table, once; return its raw rows.
+    """Load one delivered file into the raw table, once; return its raw rows.
 
-    A file whose name the raw table already carries is not loaded again.
-    The append is one Spark job, so the file commits whole or not at all.
+    A delivery is known by its name, size and time, so a new month that comes
+    under the name of an earlier one is loaded.  Rows that the base table holds
+    under this name count as this delivery if their content is the same.
     """
     df = spark.read.parquet(path)
-    file_name = path.rstrip("/").rsplit("/", 1)[-1]
+    name = path.rstrip("/").rsplit("/", 1)[-1]
     required_columns(df, path)
-    if not raw.is_loaded(file_name):
-        append_delivery(raw, df, path, file_name, load_date)
-    return raw.read().where(F.col("source_file") == file_name)
-
-
-def append_delivery(raw: RawTripsTable, df: DataFrame, file_label: str, source_name: str,
-                    load_date: dt.date | None = None) -> None:
-    """Append one delivery's conformed rows to the raw table and log the load."""
-    first = raw.next_trip_id()
-    rows = sum(part_rows(df).values())
-    raw.append(loaded_rows(df, file_label, first, load_date, source_name=source_name))
-    raw.record_load(source_name, first, rows)
+    delivery = input_fingerprint(spark, [path])
+    folder = raw.load_of(name, delivery)
+    if folder is None:
+        held = raw.base().where(F.col("source_file") == name)
+        if held.limit(1).count() and _content(held) == _content(conform_file(df, path)):
+            return held
+        first = raw.next_trip_id()
+        folder = raw.append(loaded_rows(df, path, first, load_date, source_name=name), name, delivery, first)
+    return raw.read_loads([folder])
 
 
 def ingest_files(spark: SparkSession, paths: list[str], raw: RawTripsTable,
                  load_date: dt.date | None = None) -> DataFrame:
-    """Load several delivered files in name order, one commit per file."""
-    for path in sorted(paths):
-        ingest_file(spark, path, raw, load_date)
-    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
-    return raw.read().where(F.col("source_file").isin(names))
+    """Load several delivered files in name order, each with its own schema and commit; return their raw rows."""
+    return functools.reduce(DataFrame.unionByName, [ingest_file(spark, path, raw, load_date) for path in sorted(paths)])
 
 
 # ------------------------------------------------------------------ checks

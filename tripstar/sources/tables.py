@@ -12,12 +12,13 @@ table and write its successor, a failed write leaves the previous version
 readable, and an interrupted job can simply be run again.  Old snapshots
 stay until an operator's retention job removes them.
 
-Append-only tables (the raw trips) use Spark's own append mode into one
-folder instead.
+The raw trips instead get a folder for each load, which counts once the load
+log names it.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import time
@@ -59,6 +60,18 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in statuses) if statuses else []
 
 
+def file_stamps(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """Path, and size and time of change, of every file that a pattern matches, folders' files included."""
+    fs, jpath = _hadoop_fs(spark, pattern)
+    stamps = []
+    for match in fs.globStatus(jpath) or []:
+        files = fs.listFiles(match.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            stamps.append((status.getPath().toString(), f"{status.getLen()}|{status.getModificationTime()}"))
+    return stamps
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file under ``paths``: its path, length and modification time.
 
@@ -223,75 +236,68 @@ class TableStore:
         return f"{self.root}/_streams/{name}"
 
 
-LOAD_LOG_SCHEMA = "source_file string, first_trip_id long, rows long"
+LOAD_LOG_SCHEMA = "source_file string, delivery string, folder string, first_trip_id long, rows long"
 
 
 class RawTripsTable:
-    """The raw trips: loaded base files plus rows appended by later loads.
-
-    The base is read in place; appended loads go to ``append_path`` with
-    Spark's append mode, one commit per load.  A load log beside it records
-    each appended file's name, first key and row count, so finding the next
-    free key or whether a file was loaded reads a row per load instead of
-    scanning the trips.  The base's largest key is found once, when the log
-    is first written.
+    """The raw trips: base files read in place, plus a folder for each later load.
+
+    A load counts once the load log names its folder, which happens last, so a
+    load that stopped half way is invisible and is simply done again.  The log
+    also has each load's delivery (a digest of the files' paths, sizes and
+    times), so a new month under an old name is new, and its range of keys, so
+    keys are never given twice.  When the base files change, their largest key
+    is looked up once more.
     """
 
     def __init__(self, spark: SparkSession, base_paths: list[str], append_path: str):
         self.spark = spark
         self.base_paths = list(base_paths)
         self.append_path = append_path
-        self.log_path = f"{append_path}_load_log"
+        self.log_path = f"{append_path}_log"
 
-    def read(self) -> DataFrame:
+    def base(self) -> DataFrame:
         parts = [conform(self.spark.read.parquet(p), schemas.RAW_TRIPS) for p in self.base_paths]
-        if path_exists(self.spark, f"{self.append_path}/_SUCCESS"):
-            parts.append(conform(self.spark.read.parquet(self.append_path), schemas.RAW_TRIPS))
-        if not parts:
+        return functools.reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], schemas.RAW_TRIPS))
+
+    def read_loads(self, folders: list[str]) -> DataFrame:
+        """The rows of some loads, by their folders."""
+        if not folders:
             return self.spark.createDataFrame([], schemas.RAW_TRIPS)
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result
+        return self.spark.read.schema(schemas.RAW_TRIPS).parquet(*folders)
 
-    def append(self, df: DataFrame) -> None:
-        conform(df, schemas.RAW_TRIPS).write.mode("append").parquet(self.append_path)
+    def read(self) -> DataFrame:
+        folders = [r["folder"] for r in self.load_log() if r["folder"]]
+        return self.base().unionByName(self.read_loads(folders)) if folders else self.base()
 
     def load_log(self) -> list:
-        """Rows (source_file, first_trip_id, rows) of the log, one per load."""
+        """The log's rows, one per load; rows without a folder are about the base."""
         if not path_exists(self.spark, f"{self.log_path}/_SUCCESS"):
             return []
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path).collect()
 
-    def record_load(self, source_file: str, first_trip_id: int, rows: int) -> None:
-        entry = self.spark.createDataFrame([(source_file, first_trip_id, rows)], LOAD_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+    def _log(self, *entry) -> None:
+        self.spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def next_trip_id(self) -> int:
-        """One above the largest key of the table (1 when empty)."""
-        log = self.load_log()
-        if not log:
-            top = self.read().agg(F.max("trip_id")).first()[0]
-            start = 1 if top is None else int(top) + 1
-            self.record_load("", start, 0)
-            return start
+        """A key above all that the base or any load has used (1 when empty)."""
+        log, base = self.load_log(), input_fingerprint(self.spark, self.base_paths)
+        if not any(r["folder"] is None and r["delivery"] == base for r in log):
+            top = self.base().agg(F.max("trip_id")).first()[0]
+            self._log(None, base, None, 1 if top is None else int(top) + 1, 0)
+            log = self.load_log()
         return max(r["first_trip_id"] + r["rows"] for r in log)
 
-    def is_loaded(self, source_file: str) -> bool:
-        """Whether a file was appended: by the log, or by its rows if the log missed it.
+    def load_of(self, source_file: str, delivery: str) -> str | None:
+        """The folder of a delivery's load, or None if it was not loaded."""
+        for row in self.load_log():
+            if row["folder"] and (row["source_file"], row["delivery"]) == (source_file, delivery):
+                return row["folder"]
+        return None
 
-        The second test covers a stop between an append and its log entry;
-        it filters on ``source_file``, which Parquet row-group statistics
-        answer without reading other loads' rows.
-        """
-        if any(r["source_file"] == source_file for r in self.load_log()):
-            return True
-        if not path_exists(self.spark, f"{self.append_path}/_SUCCESS"):
-            return False
-        appended = self.spark.read.parquet(self.append_path)
-        found = appended.where(F.col("source_file") == source_file).select("trip_id")
-        stats = found.agg(F.min("trip_id").alias("lo"), F.count(F.lit(1)).alias("n")).first()
-        if stats["n"] == 0:
-            return False
-        self.record_load(source_file, stats["lo"], stats["n"])
-        return True
+    def append(self, df: DataFrame, source_file: str, delivery: str, first_trip_id: int) -> str:
+        """Write one load to a new folder, then name it in the log; returns the folder."""
+        folder = f"{self.append_path}/load-{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
+        conform(df, schemas.RAW_TRIPS).write.parquet(folder)
+        self._log(source_file, delivery, folder, first_trip_id, self.read_loads([folder]).count())
+        return folder

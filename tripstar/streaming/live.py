@@ -10,9 +10,10 @@
 * ``append_fact``: keys arriving trips against the stored hourly calendar,
   grown forward as new hours arrive, and the dimensions, and appends each
   batch to its own folder, written once, so each batch lands exactly once.
-* ``ingest_arriving_files``: loads delivered files as they arrive, one file
-  per micro-batch; a file whose name the raw table already carries is
-  skipped, so a batch replayed after a failure never appends twice.
+  Trips that end after the calendar wait for it to grow.
+* ``ingest_arriving_files``: the stream only names the files that arrive; each
+  is then read with its own schema, checked and loaded like any delivery, and
+  the load log keeps a batch replayed after a failure from loading it twice.
 
 Progress lives in each job's checkpoint folder, so a stopped job resumes
 where it stopped.
@@ -36,9 +37,10 @@ from tripstar.sources import landing
 from tripstar.sources.tables import RawTripsTable, TableStore, path_exists
 
 PICKUP = "tpep_pickup_datetime"
+DROPOFF = "tpep_dropoff_datetime"
 
 
-def read_arriving(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_arriving(spark: SparkSession, path: str, schema, files_per_batch: int = 10_000) -> DataFrame:
     """A stream of the Parquet files arriving at ``path`` (a folder or a glob)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -107,35 +109,41 @@ def append_fact(
     extension_table: str,
     fact_path: str,
     checkpoint: str,
+    trips_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ):
     """Start appending arriving trips to the fact at ``fact_path``; returns the query.
 
-    Arriving rows are cleaned and zone-checked, then keyed exactly as the
-    batch build keys them.  A calendar key is an hour's position after the
-    first hour, so the calendar can grow forward without changing any key:
-    each batch extends it to its latest pickup hour and stores the added
-    hours in ``extension_table``.  Trips before the first hour, with a
-    dropoff past the extended calendar, or with unknown codes are dropped.
-    Each batch's rows go to their own folder, written once, so a replayed
-    batch adds nothing.  Rows are taken to be new trips (the load key is
-    unique across loads), so no state is kept between batches.
+    Arriving rows (``trips_of`` a batch of the stream) are cleaned and
+    zone-checked, then keyed exactly as the batch build keys them.  A calendar
+    key is an hour's position after the first hour, so the calendar can grow
+    forward without changing any key: each batch extends it to its latest pickup
+    hour and stores the added hours in ``extension_table``.  Trips that end after
+    it wait in a folder of their batch and are tried again with the next, so
+    batches of any size give the same fact.  Trips before the first hour or with
+    unknown codes are dropped.  Each batch's rows go to their own folder, written
+    once, so a replayed batch adds nothing.  Rows are taken to be new trips (the
+    load key is unique across loads), so no other state is kept.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         target = f"{fact_path}/batch={batch_id:012d}"
         if path_exists(store.spark, f"{target}/_SUCCESS"):
             return
-        valid = keep_valid_locations(clean_trips(batch), zones)
-        current = _extended_calendar(store, extension_table, calendar)
+        valid = keep_valid_locations(clean_trips(trips_of(batch)), zones)
+        waiting = f"{fact_path}_waiting/batch={batch_id - 1:012d}"
+        if path_exists(store.spark, f"{waiting}/_SUCCESS"):
+            valid = valid.unionByName(store.spark.read.schema(valid.schema).parquet(waiting))
+        grown = _extended_calendar(store, extension_table, calendar)
         latest = valid.agg(F.max(PICKUP)).first()[0]
-        grown = current
-        if latest is not None and current.lo is not None:
+        if latest is not None and grown.lo is not None:
             hour = latest.replace(minute=0, second=0, microsecond=0)
-            if hour > current.hi:
-                grown = HourlyCalendar(current.lo, hour)
+            if hour > grown.hi:
+                grown = HourlyCalendar(grown.lo, hour)
                 added = grown.frame(store.spark).where(F.col("datetime_ts") > F.lit(calendar.hi))
                 store.replace(extension_table, added)
-        fact_v2(valid, grown, locations, code_dims).write.mode("errorifexists").parquet(target)
+        ends_later = grown.contains(PICKUP) & ~grown.contains(DROPOFF) & (F.col(DROPOFF) > F.col(PICKUP))
+        valid.where(ends_later).write.mode("overwrite").parquet(f"{fact_path}_waiting/batch={batch_id:012d}")
+        fact_v2(valid, grown, locations, code_dims).write.mode("overwrite").parquet(target)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -165,19 +173,18 @@ def ingest_arriving_files(
     raw: RawTripsTable,
     checkpoint: str,
     load_date: dt.date | None = None,
+    files_per_batch: int = 100,
 ):
-    """Start loading delivered files as they arrive, one per batch; returns the query."""
-    sample = spark.read.parquet(landing_path)
-    landing.required_columns(sample, landing_path)
-    stream = read_arriving(spark, landing_path, sample.schema).select("*", "_metadata")
+    """Start loading the deliveries that arrive at ``landing_path``, one commit each; returns the query."""
+    listed = "path string, modificationTime timestamp, length long, content binary"  # only paths are read
+    names = spark.readStream.format("binaryFile").schema(listed).option("maxFilesPerTrigger", files_per_batch)
+    # A delivery is a Parquet file or a folder of part files.
+    delivery = F.regexp_extract("path", r"^(.*?\.parquet)(/|$)", 1)
+    stream = names.load(landing_path).select(delivery.alias("delivery"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        names = [r[0] for r in batch.select("_metadata.file_name").distinct().collect()]
-        for name in sorted(names):
-            if raw.is_loaded(name):
-                continue
-            rows = batch.where(F.col("_metadata.file_name") == name)
-            landing.append_delivery(raw, rows, name, name, load_date)
+        for row in sorted(batch.distinct().collect()):
+            landing.ingest_file(spark, row["delivery"], raw, load_date)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
