@@ -55,9 +55,10 @@ def source_targets(sources: DataFrame, repeats: float) -> DataFrame:
     everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0.0))
     levels = sources.withColumn("level", F.try_divide(left, F.sum("weight").over(rest)))
-    level = F.min(F.when(F.col("level") <= full_at, F.struct(full_at, "level"))).over(everything)["level"]
+    levels = levels.withColumn("nth", F.row_number().over(order))
+    level = F.min(F.when(F.col("level") <= full_at, F.struct("nth", "level"))).over(everything)["level"]
     share = F.coalesce(level * F.col("weight"), F.when(F.col("weight") > 0, limit), F.lit(0.0))
-    return levels.withColumn("target", F.least(limit, share)).drop("level")
+    return levels.withColumn("target", F.least(limit, share)).drop("level", "nth")
 
 
 def _uniform(*columns) -> str:
