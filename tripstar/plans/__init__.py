@@ -21,14 +21,14 @@ def jobs_by_name() -> dict[str, Job]:
         ingest_jobs,
         publish_jobs,
         raw_jobs,
-    retention_jobs,
+        retention_jobs,
         staging_jobs,
         streaming_jobs,
     )
 
     jobs: dict[str, Job] = {}
     modules = (raw_jobs, staging_jobs, hourly_jobs, exact_time_jobs, ingest_jobs, publish_jobs, code_list_jobs,
-               streaming_jobs)
+               streaming_jobs, retention_jobs)
     for module in modules:
         for name in getattr(module, "__all__"):
             jobs[name] = getattr(module, name)
