@@ -117,6 +117,31 @@ def dedup_latest_checked(df: DataFrame, keys: list[str] | None = None, order: st
     return dedup_latest(df, keys, order, tie_breaker, rank_column=None)
 
 
+def reload_corrections(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """What reloads changed: each trip's newest version against its oldest, for trips loaded more than once.
+
+    ``changed_columns`` names the columns that differ, leaving out the load
+    key, the lineage and the trip's identity; null equals null and NaN equals
+    NaN.  Both versions come from one aggregation, combined before the shuffle.
+    """
+    identity = identity or TRIP_IDENTITY
+    skipped = {"trip_id", "source_file", "load_date", *identity}
+    compared = [c for c in df.columns if c not in skipped]
+    version = F.struct(F.col("load_date").isNull().alias("undated"), "load_date", "trip_id", *compared)
+    trips = df.groupBy(*identity).agg(
+        F.count(F.lit(1)).alias("versions"), F.max(version).alias("newest"), F.min(version).alias("oldest")
+    )
+    changed = [F.when(~F.col(f"newest.{c}").eqNullSafe(F.col(f"oldest.{c}")), F.lit(c)) for c in compared]
+    return trips.where("versions > 1").select(
+        F.col("newest.trip_id").alias("trip_id"),
+        F.col("oldest.trip_id").alias("first_trip_id"),
+        "versions",
+        (F.col("newest.tip_amount") - F.col("oldest.tip_amount")).alias("tip_change"),
+        (F.col("newest.total_amount") - F.col("oldest.total_amount")).alias("total_change"),
+        F.array_compact(F.array(*changed)).alias("changed_columns"),
+    )
+
+
 def merge_reloaded_trips(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """One row per trip identity: the newest loaded version, all columns unchanged.
 

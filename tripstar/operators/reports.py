@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators.keys import bounded_broadcast
@@ -360,3 +360,57 @@ def weekend_trip_counts(fact_v1: DataFrame, dim_datetime_v1: DataFrame) -> DataF
     dims = dim_datetime_v1.select(F.col("datetime_sk").alias("__sk"), "is_weekend")
     joined = per_key.join(dims, per_key["pickup_datetime_sk"] == dims["__sk"], "left")
     return joined.groupBy("is_weekend").agg(F.sum("n").cast("long").alias("trip_count"))
+
+
+def zone_hour_balance(fact: DataFrame, dim_datetime: DataFrame, dim_location: DataFrame,
+                      calendar_rows: int | None = None) -> DataFrame:
+    """Departures, arrivals and the balance since midnight per zone and hour.
+
+    Each trip counts as a departure in its pickup zone and hour and as an
+    arrival in its dropoff zone and hour.  The running balance orders at most
+    24 rows per zone and date.
+    """
+    def end(zone: str, hour: str, departures: int) -> Column:
+        return F.struct(F.col(zone).alias("location_sk"), F.col(hour).alias("datetime_sk"),
+                        F.lit(departures).alias("departure"))
+
+    ends = F.array(end("pickup_location_sk", "datetime_pickup_sk", 1), end("dropoff_location_sk", "datetime_dropoff_sk", 0))
+    per_hour = fact.select(F.inline(ends)).groupBy("location_sk", "datetime_sk").agg(
+        F.sum("departure").cast("long").alias("departures"), F.sum(1 - F.col("departure")).cast("long").alias("arrivals")
+    )
+    hours = bounded_broadcast(dim_datetime.select("datetime_sk", "date", F.col("datetime_ts").alias("hour_start")),
+                              calendar_rows)
+    zones = bounded_broadcast(dim_location.select("location_sk", "location_id"))
+    so_far = Window.partitionBy("location_id", "date").orderBy("hour_start")
+    return per_hour.join(hours, "datetime_sk").join(zones, "location_sk").select(
+        "location_id",
+        "hour_start",
+        "departures",
+        "arrivals",
+        F.sum(F.col("arrivals") - F.col("departures")).over(so_far).alias("day_balance"),
+    )
+
+
+def zone_pair_travel_times(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Median and 90th-percentile duration per pickup and dropoff zone, as values that occur.
+
+    Equal durations of a pair are counted before they are ordered, so a busy
+    pair is ordered by its distinct durations, not by its trips.
+    """
+    pair = ["pickup_location_sk", "dropoff_location_sk"]
+    durations = fact.groupBy(*pair, "trip_duration_min").agg(F.count(F.lit(1)).alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy(*pair).orderBy("trip_duration_min"))
+    ranked = durations.withColumn("up_to", up_to).withColumn("total", F.sum("n").over(Window.partitionBy(*pair)))
+
+    def reaching(tenths: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 10 >= F.col("total") * tenths, F.col("trip_duration_min")))
+
+    times = ranked.groupBy(*pair).agg(
+        F.sum("n").alias("trip_count"), reaching(5).alias("median_min"), reaching(9).alias("slow_min")
+    )
+    zones = dim_location.select("location_sk", "location_id")
+    pickup = bounded_broadcast(zones.toDF("pickup_location_sk", "pickup_location_id"))
+    dropoff = bounded_broadcast(zones.toDF("dropoff_location_sk", "dropoff_location_id"))
+    return times.join(pickup, "pickup_location_sk").join(dropoff, "dropoff_location_sk").select(
+        "pickup_location_id", "dropoff_location_id", "trip_count", "median_min", "slow_min"
+    )

@@ -297,6 +297,18 @@ def zone_pair_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.zone_pair_trip_counts(wh.fact, wh.dim_location)
 
 
+def zone_pair_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical (median) and slow (90th percentile) minutes between every two zones."""
+    wh = reporting_warehouse(spark, source_dir)
+    return reports.zone_pair_travel_times(wh.fact, wh.dim_location)
+
+
+def zone_hour_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departures, arrivals and their balance since midnight per zone and hour: where cabs pile up or run short."""
+    wh = reporting_warehouse(spark, source_dir)
+    return reports.zone_hour_balance(wh.fact, wh.dim_datetime, wh.dim_location, wh.calendar.rows)
+
+
 def borough_pair_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact trips per pickup and dropoff borough."""
     wh = reporting_warehouse(spark, source_dir)
@@ -383,4 +395,6 @@ __all__ = [
     "rejects_by_source_file",
     "load_quality_by_source_file",
     "borough_pair_trip_counts",
+    "zone_pair_travel_times",
+    "zone_hour_balance",
 ]

@@ -7,8 +7,10 @@ place, plus the loads appended to the folder's ``TableStore``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.operators import reports
+from tripstar.operators.dimensions import CODE_DIMENSIONS, code_dimensions, code_list_rows, normalized_code_entries
 from tripstar.plans.raw_jobs import backfilled_table
 from tripstar.plans.warehouse import V2, V2_REFRESHED, hourly_warehouse, store_hourly_warehouse, stored_locations
 from tripstar.sources import exports, landing
@@ -18,6 +20,16 @@ APPENDED_TRIPS = "raw/appended_trips"
 DAILY_EXPORT = "exports/daily_trip_counts"
 EXPORT_FILE = "trip_summary.csv"
 
+#: The raw column checked against each list of codes or zones.
+CHECKED_CODES = {
+    "vendor": "vendorid",
+    "ratecode": "ratecodeid",
+    "payment_type": "payment_type",
+    "store_and_fwd_flag": "store_and_fwd_flag",
+    "pickup_zone": "pulocationid",
+    "dropoff_zone": "dolocationid",
+}
+
 
 def raw_table(spark: SparkSession, source_dir: str) -> RawTripsTable:
     """The raw trips of an input folder: its loaded trips plus later loads.
@@ -56,6 +68,28 @@ def landing_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.duplicate_report(spark.read.parquet(path))
 
 
+def unknown_codes_in_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes and zones of the delivered file whose trips the hourly design would drop.
+
+    ``in_code_entries`` tells which of them the delivered code lists would add.
+    """
+    sources = TripSources(spark, source_dir)
+    path = sources.landing_file()
+    list_names = F.create_map(*[F.lit(x) for d in CODE_DIMENSIONS for x in (d.table, d.list_name)])
+    codes = code_list_rows(code_dimensions(spark)).select(list_names[F.col("dimension")].alias("list_name"), "code")
+    zones = sources.zones().select(
+        F.explode(F.array(F.lit("pickup_zone"), F.lit("dropoff_zone"))).alias("list_name"),
+        F.col("locationid").cast("string").alias("code"),
+    )
+    unknown = landing.unknown_codes(spark.read.parquet(path), path, CHECKED_CODES, codes.unionByName(zones))
+    delivered = normalized_code_entries(sources.code_entries()).select(
+        list_names[F.col("dimension")].alias("list_name"), "code", F.lit(True).alias("delivered")
+    )
+    return unknown.join(delivered.distinct(), ["list_name", "code"], "left").select(
+        "list_name", "code", "row_count", F.coalesce("delivered", F.lit(False)).alias("in_code_entries")
+    )
+
+
 def monthly_refresh_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the new month, rebuild the hourly design over all raw trips, serve daily counts.
 
@@ -83,5 +117,6 @@ __all__ = [
     "load_monthly_files",
     "landing_column_type_check",
     "landing_duplicate_report",
+    "unknown_codes_in_delivery",
     "monthly_refresh_daily_counts",
 ]

@@ -64,7 +64,13 @@ def dedup_reloaded_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.replace(CURATED_TRIPS, merged)
 
 
+def reload_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip loaded more than once: which values the newest version changed, and how tip and total moved."""
+    return cleaning.reload_corrections(TripSources(spark, source_dir).raw_trips())
+
+
 __all__ = [
+    "reload_corrections",
     "clean_trips",
     "dedup_latest_by_trip_id",
     "invalid_location_counts",

@@ -265,6 +265,31 @@ def column_type_check(df: DataFrame, file_label: str = "") -> DataFrame:
     return counts.select(F.explode(F.array(*cells)).alias("r")).select("r.*")
 
 
+def _code_text(c: Column, dtype: str) -> Column:
+    """A code as text: whole numbers without a decimal point, NaN as null."""
+    if not _is_fractional(dtype) and not dtype.startswith("decimal"):
+        return c.cast("string")
+    value = _nan_to_null(c, dtype)
+    whole = (value == F.floor(value)) & (F.abs(value) < 2**53)
+    return F.when(whole, value.cast("long").cast("string")).otherwise(value.cast("string"))
+
+
+def unknown_codes(df: DataFrame, file_label: str, fields: dict[str, str], known: DataFrame) -> DataFrame:
+    """Codes of a delivered file that no list knows, with the rows that hold them.
+
+    ``fields`` names the column checked against each list; ``known`` has the
+    accepted codes as rows (list_name, code).  A missing code is unknown too.
+    One scan counts all fields; only distinct codes are compared to the lists.
+    """
+    found, types = required_columns(df, file_label), dict(df.dtypes)
+    cells = [
+        F.struct(F.lit(name).alias("list_name"), _code_text(F.col(f"`{found[c]}`"), types[found[c]]).alias("code"))
+        for name, c in fields.items()
+    ]
+    counts = df.select(F.inline(F.array(*cells))).groupBy("list_name", "code").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(known, ["list_name", "code"], "left_anti")
+
+
 def duplicate_report(df: DataFrame) -> DataFrame:
     """Rows, distinct rows and repeated rows over the twenty required columns.
 
