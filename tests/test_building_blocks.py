@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tripstar import schemas
 from tripstar.operators import keys, profiling, reports
 from tripstar.sources import landing
-from tripstar.sources.tables import read_zone_lookup_csv
+from tripstar.sources.tables import ZoneIdError, checked_zones, read_zone_lookup_csv
 from tests.test_ingest import FILE_COLUMNS, base_row, write_file
 
 
@@ -28,9 +28,16 @@ def test_zone_lookup_csv_keeps_names_exactly(spark, tmp_path):
     path = tmp_path / "zones.csv"
     # Invented zone names for the test.
     path.write_text('LocationID,Borough,Zone,service_zone\n1,North, Upper Field ,Core Zone\n2,N/A,,\n')
-    rows = read_zone_lookup_csv(spark, str(path)).orderBy("locationid").collect()
+    rows = checked_zones(read_zone_lookup_csv(spark, str(path))).orderBy("locationid").collect()
     assert rows[0].zone == " Upper Field " and rows[1].borough == "N/A" and rows[1].zone is None
-    assert read_zone_lookup_csv(spark, str(path)).schema == schemas.ZONES
+    assert checked_zones(read_zone_lookup_csv(spark, str(path))).schema == schemas.ZONES
+
+
+@pytest.mark.parametrize("ids", [["1", "1"], ["1", None], ["1", "1.5"], ["1", "x"]])
+def test_zone_lookup_with_unusable_ids_is_refused(spark, ids):
+    zones = spark.createDataFrame([(i, "b", "z", "s") for i in ids], "locationid string, borough string, zone string, service_zone string")
+    with pytest.raises(ZoneIdError):
+        checked_zones(zones)
 
 
 def test_flag_retype_refuses_long_flags(spark):

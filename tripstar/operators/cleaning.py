@@ -152,5 +152,7 @@ def merge_reloaded_trips(df: DataFrame, identity: list[str] | None = None) -> Da
 
 
 def upsert_latest(current: DataFrame, incoming: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """The curated table after merging ``incoming`` versions into ``current``."""
-    return merge_reloaded_trips(current.unionByName(incoming), identity)
+    """The curated table after merging ``incoming`` versions into ``current``; between equals the incoming one stays."""
+    both = current.withColumn("__arrival", F.lit(0)).unionByName(incoming.withColumn("__arrival", F.lit(1)))
+    versions = Window.partitionBy(*(identity or TRIP_IDENTITY)).orderBy(*newest_first(), F.desc("__arrival"))
+    return both.withColumn("__rank", F.row_number().over(versions)).where("__rank = 1").drop("__rank", "__arrival")

@@ -51,18 +51,28 @@ class HourlyCalendar:
     """A gap-free hourly calendar given by its first and last hour.
 
     ``source_rows`` is the row count of the table the bounds were taken
-    from, counted in the same scan, when known.
+    from, counted in the same scan, when known.  ``first_key`` is the first
+    hour's key: 1, or less once the calendar has grown towards earlier hours.
     """
 
     lo: dt.datetime | None
     hi: dt.datetime | None
     source_rows: int | None = field(default=None, compare=False)
+    first_key: int = 1
 
     @classmethod
     def covering(cls, trips: DataFrame, columns: list[str]) -> "HourlyCalendar":
         lo, hi, rows = hour_bounds_and_rows(trips, columns)
         return cls(lo, hi, rows)
 
+    def grown(self, other: "HourlyCalendar") -> "HourlyCalendar":
+        """This calendar extended to another's hours; the keys of its own hours stay."""
+        if self.lo is None or other.lo is None:
+            return other if self.lo is None else self
+        lo = min(self.lo, other.lo)
+        earlier = (self.lo - lo) // dt.timedelta(hours=1)
+        return HourlyCalendar(lo, max(self.hi, other.hi), first_key=self.first_key - earlier)
+
     @property
     def rows(self) -> int:
         return calendar_hours(self.lo, self.hi)
@@ -77,10 +87,11 @@ class HourlyCalendar:
         """``datetime_sk`` of the hour holding ``ts``; null outside the calendar."""
         if self.lo is None:
             return F.lit(None).cast("long")
-        return F.when(self.contains(ts), hours_since(ts, self.lo) + 1)
+        return F.when(self.contains(ts), hours_since(ts, self.lo) + self.first_key)
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        return hourly_calendar(spark, self.lo, self.hi)
+        hours = hourly_calendar(spark, self.lo, self.hi)
+        return hours.withColumn("datetime_sk", F.col("datetime_sk") + (self.first_key - 1)) if self.first_key != 1 else hours
 
     def key_range(self, start: dt.date | None, end: dt.date | None) -> tuple[int, int] | None:
         """Calendar keys of the hours of the dates [start, end], clipped; None if none.
@@ -96,7 +107,7 @@ class HourlyCalendar:
         if end is not None:
             last_hour = dt.datetime.combine(end, dt.time(23))
             last = min(last, (last_hour - self.lo) // dt.timedelta(hours=1) + 1)
-        return (first, last) if first <= last else None
+        return (first + self.first_key - 1, last + self.first_key - 1) if first <= last else None
 
 
 def _lookup(dim: DataFrame, code_column: str, key_column: str, alias: str) -> DataFrame:

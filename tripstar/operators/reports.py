@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.operators.dimensions import PAYMENT_TYPE, RATECODE, STORE_AND_FWD_FLAG, VENDOR
 from tripstar.operators.keys import bounded_broadcast
 
 
@@ -77,6 +78,28 @@ def reporting_view(fact: DataFrame, dim_datetime: DataFrame, dim_location: DataF
     )
 
 
+def fact_values(fact: DataFrame, dim_datetime: DataFrame, dim_location: DataFrame, code_dims: dict[str, DataFrame],
+                calendar_rows: int | None = None) -> DataFrame:
+    """Fact trips with the hours, zones, codes and flag that their keys stand for, and their measures."""
+    hours = bounded_broadcast(dim_datetime.select("datetime_sk", "datetime_ts"), calendar_rows)
+    zones = dim_location.select("location_sk", "location_id")
+    lookups = [
+        (hours, "datetime_pickup_sk", "pickup_hour"),
+        (hours, "datetime_dropoff_sk", "dropoff_hour"),
+        (zones, "pickup_location_sk", "pickup_location_id"),
+        (zones, "dropoff_location_sk", "dropoff_location_id"),
+        *[
+            (code_dims[d.table].select(d.key_column, d.code_column), f"{d.list_name}_sk",
+             f"{d.list_name}_id" if d.integer_codes else d.list_name)
+            for d in (RATECODE, PAYMENT_TYPE, VENDOR, STORE_AND_FWD_FLAG)
+        ],
+    ]
+    measures = [c for c in fact.columns if not c.endswith("_sk") and c != "trip_id"]
+    for dim, key, value in lookups:
+        fact = fact.join(dim.toDF(key, value), key)
+    return fact.select("trip_id", *[value for _, _, value in lookups], *measures)
+
+
 def filter_dates(view: DataFrame, start: dt.date | None, end: dt.date | None, column: str = "trip_date") -> DataFrame:
     """Rows whose date lies in [start, end], both ends inclusive; None leaves a side open."""
     if start is not None:

@@ -6,20 +6,35 @@ place, plus the loads appended to the folder's ``TableStore``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators import reports
 from tripstar.operators.dimensions import CODE_DIMENSIONS, code_dimensions, code_list_rows, normalized_code_entries
+from tripstar.operators.profiling import retype_store_and_fwd_flag
 from tripstar.plans.raw_jobs import backfilled_table
 from tripstar.plans.warehouse import V2, V2_REFRESHED, hourly_warehouse, store_hourly_warehouse, stored_locations
 from tripstar.sources import exports, landing
-from tripstar.sources.tables import RawTripsTable, TableStore, TripSources, glob_names, input_fingerprint
+from tripstar.sources.tables import (
+    RawTripsTable,
+    TableStore,
+    TripSources,
+    checked_zones,
+    glob_names,
+    input_fingerprint,
+    read_zone_lookup_csv,
+)
 
 APPENDED_TRIPS = "raw/appended_trips"
+ZONE_LOOKUP = "raw/taxi_zones"
 DAILY_EXPORT = "exports/daily_trip_counts"
 EXPORT_FILE = "trip_summary.csv"
 
+#: Name of the monthly delivery that the refresh takes in.
+DELIVERY = "landing_trips.parquet"
+
 #: The raw column checked against each list of codes or zones.
 CHECKED_CODES = {
     "vendor": "vendorid",
@@ -68,6 +83,30 @@ def landing_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.duplicate_report(spark.read.parquet(path))
 
 
+def load_zone_lookup(spark: SparkSession, source_dir: str, path: str) -> DataFrame:
+    """Load the zone lookup from its delivered CSV file, replacing the stored one, once its ids are checked."""
+    store = TableStore.for_source(spark, source_dir)
+    return store.replace(ZONE_LOOKUP, checked_zones(read_zone_lookup_csv(spark, path)))
+
+
+def retype_flag_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the raw trips' store-and-forward flag a single-character type; return the flags read back.
+
+    Fails, changing nothing, if a flag has another length.  The files already
+    hold valid values, so only the table's definition changes, not its data;
+    later loads with longer flags fail.
+    """
+    raw = raw_table(spark, source_dir)
+    retype_store_and_fwd_flag(raw.read())
+    raw.set_single_character_flag()
+    database = "tripstar_raw_" + hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = exports.typed_parquet_table(
+        spark, f"{database}.taxi_trips", raw.base_paths[0], {"store_and_fwd_flag": "char(1)"}
+    )
+    return table.select("trip_id", "store_and_fwd_flag")
+
+
 def unknown_codes_in_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Codes and zones of the delivered file whose trips the hourly design would drop.
 
@@ -93,7 +132,8 @@ def unknown_codes_in_delivery(spark: SparkSession, source_dir: str) -> DataFrame
 def monthly_refresh_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the new month, rebuild the hourly design over all raw trips, serve daily counts.
 
-    The delivered file is appended to the raw trips (once), the calendar and
+    The delivered file is appended to the raw trips (once); over the loaded
+    trips and all deliveries of this file, the calendar and
     fact are rebuilt together and replace those of the last refresh, and the
     daily counts are written as the served CSV export and returned.  Reports
     over the loaded trips alone keep a build of their own, so neither
@@ -104,7 +144,7 @@ def monthly_refresh_daily_counts(spark: SparkSession, source_dir: str) -> DataFr
     raw = raw_table(spark, source_dir)
     landing.ingest_file(spark, sources.landing_file(), raw)
     fingerprint = input_fingerprint(spark, [*raw.base_paths, raw.log_path, sources.path("taxi_zones")])
-    refreshed = hourly_warehouse(spark, raw.read(), sources.zones(), known_locations=stored_locations(store, V2))
+    refreshed = hourly_warehouse(spark, raw.read(DELIVERY), sources.zones(), known_locations=stored_locations(store, V2))
     built = store_hourly_warehouse(store, refreshed, V2_REFRESHED, fingerprint)
     daily = reports.daily_trip_counts(built.fact, built.dim_datetime, built.calendar.rows)
     folder = store.new_location(DAILY_EXPORT, kind="export")
@@ -118,5 +158,6 @@ __all__ = [
     "landing_column_type_check",
     "landing_duplicate_report",
     "unknown_codes_in_delivery",
+    "retype_flag_column",
     "monthly_refresh_daily_counts",
 ]

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar import schemas
 from tripstar.operators import cleaning, locations
-from tripstar.sources.tables import TableStore, TripSources
+from tripstar.sources.tables import MonthlyTable, TableStore, TripSources, conform, input_fingerprint
 
 CLEAN_VIEW = "clean_trips"
 DEDUP_VIEW = "clean_trips_dedup"
 VALID_LOCATIONS_VIEW = "clean_trips_valid_locations"
 CURATED_TRIPS = "curated/trips"
+CURATED_BY_MONTH = "curated/trips_by_month"
 
 
 def _expose(df: DataFrame, view: str) -> DataFrame:
@@ -69,7 +71,28 @@ def reload_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.reload_corrections(TripSources(spark, source_dir).raw_trips())
 
 
+def curated_trips_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the reloaded trips into the curated trips, rewriting only the months they touch.
+
+    The curated trips start from the raw trips and start anew when those
+    change.  ``rewritten`` marks the months that the reloaded trips have rows in.
+    """
+    sources, store = TripSources(spark, source_dir), TableStore.for_source(spark, source_dir)
+    pickup_month = F.trunc(F.to_date("tpep_pickup_datetime"), "month")
+    curated = MonthlyTable(store, CURATED_BY_MONTH, pickup_month)
+    source = input_fingerprint(spark, [sources.path("taxi_trips")])
+    if not any(r["source"] == source for r in curated.index()):
+        curated.write(cleaning.merge_reloaded_trips(sources.raw_trips()), source, restart=True)
+    reloaded = conform(spark.read.parquet(sources.path("reloaded_trips")), schemas.RAW_TRIPS)
+    touched = curated.months_of(reloaded)
+    curated.write(cleaning.upsert_latest(curated.read(schemas.RAW_TRIPS, touched), reloaded), source)
+    return curated.read(schemas.RAW_TRIPS).select(
+        "*", pickup_month.alias("pickup_month"), curated.month.isin(touched).alias("rewritten")
+    )
+
+
 __all__ = [
+    "curated_trips_by_month",
     "reload_corrections",
     "clean_trips",
     "dedup_latest_by_trip_id",

@@ -8,17 +8,22 @@ processed are not read again.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.operators import reports
 from tripstar.operators.dimensions import code_dimensions
-from tripstar.plans.hourly_jobs import reporting_warehouse
-from tripstar.plans.ingest_jobs import ingest_landing_file, raw_table
-from tripstar.plans.warehouse import V2
+from tripstar.plans.hourly_jobs import inputs_fingerprint, reporting_warehouse
+from tripstar.plans.ingest_jobs import DELIVERY, ingest_landing_file, raw_table
+from tripstar.plans.warehouse import V2, HourlyWarehouse
 from tripstar.sources.landing import ingest_file
 from tripstar.sources.tables import LOAD_LOG_SCHEMA, TableStore, TripSources, file_stamps
 from tripstar.streaming import live
+from tripstar.streaming.merged import MergedWarehouse
 
+MERGED = f"{V2}_merged"
 LIVE_DAILY = "served/live_daily_trip_counts"
 LIVE_DENSITY = "served/live_hour_weekday_density"
 STREAMED_FACT = f"{V2}/fact_taxi_trips_streamed"
@@ -96,6 +101,35 @@ def streaming_fact_v2_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return live.read_appended_fact(spark, fact_path)
 
 
+def merged_warehouse(spark: SparkSession, source_dir: str) -> HourlyWarehouse:
+    """The hourly design with the delivered trips merged in as they arrive; all reports run over it.
+
+    The merge starts anew when the loaded trips, the zones or the code change.
+    """
+    store, sources = TableStore.for_source(spark, source_dir), TripSources(spark, source_dir)
+    built, inputs = reporting_warehouse(spark, source_dir), inputs_fingerprint(spark, source_dir)
+    table = f"{MERGED}/{hashlib.sha1(inputs.encode()).hexdigest()[:12]}"
+    merged = MergedWarehouse(store, table, built, sources.raw_trips(), sources.zones())
+    ingest_landing_file(spark, source_dir)
+    raw = raw_table(spark, source_dir)
+    raw.next_trip_id()  # there is a log, then, even if nothing was loaded
+
+    def merge(loads: DataFrame, batch: int) -> None:
+        named = loads.where((F.col("source_file") == DELIVERY) & F.col("folder").isNotNull())
+        merged.merge(raw.read_loads([r["folder"] for r in named.collect()]), batch)
+
+    stream = live.read_arriving(spark, raw.log_path, LOAD_LOG_SCHEMA)
+    progress = stream.writeStream.option("checkpointLocation", store.stream_checkpoint(table))
+    progress.foreachBatch(merge).trigger(availableNow=True).start().awaitTermination()
+    return merged.read()
+
+
+def merge_streamed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge arriving trips into the hourly fact; return it with the values its keys stand for."""
+    wh = merged_warehouse(spark, source_dir)
+    return reports.fact_values(wh.fact, wh.dim_datetime, wh.dim_location, wh.code_dims, wh.calendar.rows)
+
+
 def ingest_files_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the delivered file whenever it arrives, each delivery exactly once; returns its raw rows."""
     store = TableStore.for_source(spark, source_dir)
@@ -112,5 +146,6 @@ __all__ = [
     "streaming_daily_counts",
     "streaming_hour_weekday_density",
     "streaming_fact_v2_append",
+    "merge_streamed_trips",
     "ingest_files_resumable",
 ]

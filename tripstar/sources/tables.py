@@ -24,7 +24,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,13 +148,37 @@ class TripSources:
         return f"{self.root}/{name}*.parquet"
 
 
+#: Stands for a quoted empty text while a CSV file is read; no text holds this noncharacter.
+EMPTY_TEXT = "\uffff"
+
+
 def read_zone_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup from a CSV file with a header, read with an explicit schema.
+    """The zone lookup from a CSV file with the header ``LocationID,Borough,Zone,service_zone``.
 
-    The file's columns are ``LocationID, Borough, Zone, service_zone`` in
-    that order; they are renamed to the lookup's lower-case names.
+    Texts stay exactly as written, line breaks and outer spaces included; an
+    empty field is null and a quoted one is empty text.  Ids stay text until
+    they are checked (``checked_zones``).
     """
-    return spark.read.schema(schemas.ZONES).option("header", True).option("enforceSchema", True).csv(path)
+    reader = spark.read.schema("LocationID string, Borough string, Zone string, service_zone string")
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "quote": '"',
+               "escape": '"', "nullValue": "", "emptyValue": EMPTY_TEXT, "encoding": "UTF-8"}
+    rows = reader.options(**options).csv(path)
+    return rows.select(*[
+        F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c.lower()) for c in rows.columns
+    ])
+
+
+class ZoneIdError(ValueError):
+    """A delivered zone lookup has ids that cannot identify its zones."""
+
+
+def checked_zones(zones: DataFrame) -> DataFrame:
+    """The lookup with integer ids; fails if an id is missing, repeated or no integer."""
+    number = F.col("locationid").try_cast("int")
+    rows, good, distinct = zones.agg(F.count(F.lit(1)), F.count(number), F.count_distinct(number)).first()
+    if rows != distinct:
+        raise ZoneIdError(f"zone lookup not loaded: {rows - good} ids missing or no integer, {good - distinct} repeated")
+    return conform(zones.withColumn("locationid", number), schemas.ZONES)
 
 
 class TableStore:
@@ -236,6 +260,46 @@ class TableStore:
         return f"{self.root}/_streams/{name}"
 
 
+class MonthlyTable:
+    """A table whose months are stored and replaced one by one.
+
+    ``write`` stores the months it is given in a new folder; the index, itself
+    a versioned table, then names each month's current folder, so the other
+    months' files stay as they are and a failed write changes nothing.
+    """
+
+    INDEX = "month string, location string, source string"
+
+    def __init__(self, store: TableStore, name: str, month: Column):
+        self.store, self.name, self.month = store, name, F.coalesce(month.cast("string"), F.lit("none"))
+
+    def index(self) -> list:
+        """(month, location, source) per stored month; ``source`` is what the table was started from."""
+        return self.store.read(f"{self.name}/index").collect() if self.store.exists(f"{self.name}/index") else []
+
+    def months_of(self, df: DataFrame) -> list[str]:
+        return [r[0] for r in df.select(self.month).distinct().collect()]
+
+    def read(self, schema: T.StructType, months: list[str] | None = None) -> DataFrame:
+        """The rows of some months, or of all."""
+        places = [r["location"] for r in self.index() if r["location"] and (months is None or r["month"] in months)]
+        spark = self.store.spark
+        return spark.read.schema(schema).parquet(*places) if places else spark.createDataFrame([], schema)
+
+    def write(self, df: DataFrame, source: str, restart: bool = False) -> None:
+        """Replace the months that ``df`` has rows in; with ``restart``, drop all others from the index."""
+        folder = self.store.new_location(f"{self.name}/months", kind="load")
+        # Rebalancing gives each month few files, and a very large month several tasks.
+        dated = df.withColumn("stored_month", self.month).hint("rebalance", F.col("stored_month"))
+        dated.write.partitionBy("stored_month").parquet(folder)
+        kept = {} if restart else {r["month"]: r["location"] for r in self.index() if r["location"]}
+        for child in list_children(self.store.spark, folder):
+            if child.startswith("stored_month="):
+                kept[child.split("=", 1)[1]] = f"{folder}/{child}"
+        rows = [(month, place, source) for month, place in kept.items()] or [(None, None, source)]
+        self.store.replace(f"{self.name}/index", self.store.spark.createDataFrame(rows, self.INDEX))
+
+
 LOAD_LOG_SCHEMA = "source_file string, delivery string, folder string, first_trip_id long, rows long"
 
 
@@ -266,8 +330,9 @@ class RawTripsTable:
             return self.spark.createDataFrame([], schemas.RAW_TRIPS)
         return self.spark.read.schema(schemas.RAW_TRIPS).parquet(*folders)
 
-    def read(self) -> DataFrame:
-        folders = [r["folder"] for r in self.load_log() if r["folder"]]
+    def read(self, source_file: str | None = None) -> DataFrame:
+        """The base rows and those of all loads, or of one file's deliveries only."""
+        folders = [r["folder"] for r in self.load_log() if r["folder"] and source_file in (None, r["source_file"])]
         return self.base().unionByName(self.read_loads(folders)) if folders else self.base()
 
     def load_log(self) -> list:
@@ -279,6 +344,15 @@ class RawTripsTable:
     def _log(self, *entry) -> None:
         self.spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def has_single_character_flag(self) -> bool:
+        return path_exists(self.spark, f"{self.append_path}_types/_SUCCESS")
+
+    def set_single_character_flag(self) -> None:
+        """From now on, loads with a longer store-and-forward flag fail."""
+        if not self.has_single_character_flag():
+            types = self.spark.createDataFrame([("store_and_fwd_flag", "char(1)")], "column_name string, data_type string")
+            types.coalesce(1).write.mode("append").parquet(f"{self.append_path}_types")
+
     def next_trip_id(self) -> int:
         """A key above all that the base or any load has used (1 when empty)."""
         log, base = self.load_log(), input_fingerprint(self.spark, self.base_paths)
@@ -298,6 +372,11 @@ class RawTripsTable:
     def append(self, df: DataFrame, source_file: str, delivery: str, first_trip_id: int) -> str:
         """Write one load to a new folder, then name it in the log; returns the folder."""
         folder = f"{self.append_path}/load-{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
-        conform(df, schemas.RAW_TRIPS).write.parquet(folder)
+        rows = conform(df, schemas.RAW_TRIPS)
+        if self.has_single_character_flag():
+            flag = F.col("store_and_fwd_flag")
+            longer = F.concat(F.lit("store_and_fwd_flag takes one character, not "), flag)
+            rows = rows.withColumn("store_and_fwd_flag", F.when(F.char_length(flag) != 1, F.raise_error(longer)).otherwise(flag))
+        rows.write.parquet(folder)
         self._log(source_file, delivery, folder, first_trip_id, self.read_loads([folder]).count())
         return folder
