@@ -24,6 +24,7 @@ import io
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -84,18 +85,10 @@ class WordEncoder:
         return self._encode(first) + b"".join([known(word) or self._word(word) for word in rest])
 
 
+@lru_cache(maxsize=2)
 def worker_encoder(path: str, dtype: str) -> WordEncoder:
-    """This Python worker's encoder, with the words that its earlier tasks have met.
-
-    Functions arrive anew with every task, so it is kept in the module of the
-    tokenizer library, which stays loaded.
-    """
-    import tokenizers
-
-    kept = vars(tokenizers).setdefault("_worker_encoders", {})
-    if (path, dtype) not in kept:
-        kept[path, dtype] = WordEncoder(path, dtype)
-    return kept[path, dtype]
+    """This Python worker's encoder, which keeps the words that earlier tasks have met."""
+    return WordEncoder(path, dtype)
 
 
 @dataclass(frozen=True)
