@@ -62,7 +62,9 @@ def test_near_duplicates_of_odd_texts(spark):
     assert {rows[i].component_id for i in empty} == {min(empty)}
 
 
-def test_benchmark_passages_match_brute_force(spark):
+@pytest.mark.parametrize("index_bytes", [decontaminate.INDEX_BYTES, 300])
+def test_benchmark_passages_match_brute_force(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontaminate, "INDEX_BYTES", index_bytes)
     docs, texts = documents(spark)
     items = [(1, texts[3]), (2, " ".join(texts[4].split()[5:17])), (3, "One, TWO"), (4, None), (5, "?!"), (None, texts[5]), (6, sentence(99, 40))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -8,9 +8,9 @@ windows, so they have a fingerprint in common, and a shared passage is always
 noticed.  Around each shared fingerprint the hits are extended to every passage
 of ``span`` words that covers it and is in an item.
 
-The items' fingerprints are kept in index files of a bounded number of items, on
-shared storage.  Each task holds one of them at a time against its documents, so
-neither the documents nor the items are shuffled, however many there are.
+The items' fingerprints are kept in index files of a bounded size, on shared
+storage.  Each task holds one of them at a time against a batch of its documents,
+so the documents are never shuffled and no task needs all items in memory.
 
 Words are runs of ASCII letters and digits and of all other characters outside
 ASCII; A-Z count as a-z.
@@ -34,7 +34,7 @@ from tripstar.llm.storage import new_folder, read_file, write_file
 from tripstar.llm.texts import text_column
 
 #: Bytes of item texts in one index file, about.
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 16 << 20
 #: ASCII characters that are not in words become spaces, capitals small letters.
 FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256)
@@ -107,6 +107,26 @@ def _unpacked(path: str) -> dict:
     return dict(np.load(BytesIO(read_file(path))))
 
 
+def _mark_passages(words: np.ndarray, index: dict, gram: int, edges: np.ndarray, ids: set[str]) -> None:
+    """Add a text's passages that are in an index: +1 and -1 to ``edges`` where they start and end, and their items."""
+    for length in [int(name[6:]) for name in index if name.startswith("prints")]:
+        k = min(gram, length)
+        grams = sequences(words, k)
+        at = winnowed(grams, length - k + 1)
+        at = at[_among(grams[at], index[f"prints{length}"])] if len(at) else at
+        if not len(at):
+            continue
+        starts = np.unique(at[:, None] - np.arange(length - k + 1))
+        starts = starts[(starts >= 0) & (starts <= len(words) - length)]
+        found, passages = sequences(words, length, starts), index[f"passages{length}"]
+        known = _among(found, passages)
+        np.add.at(edges, starts[known], 1)
+        np.add.at(edges, starts[known] + length, -1)
+        for passage in np.unique(found[known]):
+            a, b = np.searchsorted(passages, passage, "left"), np.searchsorted(passages, passage, "right")
+            ids.update(index["ids"][index[f"items{length}"][a:b]].tolist())
+
+
 def benchmark_overlap(
     benchmark: DataFrame, *, span: int = 10, gram: int = 5, text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> Column:
@@ -121,30 +141,19 @@ def benchmark_overlap(
     def start():
         load = lru_cache(maxsize=1)(_unpacked)
 
-        def of(content: bytes) -> dict:
-            words = word_hashes(content)
-            hit, ids = np.zeros(len(words) + 1, np.int64), set()
+        def of(contents: list[bytes]) -> list[dict]:
+            texts = [word_hashes(content) for content in contents]
+            found = [(words, np.zeros(len(words) + 1, np.int32), set()) for words in texts]
             for path in written:
                 index = load(path)
-                for length in [int(name[6:]) for name in index if name.startswith("prints")]:
-                    k = min(gram, length)
-                    grams = sequences(words, k)
-                    at = winnowed(grams, length - k + 1)
-                    at = at[_among(grams[at], index[f"prints{length}"])] if len(at) else at
-                    if not len(at):
-                        continue
-                    starts = np.unique(at[:, None] - np.arange(length - k + 1))
-                    starts = starts[(starts >= 0) & (starts <= len(words) - length)]
-                    found, passages = sequences(words, length, starts), index[f"passages{length}"]
-                    known = _among(found, passages)
-                    np.add.at(hit, starts[known], 1)
-                    np.add.at(hit, starts[known] + length, -1)
-                    for passage in np.unique(found[known]):
-                        a, b = np.searchsorted(passages, passage, "left"), np.searchsorted(passages, passage, "right")
-                        ids.update(index["ids"][index[f"items{length}"][a:b]].tolist())
-            return {"n_words": len(words), "n_hit": int((np.cumsum(hit) > 0).sum()), "items": sorted(ids - {""})}
+                for words, edges, ids in found:
+                    _mark_passages(words, index, gram, edges, ids)
+            return [
+                {"n_words": len(words), "n_hit": int((np.cumsum(edges) > 0).sum()), "items": sorted(ids - {""})}
+                for words, edges, ids in found
+            ]
 
         return of
 
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
-    return text_column(text, "n_words long, n_hit long, items array<string>", start, kind)
+    return text_column(text, "n_words long, n_hit long, items array<string>", start, kind, in_batches=True)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 
 def text_column(
-    text: str, kind: str, start: Callable[[], Callable[[bytes], Any]], arrow: pa.DataType, *more: str
+    text: str, kind: str, start: Callable[[], Callable[..., Any]], arrow: pa.DataType, *more: str, in_batches: bool = False
 ) -> Column:
     """A column computed from the UTF-8 bytes of ``text`` (null: empty).
 
     ``start`` runs once per task and returns the function to apply to each text,
-    and to the values of the columns ``more``.  The column counts as
+    and to the values of the columns ``more``.  With ``in_batches`` it is applied
+    to lists of them instead and returns a list.  The column counts as
     non-deterministic, so that the optimizer never computes it twice.
     """
 
@@ -24,7 +25,8 @@ def text_column(
         apply = start()
         for batch in batches:
             columns = [column.to_pylist() for column in (batch if isinstance(batch, tuple) else (batch,))]
-            yield pa.array([apply(row[0] or b"", *row[1:]) for row in zip(*columns, strict=True)], arrow)
+            columns[0] = [content or b"" for content in columns[0]]
+            yield pa.array(apply(*columns) if in_batches else list(map(apply, *columns)), arrow)
 
     def one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return each(batches)
