@@ -105,12 +105,15 @@ def test_pipeline_stages_on_odd_documents(spark, tmp_path):
 
     docs, texts = documents(spark)
     docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    docs = docs.union(docs.where("doc_id IN (2, 29)"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     items = spark.createDataFrame([(1, texts[3])], "item_id long, text string")
     items.write.parquet(str(tmp_path / "benchmark.parquet"))
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")[:5]
-    kept = {r.doc_id for r in docs.collect()}
+    kept = [r.doc_id for r in docs.collect()]
+    assert len(kept) == len(set(kept))
+    kept = set(kept)
     assert {1, 2, 31, 32} <= kept and not kept & {3, 29, 33, 34, 35, 36}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
