@@ -13,19 +13,22 @@ from tripstar.llm import decontaminate, language_id, passages, quality, simhash,
 from tripstar.llm.components import connected_components
 from tripstar.llm.storage import new_folder
 
+#: Made-up words that punctuation and line breaks part in different ways.
+ODD_WORDS = "a b.\nc d.\n\ne don't. f's, x_.y 3.14,5 é.è: (g)...\nh .,;\n! i\n, \u4f60\u597d. j\u0301. k.\r\nl 's.t \n"
+
 
 def test_tokens_are_read_back_by_key(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs, texts = documents(spark)
-    more = [(100, "a  b <|endoftext|>  ", *[None] * 5), (101, "tab\t x  y", *[None] * 5), (None, "no key", *[None] * 5)]
+    more = [(100, "a  b <|endoftext|>  ", *[None] * 5), (101, "tab\t x  y", *[None] * 5), (102, ODD_WORDS, *[None] * 5), (None, "no key", *[None] * 5)]
     docs = docs.union(spark.createDataFrame(more, SCHEMA))
     store = token_store.write_tokens(docs, new_folder(spark, "tokens"), path, end_id=0, vocabulary=50_257)
     rows = {r.key: r for r in token_store.read_tokens(store, docs.select("doc_id")).collect()}
     encode, start = Tokenizer.from_file(path).encode, 3  # after "no key" and its end id
     assert len(encode("no key", add_special_tokens=False).ids) + 1 == 3
-    for key, text in sorted({**texts, 100: more[0][1], 101: more[1][1]}.items()):
+    for key, text in sorted({**texts, 100: more[0][1], 101: more[1][1], 102: ODD_WORDS}.items()):
         ids = [*encode(text or "", add_special_tokens=False).ids, 0]
         assert np.frombuffer(rows[key].ids, "<u4").tolist() == ids
         assert (rows[key].start, rows[key].n_tokens) == (start, len(ids))

@@ -56,7 +56,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype, self.kept_words, self.words = dtype, kept_words, {}
+        self.dtype, self.kept_words, self.words, self.pieces = dtype, kept_words, {}, {}
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (
@@ -67,16 +67,23 @@ class WordEncoder:
         )
         added = [re.escape(t["content"]) for t in spec.get("added_tokens", [])]
         self.whole = re.compile("|".join([r"\s ", *added]))
+        # Before punctuation after a letter or digit, and around a single line break.
+        self.cuts = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(self.words) < self.kept_words and len(word) < 100:
-            self.words[word] = ids
+    def _keep(self, known: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        if len(known) < self.kept_words and len(text) < 100:
+            known[text] = ids
         return ids
 
+    def _word(self, word: str) -> bytes:
+        known = self.pieces.get
+        pieces = self.cuts.split(" " + word)
+        ids = b"".join([known(piece) or self._keep(self.pieces, piece, self._encode(piece)) for piece in pieces])
+        return self._keep(self.words, word, ids)
+
     def __call__(self, text: str) -> bytes:
         if not self.by_word or self.whole.search(text):
             return self._encode(text)
