@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
@@ -102,6 +103,34 @@ def test_repeated_passages_are_cut_from_later_documents(spark):
     assert len(kept[32].split()) < 30 and kept[32].split()[:5] == texts[32].split()[:5]
 
 
+def shared_words(texts: dict[int, list[str]], n: int) -> dict[int, tuple[set[int], set[int], set[int]]]:
+    """Per text: words in ``n`` that another text has in a row, those that an earlier one has, and the first such texts."""
+    holders = {}
+    for doc, words in texts.items():
+        for i in range(len(words) - n + 1):
+            holders.setdefault(tuple(words[i : i + n]), set()).add(doc)
+    found = {}
+    for doc, words in texts.items():
+        repeated, extra, firsts = found[doc] = set(), set(), set()
+        for i in range(len(words) - n + 1):
+            docs = holders[tuple(words[i : i + n])]
+            if len(docs) > 1:
+                repeated |= set(range(i, i + n))
+                if min(docs) < doc:
+                    extra |= set(range(i, i + n))
+                    firsts.add(min(docs))
+    return found
+
+
+def test_common_short_phrases_are_no_passage(spark):
+    phrases = [sentence(i, 6) for i in range(10)]
+    texts = [" ".join(random.Random(i).sample(phrases, 10)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {doc for doc, (repeated, _, _) in shared_words({i: t.split() for i, t in enumerate(texts)}, 20).items() if repeated}
+    assert {r.doc_id for r in passages.repeated_passages(docs, min_words=20).collect()} == expected
+    assert len(expected) < 40
+
+
 def test_models_learn_and_score_odd_texts(spark):
     # Two made-up languages that differ in their letters; shouting marks bad texts.
     rows = []

@@ -1,21 +1,31 @@
 """Passages that repeat across documents, by content-defined chunks.
 
-A text is cut after a word if a rolling gear hash of the last bytes is small.  The
-cuts depend on the text around them alone, so an insertion changes the chunks next
-to it and leaves all others as they were.  Chunks whose digest occurs in several
-documents are repeated; a run of them that is long enough is a repeated passage.
-The document with the smallest key keeps it, the others can do without.
+A passage is repeated where another document holds the same ``min_words`` words in a
+row.  The sequences of that length are dealt to chunks by their content: each belongs
+to the run of ``ANCHOR_WORDS`` words in it whose rolling hash is smallest.  Equal
+sequences so have equal anchors, whatever is around them, and a chunk is the stretch
+of text whose sequences share one anchor.
 
-Only digests, keys and positions are shuffled.  They are counted in part before
-that, so a chunk that every document has costs one row per task.
+Anchors that several documents have are looked at closer.  If all their chunks are
+equal, the documents share them whole.  If not, each sequence of these chunks is
+compared on its own, so a passage is found to its first and last word.  The document
+with the smallest key keeps a sequence, the others can do without.
 
-Defined cases: null and empty texts have no chunks, rows with a null key take no
+Only digests, keys and positions are shuffled, and once the texts in which chunks
+differ.  Digests are counted in part before that, so a chunk that every document has
+costs one row per task.
+
+Words are parted by white space; how much of it does not matter.
+
+Defined cases: null and empty texts have no passages, rows with a null key take no
 part, rows that share a key are one document, and what repeats within a single
 document is left alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,79 +34,199 @@ from pyspark.sql import functions as F
 from tripstar.llm.storage import stored
 from tripstar.llm.texts import text_column
 
-#: Words in a chunk on average.
-CHUNK_WORDS = 4
-PIECE = 1 << 20
-GEAR = np.random.default_rng(3).integers(1 << 16, size=256, dtype=np.uint16)
+ANCHOR_WORDS = 8
+#: Bytes of text that are looked at together.
+BLOCK_BYTES = 1 << 18
+FACTOR = 0x9E3779B97F4A7C15
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Keeps the first n of eight bytes.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def word_bounds(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and stop, in bytes."""
+    text = np.frombuffer(content, np.uint8)
+    if not len(text):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    blank = BLANK[text]
+    edges = np.ones(len(text) + 1, bool)
+    np.not_equal(blank[1:], blank[:-1], out=edges[1:-1])
+    at = np.flatnonzero(edges)
+    some = ~blank[at[:-1]]
+    return at[:-1][some], at[1:][some]
 
 
-def gear_hash(content: np.ndarray) -> np.ndarray:
-    """At every byte, the sum of the gear values of the last 16 bytes, each shifted by its distance."""
-    rolling = GEAR[content]
-    for step in (1, 2, 4, 8):
-        rolling[step:] += rolling[:-step] << np.uint16(step)
-    return rolling
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(FACTOR)
+    return values ^ (values >> np.uint64(29))
 
 
-def _chunks():
+def word_digests(content: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     from xxhash import xxh3_64_intdigest
 
-    def of(content: bytes) -> dict:
-        text = np.frombuffer(content, np.uint8)
-        blank = (text == 32) | ((text >= 9) & (text <= 13))
-        ends = np.flatnonzero(blank[1:] & ~blank[:-1])  # the last byte of each word
-        low = [
-            gear_hash(text[max(0, at - 15) : at + PIECE])[min(at, 15) :] < (1 << 16) // CHUNK_WORDS
-            for at in range(0, len(text), PIECE)
-        ]
-        cuts = ends[np.concatenate(low)[ends]] + 1 if len(ends) else ends
-        starts, stops = np.append(0, cuts), np.append(cuts, len(text))
-        words = np.diff(np.searchsorted(ends, np.append(-1, stops)))
-        words[-1] += bool(len(text) and not blank[-1])
-        digests = [xxh3_64_intdigest(content[a:b].strip()) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
-        some = words > 0
-        lists = np.array(digests, np.uint64).view(np.int64), starts, stops, words
-        return {name: values[some] for name, values in zip(("digest", "start", "stop", "words"), lists, strict=True)}
-
-    return of
+    eight = np.ndarray(len(content) + 9, "<u8", content + bytes(16), 0, (1,))  # the eight bytes from each position on
+    sizes = stops - starts
+    digests = _mixed(eight[starts] & FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    more = np.flatnonzero(sizes > 8)
+    digests[more] = _mixed(digests[more] ^ eight[starts[more] + 8] & FIRST_BYTES[np.minimum(sizes[more] - 8, 8)])
+    for i in np.flatnonzero(sizes > 16).tolist():
+        digests[i] = xxh3_64_intdigest(content[starts[i] : stops[i]])
+    return _mixed(digests)
+
+
+def sequences(words: np.ndarray, n: int) -> np.ndarray:
+    """Rolling hashes of all sequences of ``n`` words."""
+    size, done, width = len(words) - n + 1, 0, 1
+    total = np.zeros(size, np.uint64)
+    while done < n:
+        if n & width:
+            total += words[done : done + size] * np.uint64(pow(FACTOR, done, 1 << 64))
+            done += width
+        if done < n:
+            words = words[:-width] + words[width:] * np.uint64(pow(FACTOR, width, 1 << 64))
+            width *= 2
+    return _mixed(total)
+
+
+def _anchors(grams: np.ndarray, window: int) -> np.ndarray:
+    """Position of the smallest hash in every window, the first of equal ones."""
+    lowest, width = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64), 1
+    while width < window:
+        step = min(width, window - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    return (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batches in parts of about ``BLOCK_BYTES`` of text, and the texts of each."""
+    for batch in batches:
+        texts, size, first = [], 0, 0
+        for row, text in enumerate(batch.column("text"), 1):
+            texts.append(text.as_py() or b"")
+            size += len(texts[-1])
+            if size > BLOCK_BYTES or row == len(batch):
+                yield batch.slice(first, row - first), texts
+                texts, size, first = [], 0, row
+
+
+class Chunks:
+    """The chunks of some texts: arrays of words, of sequences (one at each word but the last) and of chunks."""
+
+    def __init__(self, texts: list[bytes], n: int):
+        joined = b"\n".join(texts)
+        self.starts, self.stops = word_bounds(joined)
+        bases = np.cumsum([0, *[len(text) + 1 for text in texts]])
+        first_words = np.searchsorted(self.starts, bases)
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(first_words))
+        self.bases, self.first_words = bases[self.owners], first_words[self.owners]
+        if len(self.starts) < n:
+            self.sequences = self.anchors = np.zeros(0, np.uint64)
+            self.first = self.end = np.zeros(0, np.int64)
+            return
+        words, k = word_digests(joined, self.starts, self.stops), min(ANCHOR_WORDS, n)
+        grams, self.sequences = sequences(words, k), sequences(words, n)
+        at = _anchors(grams, n - k + 1)
+        within = self.owners[: len(at)] == self.owners[n - 1 :]
+        edges = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (within[1:] != within[:-1])))
+        whole = within[edges]
+        self.first, self.end = edges[whole], np.append(edges[1:], len(at))[whole]
+        self.anchors = grams[at[self.first]]
+        places = (at - np.arange(len(at))).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+        self.contents = (np.add.reduceat(self.sequences * places, edges) >> np.uint64(32))[whole]
+
+    def rows(self, docs: pa.Array, first: np.ndarray, last: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+        """One row for each stretch of words from ``first`` to ``last``."""
+        base, word = self.bases[first], self.first_words[first]
+        places = {"word": first - word, "end_word": last + 1 - word, "start": self.starts[first] - base, "stop": self.stops[last] - base}
+        columns = {name: pa.array(values.view(np.int64)) for name, values in (more | places).items()}
+        return pa.RecordBatch.from_pydict({"doc": docs.take(pa.array(self.owners[first]))} | columns)
+
+
+PLACES = "word long, end_word long, start long, stop long"
+
+
+def _chunks(docs: DataFrame, n: int) -> DataFrame:
+    """Every chunk: its anchor, a digest of its content and its place."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _blocks(batches):
+            found = Chunks(texts, n)
+            if len(found.first):
+                last = found.end + n - 2
+                yield found.rows(batch.column("doc"), found.first, last, anchor=found.anchors, content=found.contents)
+
+    return docs.mapInArrow(find, f"doc long, anchor long, content long, {PLACES}")
+
+
+def _sequences(docs: DataFrame, n: int) -> DataFrame:
+    """Every sequence of the chunks whose anchors are in the column wanted: its digest and its place."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in _blocks(batches):
+            found = Chunks(texts, n)
+            # An anchor that one document wants is wanted by all that have it.
+            among = np.isin(found.anchors.view(np.int64), batch.column("wanted").flatten().to_numpy())
+            sizes = (found.end - found.first)[among]
+            if len(sizes):
+                at = np.repeat(found.first[among] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                yield found.rows(batch.column("doc"), at, at + n - 1, digest=found.sequences[at])
+
+    return docs.mapInArrow(find, f"doc long, digest long, {PLACES}")
 
 
 def repeated_passages(docs: DataFrame, *, min_words: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every run of repeated chunks with ``min_words`` or more: key, start, stop, words, removable, first_keys.
+    """Every repeated passage of ``min_words`` or more: key, start, stop, words, removable, first_keys.
 
-    Positions are in bytes of UTF-8.  removable lists the parts (start, stop,
-    words), again of at least ``min_words``, that documents with a smaller key have
-    too, and first_keys names these documents.  Where it is empty, the document is
-    the one that keeps the passage.
+    Each word of a passage lies in ``min_words`` words in a row that one other
+    document holds too.  Positions are in bytes of UTF-8.  removable lists the parts
+    (start, stop, words) for which that document has a smaller key, and first_keys
+    names these documents.  Where it is empty, the document is the one that keeps the
+    passage.
     """
-    lists = pa.struct([(name, pa.list_(pa.int64())) for name in ("digest", "start", "stop", "words")])
-    found = text_column(text, "digest array<long>, start array<long>, stop array<long>, words array<long>", _chunks, lists)
-    chunks = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), found.alias("found"))
-    zipped = F.arrays_zip("found.digest", "found.start", "found.stop", "found.words")
-    chunks = chunks.select("doc", F.explode(zipped).alias("chunk")).select("doc", "chunk.*")
-
-    # Written first, so that the join below has two plain shuffles and can split a very common chunk.
-    shared = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = stored(shared.where("first < last").drop("last"), "repeated-chunks")
-    repeats = chunks.join(shared, "digest").withColumn("earlier", F.expr("first < doc"))
-    order = Window.partitionBy("doc").orderBy("start")
-    new_run = F.coalesce(F.lag("stop").over(order) != F.col("start"), F.lit(True))
-    repeats = repeats.withColumn("new_run", new_run).withColumn("turn", F.lag("earlier").over(order) != F.col("earlier"))
-    repeats = repeats.withColumns(
+    docs = docs.where(F.col(key).isNotNull())
+    docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
+    chunks = _chunks(docs, min_words)
+
+    # Written first, so that the joins below have two plain shuffles and can split a very common chunk.
+    holders = [F.min("doc").alias("first"), F.max("doc").alias("last")]
+    shared = chunks.groupBy("anchor").agg(*holders, F.expr("min(content) = max(content)").alias("equal"))
+    shared = stored(shared.where("first < last").drop("last"), "repeated-anchors")
+    repeats = stored(chunks.drop("content").join(shared, "anchor"), "repeated-chunks")
+
+    wanted = repeats.where("NOT equal").groupBy("doc").agg(F.collect_set("anchor").alias("wanted"))
+    closer = stored(_sequences(docs.join(wanted, "doc"), min_words), "sequences")
+    shared = closer.groupBy("digest").agg(*holders)
+    shared = stored(shared.where("first < last").drop("last"), "repeated-sequences")
+    closer = closer.join(shared, "digest")
+
+    names = ["doc", "word", "end_word", "start", "stop", "first"]
+    return _passages(repeats.where("equal").select(names).unionByName(closer.select(names))).withColumnRenamed("doc", key)
+
+
+def _passages(repeats: DataFrame) -> DataFrame:
+    """Joins repeated stretches that overlap, and among them those that earlier documents have."""
+    earlier = F.expr("first < doc")
+    order = Window.partitionBy("doc").orderBy("word")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    ends = {"end": F.max("end_word").over(before), "earlier_end": F.max(F.when(earlier, F.col("end_word"))).over(before)}
+    repeats = repeats.withColumns(ends).withColumns(
         {
-            "run": F.sum(F.col("new_run").cast("int")).over(order),
-            "part": F.sum((F.col("new_run") | F.col("turn")).cast("int")).over(order),
+            "run": F.sum(F.expr("int(coalesce(end <= word, true))")).over(order),
+            "part": F.sum(F.when(earlier, F.expr("int(coalesce(earlier_end <= word, true))"))).over(order),
         }
     )
-    span = [F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words")]
-    parts = repeats.groupBy("doc", "run", "part", "earlier").agg(*span, F.collect_set("first").alias("firsts"))
-    extra = F.col("earlier") & (F.col("words") >= min_words)
+    span = [F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("word").alias("word"), F.max("end_word").alias("end_word")]
+    parts = repeats.withColumn("part", F.when(earlier, F.col("part"))).groupBy("doc", "run", "part")
+    parts = parts.agg(*span, F.collect_set(F.when(earlier, F.col("first"))).alias("firsts"))
+    words = F.expr("end_word - word").alias("words")
+    extra = F.when(F.col("part").isNotNull(), F.struct("start", "stop", words))
     runs = parts.groupBy("doc", "run").agg(
         *span,
-        F.sort_array(F.collect_list(F.when(extra, F.struct("start", "stop", "words")))).alias("removable"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(extra, F.col("firsts")))))).alias("first_keys"),
+        F.sort_array(F.collect_list(extra)).alias("removable"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("firsts")))).alias("first_keys"),
     )
-    return runs.where(F.col("words") >= min_words).drop("run").withColumnRenamed("doc", key)
+    return runs.select("doc", "start", "stop", words, "removable", "first_keys")
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
