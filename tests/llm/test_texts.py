@@ -122,6 +122,28 @@ def shared_words(texts: dict[int, list[str]], n: int) -> dict[int, tuple[set[int
     return found
 
 
+def test_repeated_passages_match_brute_force(spark):
+    chance = random.Random(5)
+    sources = [sentence(i, 60).split() for i in range(12)] + [["la", "di", "da"] * 20, ["so"] * 60]
+    texts = {}
+    for doc in range(150):  # pieces of 5 to 50 words, between words of the text's own
+        texts[doc] = sentence(1000 + doc, 8).split()
+        for part in range(4):
+            source, start = chance.choice(sources), chance.randrange(40)
+            texts[doc] += source[start : start + chance.randint(5, 50)] + sentence(9000 + 4 * doc + part, chance.randint(0, 3)).split()
+    docs = spark.createDataFrame([(doc, chance.choice([" ", "\n", " \t "]).join(words)) for doc, words in texts.items()], "doc_id long, text string")
+    content = {r.doc_id: r.text.encode() for r in docs.collect()}
+    found = {doc: (set(), set(), set()) for doc in texts}
+    for row in passages.repeated_passages(docs, min_words=20).collect():
+        repeated, extra, firsts = found[row.doc_id]
+        for part, into in [(row, repeated), *[(part, extra) for part in row.removable]]:
+            before, inside = (len(content[row.doc_id][a:b].split()) for a, b in ((0, part.start), (part.start, part.stop)))
+            assert inside == part.words >= 20
+            into |= set(range(before, before + inside))
+        firsts |= set(row.first_keys)
+    assert found == shared_words(texts, 20)
+
+
 def test_common_short_phrases_are_no_passage(spark):
     phrases = [sentence(i, 6) for i in range(10)]
     texts = [" ".join(random.Random(i).sample(phrases, 10)) for i in range(40)]
@@ -131,6 +153,20 @@ def test_common_short_phrases_are_no_passage(spark):
     assert len(expected) < 40
 
 
+def test_passages_without_spaces_are_found(spark):
+    # Made-up runs of ideographs and of encoded bytes.
+    chance = random.Random(8)
+    signs = ["".join(chr(chance.randrange(0x4E00, 0x9FFF)) for _ in range(n)) for n in (30, 25, 30, 19)]
+    data = ["".join(chance.choices("abcdefXYZ0123456789+/", k=n)) for n in (2000, 300, 300)]
+    texts = [signs[0] + signs[1], signs[1] + signs[2], signs[3] + "a", "b" + signs[3], data[1] + data[0], data[0] + data[2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.repeated_passages(docs, min_words=20)
+    rows = {r.doc_id: r for r in found.collect()}
+    assert set(rows) == {0, 1, 4, 5} and rows[1].words == 25 and rows[1].first_keys == [0]
+    kept = {r.doc_id: r.text for r in passages.without_repeats(docs, found).collect()}
+    assert kept[1] == signs[2] and kept[0] == texts[0] and len(kept[5]) < 400
+
+
 def test_models_learn_and_score_odd_texts(spark):
     # Two made-up languages that differ in their letters; shouting marks bad texts.
     rows = []

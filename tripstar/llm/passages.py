@@ -15,7 +15,9 @@ Only digests, keys and positions are shuffled, and once the texts in which chunk
 differ.  Digests are counted in part before that, so a chunk that every document has
 costs one row per task.
 
-Words are parted by white space; how much of it does not matter.
+Words are parted by white space; how much of it does not matter.  In scripts written
+without spaces every character is a word.  Other runs of more than ``LONG_WORD`` bytes,
+such as encoded data, are cut where a gear hash of the last bytes is smallest.
 
 Defined cases: null and empty texts have no passages, rows with a null key take no
 part, rows that share a key are one document, and what repeats within a single
@@ -35,23 +37,55 @@ from tripstar.llm.storage import stored
 from tripstar.llm.texts import text_column
 
 ANCHOR_WORDS = 8
+LONG_WORD = 64
 #: Bytes of text that are looked at together.
 BLOCK_BYTES = 1 << 18
+GEAR = np.random.default_rng(3).integers(1 << 16, size=256, dtype=np.uint16)
 FACTOR = 0x9E3779B97F4A7C15
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: First two bytes of characters that are words of their own: South-East Asian scripts, kana, ideographs, wide forms.
+ALONE = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xEFBC, 0xEFBE), (0xF0A0, 0xF0AF)):
+    ALONE[_first : _last + 1] = True
 #: Keeps the first n of eight bytes.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def gear_hash(content: np.ndarray) -> np.ndarray:
+    """At every byte, the sum of the gear values of the last 16 bytes, each shifted by its distance."""
+    rolling = GEAR[content]
+    for step in (1, 2, 4, 8):
+        rolling[step:] += rolling[:-step] << np.uint16(step)
+    return rolling
+
+
+def _cuts(run: np.ndarray) -> np.ndarray:
+    """Where to cut a long run of bytes: at characters whose gear hash is below those of the four bytes on each side."""
+    rolling = np.where(run & 0xC0 == 0x80, 1 << 16, gear_hash(run).astype(np.int32))
+    middle = rolling[4:-4]
+    lowest = middle < 1 << 16
+    for step in (-4, -3, -2, -1, 1, 2, 3, 4):
+        lowest &= middle < rolling[4 + step : len(rolling) - 4 + step]
+    return np.flatnonzero(lowest) + 4
+
+
 def word_bounds(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a text start and stop, in bytes."""
-    text = np.frombuffer(content, np.uint8)
+    text = np.frombuffer(content.replace(b"\xc2\xa0", b"  ").replace(b"\xe3\x80\x80", b"   "), np.uint8)
     if not len(text):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     blank = BLANK[text]
     edges = np.ones(len(text) + 1, bool)
     np.not_equal(blank[1:], blank[:-1], out=edges[1:-1])
+    if text.max() >= 0xE0:
+        wide = np.flatnonzero(text >= 0xE0)
+        wide = wide[ALONE[text[wide].astype(np.int64) << 8 | text[wide + 1]]]
+        edges[wide] = edges[wide + 3 + (text[wide] >= 0xF0)] = True
     at = np.flatnonzero(edges)
+    if (long := np.flatnonzero(np.diff(at) > LONG_WORD)).size:
+        for i in long[~blank[at[long]]]:
+            edges[at[i] + _cuts(text[at[i] : at[i + 1]])] = True
+        at = np.flatnonzero(edges)
     some = ~blank[at[:-1]]
     return at[:-1][some], at[1:][some]
 
@@ -114,7 +148,7 @@ class Chunks:
     """The chunks of some texts: arrays of words, of sequences (one at each word but the last) and of chunks."""
 
     def __init__(self, texts: list[bytes], n: int):
-        joined = b"\n".join(texts)
+        joined = b"\n".join([*texts, b"\n\n\n"])  # room after a character that is cut off
         self.starts, self.stops = word_bounds(joined)
         bases = np.cumsum([0, *[len(text) + 1 for text in texts]])
         first_words = np.searchsorted(self.starts, bases)
