@@ -39,6 +39,18 @@ def test_tokens_are_read_back_by_key(spark):
     assert opened.get(12345) is None
 
 
+def test_every_copy_of_a_document_is_read_back(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(1, "one two"), (1, "one two"), (2, "three"), (1, "one two"), (3, ""), (2, "three"), (None, "no key")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    store = token_store.write_tokens(docs, new_folder(spark, "tokens"), path, end_id=0, vocabulary=50_257, by_key=False)
+    found = token_store.read_tokens(store, docs.select("doc_id").distinct()).orderBy("start").collect()
+    assert [r.key for r in found] == [1, 1, 2, 1, 3, 2]
+    assert len({r.start for r in found}) == 6 and len({(r.key, bytes(r.ids)) for r in found}) == 3
+    opened = token_store.TokenStore.open(store.folder)
+    assert opened.get(1, 2).tolist() == opened.get(1).tolist() and opened.get(1, 3) is None
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_fingerprint_links_keep_every_group_whole(spark, distance):
     chance = np.random.default_rng(distance)

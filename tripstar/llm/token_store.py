@@ -6,7 +6,8 @@ index of minimal perfect hashes then maps every key to its shard and offset:
 
     ids-<shard>.bin    the ids, two or four bytes each, little-endian, no gaps
     index-<bucket>.npz the perfect hash of the keys in one hash bucket, and per
-                       slot a fingerprint, the shard, the offset and the length
+                       slot a fingerprint, the shard, the offset and the length;
+                       also, in order, the further copies of keys written repeatedly
 
 A lookup hashes the key once for its bucket, once for its slot, and compares the
 stored fingerprint, however many documents there are.  ``read_tokens`` does that
@@ -14,7 +15,7 @@ for a table of keys; ``TokenStore.get`` for a single one.
 
 Defined cases: a null or empty text has only the end id.  Rows that share a key
 lie next to each other and are found together, as one run of ids; if the order is
-not by key, the first such run is found.  Rows whose key is null are written, first, but can't be looked up.  Keys that were never
+not by key, each is a run of its own, and all are found.  Rows whose key is null are written, first, but can't be looked up.  Keys that were never
 written are not found, but for one in four billion that matches a fingerprint.
 """
 
@@ -120,20 +121,27 @@ class TokenStore:
         """Key, shard, start and n_tokens of every run, as written."""
         return spark.read.parquet(f"{self.folder}/entries")
 
-    def find(self, keys: np.ndarray, bucket: int) -> np.ndarray:
-        """Index entries of keys of one bucket; n_tokens is 0 where a key is not found."""
+    def find(self, keys: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of keys of one bucket: for each, the position of its key in ``keys``, and its index entry."""
         with np.load(io.BytesIO(read_file(self.index(bucket)))) as index:
             found = index["entries"][perfect_hash.slots(keys, int(index["seed"]), index["marks"])]
-        found["n_tokens"][found["fingerprint"] != _fingerprint(keys)] = 0
-        return found
-
-    def get(self, key: int) -> np.ndarray | None:
-        """The ids of one key, or None."""
+            copied, copies = index["copied"], index["copies"]
+        rows = np.flatnonzero(found["fingerprint"] == _fingerprint(keys))
+        if not len(copied):
+            return rows, found[rows]
+        first = np.searchsorted(copied, keys)
+        more = np.searchsorted(copied, keys, "right") - first
+        at = np.repeat(first - np.cumsum(more) + more, more) + np.arange(more.sum())
+        return np.append(rows, np.repeat(np.arange(len(keys)), more)), np.append(found[rows], copies[at])
+
+    def get(self, key: int, copy: int = 0) -> np.ndarray | None:
+        """The ids of one key, or None; ``copy`` counts the runs of a key written repeatedly."""
         keys = np.array([key], np.int64)
         bucket = int(_bucket(keys, self.buckets)[0])
         fs, path = file_system(self.index(bucket))
-        if not fs.get_file_info(path).is_file or not (entry := self.find(keys, bucket)[0])["n_tokens"]:
+        if not fs.get_file_info(path).is_file or len(entries := self.find(keys, bucket)[1]) <= copy:
             return None
+        entry = entries[copy]
         width = np.dtype(self.dtype).itemsize
         fs, path = file_system(self.shard(int(entry["shard"])))
         with fs.open_input_file(path) as file:
@@ -180,7 +188,7 @@ def write_tokens(
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(content.as_py() or "") + end
                 file.write(ids)
-                if keys and keys[-1] == doc:
+                if by_key and keys and keys[-1] == doc:
                     lengths[-1] += len(ids)
                 else:
                     keys.append(doc)
@@ -198,20 +206,20 @@ def write_tokens(
     rows.mapInArrow(write, "key long, shard int, start long, n_tokens long").write.parquet(f"{folder}/entries")
 
     entries = store.entries(spark).where("key IS NOT NULL")
-    if not by_key:
-        first = Window.partitionBy("key").orderBy("shard", "start")
-        entries = entries.withColumn("nth", F.row_number().over(first)).where("nth = 1").drop("nth")
     store = TokenStore(folder, dtype, entries.count() // KEYS_PER_BUCKET + 1)
 
     def index(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["key", "shard", "start"])
         keys, bucket = part["key"].to_numpy(np.int64), int(part["bucket"].iloc[0])
-        seed, marks = perfect_hash.build(keys)
-        slots = np.zeros(len(keys), ENTRY)
-        at = perfect_hash.slots(keys, seed, marks)
-        slots["fingerprint"][at] = _fingerprint(keys)
+        runs = np.zeros(len(keys), ENTRY)
+        runs["fingerprint"] = _fingerprint(keys)
         for name in ("shard", "start", "n_tokens"):
-            slots[name][at] = part[name]
-        np.savez(content := io.BytesIO(), seed=seed, marks=marks, entries=slots)
+            runs[name] = part[name]
+        again = part["key"].duplicated().to_numpy()
+        seed, marks = perfect_hash.build(keys[~again])
+        slots = np.zeros((~again).sum(), ENTRY)
+        slots[perfect_hash.slots(keys[~again], seed, marks)] = runs[~again]
+        np.savez(content := io.BytesIO(), seed=seed, marks=marks, entries=slots, copied=keys[again], copies=runs[again])
         write_file(store.index(bucket), content.getvalue())
         return pd.DataFrame({"bucket": [bucket], "n": [len(keys)]})
 
@@ -234,16 +242,15 @@ def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
 def read_tokens(store: TokenStore, keys: DataFrame) -> DataFrame:
     """The ids of every key of a one-column table, looked up through the index.
 
-    Returns key, shard, start (the ids before the run, in all shards), n_tokens
+    Returns a row for each run of a key: key, shard, start (the ids before the run, in all shards), n_tokens
     and ids (binary: unsigned 32-bit little-endian).  Keys not found are left out.
     """
     spark = keys.sparkSession
     keys = keys.select(F.col(keys.columns[0]).cast("long").alias("key")).where("key IS NOT NULL")
 
     def find(part: pd.DataFrame) -> pd.DataFrame:
-        found = store.find(part["key"].to_numpy(np.int64), int(part["bucket"].iloc[0]))
-        part = part[["key"]].assign(**{name: found[name].astype(np.int64) for name in ("shard", "start", "n_tokens")})
-        return part[part["n_tokens"] > 0]
+        rows, found = store.find(part["key"].to_numpy(np.int64), int(part["bucket"].iloc[0]))
+        return part[["key"]].iloc[rows].assign(**{name: found[name].astype(np.int64) for name in ("shard", "start", "n_tokens")})
 
     width = np.dtype(store.dtype).itemsize
 
