@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm import chat_examples, decontaminate, hnsw, language_id, passages, quality, simhash, source_mix, token_store, warc
+from tripstar.llm import (
+    chat_examples,
+    decontaminate,
+    hnsw,
+    language_id,
+    lexical_search,
+    license_scan,
+    passages,
+    quality,
+    simhash,
+    source_mix,
+    token_alignment,
+    token_store,
+    warc,
+)
 from tripstar.llm.storage import new_folder, stored
 
 #: Ids of the byte-level tokenizer file in the tokenizer folder.
@@ -22,8 +36,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, by_key: bool = True) -> DataFrame:
@@ -172,3 +186,58 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(originals, "original_id", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer and a piece model cut every document, and how usual their links are.
+
+    n_best counts links to the A token that most often goes with their B token, and
+    count_sum adds up how often the corpus has each link.
+    """
+    docs = table(spark, folder, "documents")
+    aligned = token_alignment.align(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(aligned.select("*", digest).drop("groups"), "alignments")
+    counts = stored(token_alignment.pair_counts(aligned), "pair-counts")
+    links = aligned.select("row", F.inline(F.arrays_zip("pairs", "times"))).join(counts, F.col("pairs") == F.col("pair"))
+    usual = links.groupBy(F.col("row").alias("of")).agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.expr("times * links")).alias("count_sum")
+    )
+    return aligned.join(usual, F.col("row") == F.col("of"), "left").select(
+        F.col("key").alias("doc_id"),
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        "groups_sha256",
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names them."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", license_scan.licenses(docs).alias("found")).select("doc_id", "found.*")
+    named = F.filter("places", lambda place: place["named"])
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    starts = F.transform(named, lambda place: place["start_word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda place: place["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    found = lexical_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
