@@ -12,7 +12,7 @@ import duckdb
 def duckdb_rows(source_dir: str, sql: str, tables: list[str] | None = None) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB over the input tables registered as views."""
     con = duckdb.connect()
-    for name in tables or ["taxi_trips", "taxi_zones", "landing_trips", "code_entries", "table_versions",
+    for name in tables or ["taxi_trips", "taxi_zones", "landing_trips", "landing_trips_2024_12", "code_entries", "table_versions",
                            "reloaded_trips"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     result = con.execute(sql)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -222,3 +223,25 @@ def test_streamed_deliveries_are_checked_one_by_one(spark, tmp_path, raw):
     write_file(spark, folder, "c.parquet", [base_row()], [c for c in FILE_COLUMNS if c[0] != "fare_amount"])
     with pytest.raises(PySparkException, match="fare_amount.*c.parquet"):
         live.ingest_arriving_files(spark, f"{folder}/*.parquet", raw, progress).awaitTermination()
+
+
+def test_a_delivery_copied_again_is_not_loaded_again(spark, tmp_path, raw):
+    path = write_file(spark, tmp_path, "q.parquet", [base_row(), base_row(), base_row(PULocationID=7)])
+    first = sorted(landing.ingest_file(spark, path, raw).collect())
+    (tmp_path / "later").mkdir()
+    rows = [base_row(PULocationID=7), base_row(), base_row()]
+    copy = write_file(spark, tmp_path / "later", "q.parquet", rows)  # the same rows in another file
+    assert sorted(landing.ingest_file(spark, copy, raw).collect()) == first
+    assert raw.read().count() == 3
+    (tmp_path / "changed").mkdir()
+    changed = write_file(spark, tmp_path / "changed", "q.parquet", [*rows[:2], base_row(extra=2.5)])
+    assert landing.ingest_file(spark, changed, raw).count() == 3
+    assert raw.read().count() == raw.read().select("trip_id").distinct().count() == 6
+
+
+def test_loads_at_the_same_time_get_different_keys(spark, tmp_path, raw):
+    paths = [write_file(spark, tmp_path, f"r{i}.parquet", [base_row(PULocationID=i)] * (i + 2)) for i in range(5)]
+    with ThreadPoolExecutor(len(paths)) as pool:
+        list(pool.map(lambda path: landing.ingest_file(spark, path, raw), paths))
+    ids = [r.trip_id for r in raw.read().collect()]
+    assert len(ids) == len(set(ids)) == sum(i + 2 for i in range(5))

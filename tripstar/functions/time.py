@@ -29,6 +29,12 @@ def hour_start(ts: Column | str) -> Column:
     )
 
 
+def minute_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its minute, on the wall clock."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.lit(0))
+
+
 def month_start(ts: Column | str) -> Column:
     """The first instant of the timestamp's calendar month."""
     ts = F.col(ts) if isinstance(ts, str) else ts

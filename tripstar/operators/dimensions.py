@@ -131,6 +131,7 @@ def normalized_code_entries(entries: DataFrame) -> DataFrame:
             "description",
             "batch_no",
             "entry_no",
+            "delivered_at",
         )
         .where(F.col("code").isNotNull() & (F.col("code") != ""))
     )

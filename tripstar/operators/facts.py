@@ -130,8 +130,9 @@ def fact_v2(
     calendar: HourlyCalendar,
     locations: DataFrame,
     code_dims: dict[str, DataFrame],
+    extra: list[str] | None = None,
 ) -> DataFrame:
-    """The hourly design's fact: eight keys, amounts and four measures.
+    """The hourly design's fact: eight keys, amounts and four measures, and the trips' ``extra`` columns.
 
     ``valid_trips`` are the clean, deduplicated trips with known zones.  A
     trip whose pickup or dropoff hour is outside the calendar, or whose
@@ -163,6 +164,7 @@ def fact_v2(
         tip_percent().alias("tip_percent"),
         extra_charges().alias("extra_charges"),
         total_amount_no_mta_tax().alias("total_amount_no_mta_tax"),
+        *(extra or []),
     )
 
 

@@ -437,3 +437,26 @@ def zone_pair_travel_times(fact: DataFrame, dim_location: DataFrame) -> DataFram
     return times.join(pickup, "pickup_location_sk").join(dropoff, "dropoff_location_sk").select(
         "pickup_location_id", "dropoff_location_id", "trip_count", "median_min", "slow_min"
     )
+
+
+def trip_subtotals(fact: DataFrame, dim_datetime: DataFrame, dim_location: DataFrame,
+                   calendar_rows: int | None = None) -> DataFrame:
+    """Trips and revenue by borough, zone and month, with subtotals and the grand total.
+
+    ``level`` is the number of columns that a row is grouped by, so the group of
+    zones without a borough differs from a subtotal.  The fact is first added up per
+    zone and hour; only these sums are rolled up.
+    """
+    per_hour = fact.groupBy("pickup_location_sk", "datetime_pickup_sk").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total")
+    )
+    months = bounded_broadcast(dim_datetime.select("datetime_sk", F.trunc("date", "month").alias("pickup_month")), calendar_rows)
+    zones = bounded_broadcast(dim_location.select("location_sk", "location_id", "borough"))
+    dated = per_hour.join(months, per_hour["datetime_pickup_sk"] == months["datetime_sk"])
+    dated = dated.join(zones, dated["pickup_location_sk"] == zones["location_sk"])
+    totals = dated.rollup("borough", "location_id", "pickup_month").agg(
+        (3 - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        F.sum("n").alias("trip_count"),
+        F.sum("total").cast("decimal(20,2)").alias("total_amount_total"),
+    )
+    return totals.select("level", "borough", "location_id", "pickup_month", "trip_count", "total_amount_total")

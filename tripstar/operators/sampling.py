@@ -8,7 +8,7 @@ partitioning or task order, so reruns on any cluster give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.operators.keys import bounded_broadcast
@@ -41,3 +41,14 @@ def daily_counts(sample: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("trip_count"))
         .orderBy("trip_date")
     )
+
+
+def equal_samples(trips: DataFrame, groups: list[str], k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``k`` trips of each group, or all if there are fewer.
+
+    The trips with the smallest seeded hashes of their ids are taken, so the choice
+    depends on the ids, ``k`` and the seed alone, and a larger ``k`` keeps those of a
+    smaller one.  Every task passes on ``k`` trips per group at most.
+    """
+    order = Window.partitionBy(*groups).orderBy(F.xxhash64("trip_id", F.lit(seed)), "trip_id")
+    return trips.withColumn("__place", F.row_number().over(order)).where(F.col("__place") <= k).drop("__place")

@@ -15,12 +15,14 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs_by_name() -> dict[str, Job]:
     from tripstar.plans import (
+        analysis_jobs,
         code_list_jobs,
         exact_time_jobs,
         hourly_jobs,
         ingest_jobs,
         publish_jobs,
         raw_jobs,
+        reload_jobs,
         retention_jobs,
         staging_jobs,
         streaming_jobs,
@@ -28,7 +30,7 @@ def jobs_by_name() -> dict[str, Job]:
 
     jobs: dict[str, Job] = {}
     modules = (raw_jobs, staging_jobs, hourly_jobs, exact_time_jobs, ingest_jobs, publish_jobs, code_list_jobs,
-               streaming_jobs, retention_jobs)
+               streaming_jobs, retention_jobs, analysis_jobs, reload_jobs)
     for module in modules:
         for name in getattr(module, "__all__"):
             jobs[name] = getattr(module, name)

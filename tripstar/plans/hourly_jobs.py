@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.lineage import backfilled_source_file
 from tripstar.operators import reports
 from tripstar.operators.dimensions import location_dimension
-from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar, reject_reasons
+from tripstar.operators.facts import REJECT_REASONS, HourlyCalendar, fact_v2, reject_reasons
 from tripstar.operators.quality import not_null_violations as null_counts
 from tripstar.plans.warehouse import (
     V2,
@@ -29,6 +29,7 @@ from tripstar.plans.warehouse import (
     hourly_not_null_checks,
     hourly_warehouse,
     load_hourly_warehouse,
+    staged_trips,
     store_hourly_warehouse,
     stored_locations,
 )
@@ -38,6 +39,9 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine/rejected_trips"
 
+#: Code that decides what a stored build holds.
+BUILD_CODE = ["*.py", "functions/*.py", "operators/*.py", "sources/*.py", "plans/warehouse.py", "plans/hourly_jobs.py"]
+
 
 def lazy_warehouse(spark: SparkSession, source_dir: str, cover_dropoffs: bool = False) -> HourlyWarehouse:
     """The hourly design over an input folder, as a lazy plan."""
@@ -50,10 +54,10 @@ def lazy_warehouse(spark: SparkSession, source_dir: str, cover_dropoffs: bool =
 
 @functools.cache
 def code_fingerprint() -> str:
-    """Digest of this package's source, so a stored build never outlives the code that made it."""
+    """Digest of the code that builds warehouses, so a stored build never outlives the code that made it."""
     root = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+    for path in sorted(p for part in BUILD_CODE for p in root.glob(part)):
         digest.update(path.relative_to(root).as_posix().encode("utf-8"))
         digest.update(path.read_bytes())
     return digest.hexdigest()
@@ -62,7 +66,7 @@ def code_fingerprint() -> str:
 def inputs_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Fingerprint of the raw trips and zone lookup files of an input folder and of the code."""
     sources = TripSources(spark, source_dir)
-    files = input_fingerprint(spark, [sources.path("taxi_trips"), sources.path("taxi_zones")])
+    files = input_fingerprint(spark, [sources.path("taxi_trips"), sources.zones_path()])
     return f"{files}-{code_fingerprint()}"
 
 
@@ -152,6 +156,16 @@ def fact_v2_dropoff_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_and_store(spark, source_dir, V2_WIDE, cover_dropoffs=True).fact
 
 
+def fact_trips(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The fact's rows with columns of their raw trips, such as the exact times, which the stored fact lacks.
+
+    The raw trips pass the build's own rules again, without a join to the fact.
+    """
+    sources, built = TripSources(spark, source_dir), reporting_warehouse(spark, source_dir)
+    valid = staged_trips(sources.raw_trips(), sources.zones())
+    return fact_v2(valid, built.calendar, built.dim_location, built.code_dims, list(columns))
+
+
 def rejected_trips(spark: SparkSession, source_dir: str, *columns: Column) -> DataFrame:
     """Raw trips absent from the stored hourly build, with the first rule each fails.
 

@@ -120,8 +120,9 @@ def fact_csv_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore.for_source(spark, source_dir)
     folder = store.new_location(FACT_CSV, kind="csv")
     exports.write_csv_folder(reporting_warehouse(spark, source_dir).fact, folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE}")
-    return exports.external_csv_table(spark, f"{CATALOG_DATABASE}.fact_taxi_trips_csv", schemas.FACT_V2, folder)
+    database = f"{CATALOG_DATABASE}_{store.root.rsplit('-', 1)[-1]}"  # one for each input folder
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return exports.external_csv_table(spark, f"{database}.fact_taxi_trips_csv", schemas.FACT_V2, folder)
 
 
 def build_sampled_trips(spark: SparkSession, source_dir: str, fraction: float = sampling.DEFAULT_FRACTION,

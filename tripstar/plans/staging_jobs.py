@@ -10,17 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripstar import schemas
 from tripstar.operators import cleaning, locations
-from tripstar.sources.tables import MonthlyTable, TableStore, TripSources, conform, input_fingerprint
+from tripstar.sources.tables import PartitionedTable, TableStore, TripSources, input_fingerprint
 
 CLEAN_VIEW = "clean_trips"
 DEDUP_VIEW = "clean_trips_dedup"
 VALID_LOCATIONS_VIEW = "clean_trips_valid_locations"
-CURATED_TRIPS = "curated/trips"
+CURATED_TRIPS = "curated/trips_merged"
+MERGED_MONTHS = "curated/merged_months"
 CURATED_BY_MONTH = "curated/trips_by_month"
 
+PICKUP_MONTH = "trunc(to_date(tpep_pickup_datetime), 'month')"
+TRIPS_BY_MONTH = T.StructType([*schemas.RAW_TRIPS.fields, T.StructField("pickup_month", T.DateType())])
+
 
 def _expose(df: DataFrame, view: str) -> DataFrame:
     df.createOrReplaceTempView(view)
@@ -55,15 +60,22 @@ def valid_location_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_reloaded_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the raw trips into the curated trip table, newest version per trip.
 
-    The curated table's current version and the raw rows are merged, and
-    the result is stored as its next version; running it again changes
-    nothing.
+    The curated table is stored by pickup month.  A checksum of each month's raw
+    rows tells which months have changed since the last merge; only these are merged
+    and rewritten, so running it again changes nothing.
     """
-    store = TableStore.for_source(spark, source_dir)
-    raw = TripSources(spark, source_dir).raw_trips()
-    current = store.read(CURATED_TRIPS) if store.exists(CURATED_TRIPS) else None
-    merged = cleaning.merge_reloaded_trips(raw) if current is None else cleaning.upsert_latest(current, raw)
-    return store.replace(CURATED_TRIPS, merged)
+    store, raw = TableStore.for_source(spark, source_dir), TripSources(spark, source_dir).raw_trips()
+    raw = raw.withColumn("pickup_month", F.expr(PICKUP_MONTH))
+    curated = PartitionedTable(store, CURATED_TRIPS, TRIPS_BY_MONTH, "pickup_month")
+    digest = F.sum(F.xxhash64(*schemas.RAW_COLUMNS).cast("decimal(20,0)")).alias("digest")
+    months = raw.groupBy("pickup_month").agg(F.count(F.lit(1)).alias("rows"), digest).collect()
+    merged = store.read(MERGED_MONTHS).collect() if store.exists(MERGED_MONTHS) else []
+    changed = [row["pickup_month"] for row in months if row not in merged]
+    if changed:
+        curated.replace(cleaning.upsert_latest(curated.read(changed), raw.where(curated.within(changed))))
+        schema = "pickup_month date, rows long, digest decimal(30,0)"
+        store.replace(MERGED_MONTHS, spark.createDataFrame(months, schema).coalesce(1))
+    return curated.read().select(*schemas.RAW_COLUMNS)
 
 
 def reload_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,18 +89,21 @@ def curated_trips_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     The curated trips start from the raw trips and start anew when those
     change.  ``rewritten`` marks the months that the reloaded trips have rows in.
     """
-    sources, store = TripSources(spark, source_dir), TableStore.for_source(spark, source_dir)
-    pickup_month = F.trunc(F.to_date("tpep_pickup_datetime"), "month")
-    curated = MonthlyTable(store, CURATED_BY_MONTH, pickup_month)
-    source = input_fingerprint(spark, [sources.path("taxi_trips")])
-    if not any(r["source"] == source for r in curated.index()):
-        curated.write(cleaning.merge_reloaded_trips(sources.raw_trips()), source, restart=True)
-    reloaded = conform(spark.read.parquet(sources.path("reloaded_trips")), schemas.RAW_TRIPS)
-    touched = curated.months_of(reloaded)
-    curated.write(cleaning.upsert_latest(curated.read(schemas.RAW_TRIPS, touched), reloaded), source)
-    return curated.read(schemas.RAW_TRIPS).select(
-        "*", pickup_month.alias("pickup_month"), curated.month.isin(touched).alias("rewritten")
-    )
+    sources = TripSources(spark, source_dir)
+    curated = curated_months(spark, source_dir)
+    if not curated.exists():
+        curated.replace(cleaning.merge_reloaded_trips(sources.raw_trips()).withColumn("pickup_month", F.expr(PICKUP_MONTH)))
+    reloaded = sources.reloaded_trips()
+    touched = [row[0] for row in reloaded.selectExpr(PICKUP_MONTH).distinct().collect()]
+    stored = curated.read(touched).drop("pickup_month")
+    curated.replace(cleaning.upsert_latest(stored, reloaded).withColumn("pickup_month", F.expr(PICKUP_MONTH)))
+    return curated.read().withColumn("rewritten", curated.within(touched))
+
+
+def curated_months(spark: SparkSession, source_dir: str) -> PartitionedTable:
+    """The curated trips by pickup month that were started from the present raw trips."""
+    source = input_fingerprint(spark, [TripSources(spark, source_dir).path("taxi_trips")])
+    return PartitionedTable(TableStore.for_source(spark, source_dir), f"{CURATED_BY_MONTH}/{source[:12]}", TRIPS_BY_MONTH, "pickup_month")
 
 
 __all__ = [

@@ -21,6 +21,7 @@ from tripstar.plans.warehouse import V2, HourlyWarehouse
 from tripstar.sources.landing import ingest_file
 from tripstar.sources.tables import LOAD_LOG_SCHEMA, TableStore, TripSources, file_stamps
 from tripstar.streaming import live
+from tripstar.streaming.distinct import DistinctTrips
 from tripstar.streaming.merged import MergedWarehouse
 
 MERGED = f"{V2}_merged"
@@ -131,19 +132,28 @@ def merge_streamed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_files_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the delivered file whenever it arrives, each delivery exactly once; returns its raw rows."""
-    store = TableStore.for_source(spark, source_dir)
-    path = TripSources(spark, source_dir).landing_file()
-    folder, name = path.rsplit("/", 1)
-    raw = raw_table(spark, source_dir)
-    pattern = f"{folder}/{{{name}}}"  # a stream takes a pattern where it doesn't take a single file
-    live.ingest_arriving_files(spark, pattern, raw, store.stream_checkpoint("deliveries")).awaitTermination()
+    """Load every delivered file of the folder when it arrives, each once; returns the newest month's raw rows."""
+    store, sources, raw = TableStore.for_source(spark, source_dir), TripSources(spark, source_dir), raw_table(spark, source_dir)
+    live.ingest_arriving_files(spark, sources.landing_glob(), raw, store.stream_checkpoint("arrivals")).awaitTermination()
     # A stream reads a path once; this finds its load, or loads new content that has come under the same name.
-    return ingest_file(spark, path, raw)
+    return ingest_file(spark, sources.landing_file(), raw)
+
+
+def streaming_distinct_trips(spark: SparkSession, source_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Daily rows and different trips of the raw and reloaded trips as they arrive, each trip counted once."""
+    store, sources = TableStore.for_source(spark, source_dir), TripSources(spark, source_dir)
+    pattern = sources.arriving("{taxi_trips,reloaded_trips}")
+    name = f"distinct_trips-{_generation(store, pattern, 'distinct_trips')}"
+    trips = DistinctTrips(store, f"served/{name}")
+    stream = live.read_arriving(spark, pattern, spark.read.parquet(sources.path("taxi_trips")).schema, files_per_batch)
+    progress = stream.writeStream.option("checkpointLocation", store.stream_checkpoint(name))
+    progress.foreachBatch(trips.add).trigger(availableNow=True).start().awaitTermination()
+    return trips.read()
 
 
 __all__ = [
     "streaming_daily_counts",
+    "streaming_distinct_trips",
     "streaming_hour_weekday_density",
     "streaming_fact_v2_append",
     "merge_streamed_trips",

@@ -38,7 +38,9 @@ DROPOFF = "tpep_dropoff_datetime"
 
 V1 = "dw_v1"
 V2 = "dw_v2"
-V2_REFRESHED = "dw_v2_refreshed"  # over the loaded trips and all later deliveries
+V2_REFRESHED = "dw_v2_refreshed"  # over the loaded trips and the newest month
+V2_ALL_MONTHS = "dw_v2_all_months"  # over the loaded trips and all deliveries
+V2_NEWEST = "dw_v2_newest_versions"  # over the newest version of each trip
 V2_WIDE = "dw_v2_dropoff_calendar"
 
 

@@ -65,14 +65,6 @@ def external_csv_table(spark: SparkSession, table: str, schema: T.StructType, fo
     return spark.table(table)
 
 
-def typed_parquet_table(spark: SparkSession, table: str, folder: str, types: dict[str, str]) -> DataFrame:
-    """Define a catalog table over Parquet files in place, some columns with other types, and read it."""
-    columns = ", ".join(f"`{name}` {types.get(name, dtype)}" for name, dtype in spark.read.parquet(folder).dtypes)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{folder}'")
-    return spark.table(table)
-
-
 def copy_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str, fmt: str = "parquet",
                 version: str | None = None) -> list[tuple[str, int, int]]:
     """Copy tables, in the given order, to ``target/<name>/<version>`` in format ``fmt``.

@@ -10,8 +10,8 @@ converts them to the raw table's types and adds lineage:
   are unique across loads without sorting or numbering rows globally;
 * ``source_file``: the file's base name; ``load_date``: the day of the load.
 
-A delivery that the load log has, or whose rows the base table already holds
-under the same file name, is not loaded again.
+A delivery whose rows were loaded before under the same file name, or are in the
+base table, is not loaded again, even if the file was copied anew.
 
 Bad values stop the load: a fractional code or count, or an amount that
 does not fit ``decimal(10,2)``, fails the write task, and a failed job
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar import schemas
-from tripstar.sources.tables import RawTripsTable, input_fingerprint
+from tripstar.sources.tables import RawTripsTable, content_of, input_fingerprint
 
 INT_RANGE = (-(2**31), 2**31 - 1)
 MONEY_LIMIT = 100_000_000  # decimal(10,2) holds magnitudes below this
@@ -113,6 +113,12 @@ def conform_file(df: DataFrame, file_label: str) -> DataFrame:
     return df.select(*out, "_metadata")
 
 
+def conformed_values(raw: DataFrame) -> DataFrame:
+    """The twenty file columns of raw trips, with NaN as null like in conformed files."""
+    types = dict(raw.dtypes)
+    return raw.select(*[_nan_to_null(F.col(name), types[name]).alias(name) for name in schemas.REQUIRED_FILE_COLUMNS])
+
+
 def part_offsets(df: DataFrame) -> DataFrame:
     """(part, offset): the rows before each physical file of a delivery, in path order.
 
@@ -173,18 +179,12 @@ def scan_monthly(spark: SparkSession, root: str, year: int, months: list[int]) -
     return result
 
 
-def _content(rows: DataFrame) -> tuple:
-    """Count and checksum of the twenty file columns, whatever the order of rows."""
-    digest = F.xxhash64(*schemas.REQUIRED_FILE_COLUMNS).cast("decimal(20,0)")
-    return tuple(rows.agg(F.count(F.lit(1)), F.sum(digest)).first())
-
-
 def ingest_file(spark: SparkSession, path: str, raw: RawTripsTable, load_date: dt.date | None = None) -> DataFrame:
     """Load one delivered file into the raw table, once; return its raw rows.
 
-    A delivery is known by its name, size and time, so a new month that comes
-    under the name of an earlier one is loaded.  Rows that the base table holds
-    under this name count as this delivery if their content is the same.
+    A delivery that the log doesn't know by its path, size and time is compared with
+    what was loaded, or what the base table holds, under the same name: equal
+    content counts as loaded, whatever the file's time, and other content is a new month.
     """
     df = spark.read.parquet(path)
     name = path.rstrip("/").rsplit("/", 1)[-1]
@@ -192,10 +192,14 @@ def ingest_file(spark: SparkSession, path: str, raw: RawTripsTable, load_date: d
     delivery = input_fingerprint(spark, [path])
     folder = raw.load_of(name, delivery)
     if folder is None:
-        held = raw.base().where(F.col("source_file") == name)
-        if held.limit(1).count() and _content(held) == _content(conform_file(df, path)):
-            return held
-        first = raw.next_trip_id()
+        loaded, held = raw.contents_of(name), raw.base().where(F.col("source_file") == name)
+        if loaded or not held.isEmpty():
+            content = content_of(conform_file(df, path))
+            folder = loaded.get(content)
+            if folder is None and content == content_of(held):
+                return held
+    if folder is None:
+        first = raw.reserve_keys(df.count())
         folder = raw.append(loaded_rows(df, path, first, load_date, source_name=name), name, delivery, first)
     return raw.read_loads([folder])
 

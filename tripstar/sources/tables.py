@@ -21,10 +21,11 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import random
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +111,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+#: Tables of the raw layer in a ``TableStore``.
+APPENDED_TRIPS = "raw/appended_trips"
+ZONE_LOOKUP = "raw/taxi_zones"
+
+
+def with_flag_type(trips: DataFrame, data_type: str | None) -> DataFrame:
+    """The trips with the declared type of the store-and-forward flag, such as ``char(1)``, on its column.
+
+    Spark holds such columns as strings and keeps their type as metadata, which
+    tables saved from them take over.
+    """
+    if data_type is None:
+        return trips
+    flag = F.col("store_and_fwd_flag").alias("store_and_fwd_flag", metadata={"__CHAR_VARCHAR_TYPE_STRING": data_type})
+    return trips.withColumn("store_and_fwd_flag", flag)
+
+
 class TripSources:
     """The input tables kept as ``<name>.parquet`` in one folder."""
 
@@ -121,12 +139,26 @@ class TripSources:
         return f"{self.root}/{name}.parquet"
 
     def raw_trips(self) -> DataFrame:
-        """The raw trips table with its 23 columns and types."""
-        return conform(self.spark.read.parquet(self.path("taxi_trips")), schemas.RAW_TRIPS)
+        """The raw trips table with its 23 columns and types, a retyped flag included."""
+        trips = conform(self.spark.read.parquet(self.path("taxi_trips")), schemas.RAW_TRIPS)
+        return with_flag_type(trips, RawTripsTable.in_store(TableStore.for_source(self.spark, self.root)).flag_type())
+
+    def reloaded_trips(self) -> DataFrame:
+        """A later load of trips, with the columns and types of the raw trips."""
+        return conform(self.spark.read.parquet(self.path("reloaded_trips")), schemas.RAW_TRIPS)
+
+    def zones_path(self) -> str:
+        """Where the zone lookup is: the one last loaded, or the folder's own table if that is newer."""
+        given = self.path("taxi_zones")
+        loaded = TableStore.for_source(self.spark, self.root).current_location(ZONE_LOOKUP)
+        if loaded is None:
+            return given
+        changed = max([int(stamp.split("|")[1]) for _, stamp in file_stamps(self.spark, given)], default=0)
+        return loaded if snapshot_micros(loaded) >= 1000 * changed else given
 
     def zones(self) -> DataFrame:
         """The zone lookup: locationid, borough, zone, service_zone."""
-        return conform(self.spark.read.parquet(self.path("taxi_zones")), schemas.ZONES)
+        return conform(self.spark.read.parquet(self.zones_path()), schemas.ZONES)
 
     def code_entries(self) -> DataFrame:
         return conform(self.spark.read.parquet(self.path("code_entries")), schemas.CODE_ENTRIES)
@@ -181,6 +213,11 @@ def checked_zones(zones: DataFrame) -> DataFrame:
     return conform(zones.withColumn("locationid", number), schemas.ZONES)
 
 
+def snapshot_micros(location: str) -> int:
+    """When a snapshot folder was begun, in microseconds since 1970 (UTC)."""
+    return int(location.rstrip("/").rsplit("/", 1)[-1].split("-")[1])
+
+
 class TableStore:
     """Versioned warehouse tables under one root folder.
 
@@ -255,52 +292,82 @@ class TableStore:
         """Write ``df`` as the table's new version and return it read back."""
         return self.publish(name, self.stage(name, df, partition_by))
 
+    def versions(self) -> DataFrame:
+        """The stored versions of all tables, as a version log; times are UTC."""
+        fs, root = _hadoop_fs(self.spark, self.root)
+        found, folders = [], [root] if fs.exists(root) else []
+        while folders:
+            for status in fs.listStatus(folders.pop()):
+                path = status.getPath()
+                name = str(path.getName())
+                if status.isDirectory() and name.startswith("snap-"):
+                    done = fs.getFileStatus(_hadoop_fs(self.spark, f"{path.toString()}/_SUCCESS")[1]).getModificationTime()
+                    table = path.getParent().toUri().getPath()[len(root.toUri().getPath()) + 1 :]
+                    size = fs.getContentSummary(path).getLength()
+                    found.append((snapshot_micros(name), table, snapshot_micros(name), 1000 * done, size))
+                elif status.isDirectory() and "-" not in name and "=" not in name:
+                    folders.append(path)
+        log = self.spark.createDataFrame(found, "version_id long, table_name string, started long, committed long, size_bytes long")
+        times = {name: F.timestamp_add("MICROSECOND", F.col(name), F.lit("1970-01-01").cast("timestamp_ntz")) for name in ("started", "committed")}
+        return log.select(
+            "version_id", "table_name", times["started"].alias("started_at"), times["committed"].alias("committed_at"),
+            F.lit(None).cast("timestamp_ntz").alias("removed_at"), F.lit(None).cast("long").alias("row_count"), "size_bytes",
+        )
+
     def stream_checkpoint(self, name: str) -> str:
         """Durable progress folder of a streaming job."""
         return f"{self.root}/_streams/{name}"
 
 
-class MonthlyTable:
-    """A table whose months are stored and replaced one by one.
+class PartitionedTable:
+    """A table stored by the values of one column, whose partitions are replaced one by one.
 
-    ``write`` stores the months it is given in a new folder; the index, itself
-    a versioned table, then names each month's current folder, so the other
-    months' files stay as they are and a failed write changes nothing.
+    ``replace`` first writes the new rows aside, since they may come from the very
+    partitions they replace, and then lets Spark overwrite just these partitions.
     """
 
-    INDEX = "month string, location string, source string"
+    def __init__(self, store: TableStore, name: str, schema: T.StructType, by: str):
+        self.store, self.name, self.schema, self.by = store, name, schema, by
+        self.path = store.table_path(name)
 
-    def __init__(self, store: TableStore, name: str, month: Column):
-        self.store, self.name, self.month = store, name, F.coalesce(month.cast("string"), F.lit("none"))
+    def exists(self) -> bool:
+        return path_exists(self.store.spark, f"{self.path}/_SUCCESS")
 
-    def index(self) -> list:
-        """(month, location, source) per stored month; ``source`` is what the table was started from."""
-        return self.store.read(f"{self.name}/index").collect() if self.store.exists(f"{self.name}/index") else []
+    def within(self, values: list) -> Column:
+        """Whether a row is in one of some partitions, null being a value like others."""
+        return functools.reduce(lambda found, v: found | F.col(self.by).eqNullSafe(F.lit(v)), values, F.lit(False))
 
-    def months_of(self, df: DataFrame) -> list[str]:
-        return [r[0] for r in df.select(self.month).distinct().collect()]
-
-    def read(self, schema: T.StructType, months: list[str] | None = None) -> DataFrame:
-        """The rows of some months, or of all."""
-        places = [r["location"] for r in self.index() if r["location"] and (months is None or r["month"] in months)]
+    def read(self, values: list | None = None) -> DataFrame:
+        """The rows of some partitions, or of all."""
         spark = self.store.spark
-        return spark.read.schema(schema).parquet(*places) if places else spark.createDataFrame([], schema)
+        rows = spark.read.schema(self.schema).parquet(self.path) if self.exists() else spark.createDataFrame([], self.schema)
+        rows = rows.select(*self.schema.names)
+        return rows if values is None else rows.where(self.within(values))
+
+    def replace(self, rows: DataFrame) -> list:
+        """Replace the partitions that ``rows`` has rows in; returns their values."""
+        staged = self.store.stage(f"{self.name}_staged", rows.select(*self.schema.names))
+        staged = self.store.spark.read.schema(self.schema).parquet(staged)
+        # Rebalancing gives each partition few files, and a very large one several tasks.
+        writer = staged.hint("rebalance", F.col(self.by)).write.mode("overwrite").partitionBy(self.by)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        fs, done = _hadoop_fs(self.store.spark, f"{self.path}/_SUCCESS")  # which Spark leaves out in this mode
+        fs.create(done, True).close()
+        return [row[0] for row in staged.select(self.by).distinct().collect()]
+
 
-    def write(self, df: DataFrame, source: str, restart: bool = False) -> None:
-        """Replace the months that ``df`` has rows in; with ``restart``, drop all others from the index."""
-        folder = self.store.new_location(f"{self.name}/months", kind="load")
-        # Rebalancing gives each month few files, and a very large month several tasks.
-        dated = df.withColumn("stored_month", self.month).hint("rebalance", F.col("stored_month"))
-        dated.write.partitionBy("stored_month").parquet(folder)
-        kept = {} if restart else {r["month"]: r["location"] for r in self.index() if r["location"]}
-        for child in list_children(self.store.spark, folder):
-            if child.startswith("stored_month="):
-                kept[child.split("=", 1)[1]] = f"{folder}/{child}"
-        rows = [(month, place, source) for month, place in kept.items()] or [(None, None, source)]
-        self.store.replace(f"{self.name}/index", self.store.spark.createDataFrame(rows, self.INDEX))
+LOAD_LOG_SCHEMA = "source_file string, delivery string, folder string, first_trip_id long, rows long, content string"
 
 
-LOAD_LOG_SCHEMA = "source_file string, delivery string, folder string, first_trip_id long, rows long"
+def _content_columns() -> list[Column]:
+    """Row count and checksum of the twenty file columns, whatever the order of rows."""
+    digest = F.xxhash64(*schemas.REQUIRED_FILE_COLUMNS).cast("decimal(20,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.sum(digest).alias("digest")]
+
+
+def content_of(rows: DataFrame) -> str:
+    """A digest of the rows' twenty file columns; equal for the same rows in any order."""
+    return "{rows}-{digest}".format(**rows.agg(*_content_columns()).first().asDict())
 
 
 class RawTripsTable:
@@ -308,10 +375,13 @@ class RawTripsTable:
 
     A load counts once the load log names its folder, which happens last, so a
     load that stopped half way is invisible and is simply done again.  The log
-    also has each load's delivery (a digest of the files' paths, sizes and
-    times), so a new month under an old name is new, and its range of keys, so
-    keys are never given twice.  When the base files change, their largest key
-    is looked up once more.
+    knows each load by its delivery (a digest of the files' paths, sizes and times)
+    and by its content, so a new month under an old name is new and a file that
+    was merely copied again is not.
+
+    Each load reserves its range of keys before it writes, so loads that run at
+    the same time get different ones.  When the base files change, their largest
+    key is looked up once more.
     """
 
     def __init__(self, spark: SparkSession, base_paths: list[str], append_path: str):
@@ -319,6 +389,11 @@ class RawTripsTable:
         self.base_paths = list(base_paths)
         self.append_path = append_path
         self.log_path = f"{append_path}_log"
+        self.keys_path = f"{append_path}_keys"
+
+    @classmethod
+    def in_store(cls, store: TableStore, *base_paths: str) -> "RawTripsTable":
+        return cls(store.spark, list(base_paths), store.table_path(APPENDED_TRIPS))
 
     def base(self) -> DataFrame:
         parts = [conform(self.spark.read.parquet(p), schemas.RAW_TRIPS) for p in self.base_paths]
@@ -333,34 +408,63 @@ class RawTripsTable:
     def read(self, source_file: str | None = None) -> DataFrame:
         """The base rows and those of all loads, or of one file's deliveries only."""
         folders = [r["folder"] for r in self.load_log() if r["folder"] and source_file in (None, r["source_file"])]
-        return self.base().unionByName(self.read_loads(folders)) if folders else self.base()
+        trips = self.base().unionByName(self.read_loads(folders)) if folders else self.base()
+        return with_flag_type(trips, self.flag_type())
 
     def load_log(self) -> list:
         """The log's rows, one per load; rows without a folder are about the base."""
-        if not path_exists(self.spark, f"{self.log_path}/_SUCCESS"):
+        if not path_exists(self.spark, self.log_path):
             return []
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.log_path).collect()
 
     def _log(self, *entry) -> None:
-        self.spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def has_single_character_flag(self) -> bool:
-        return path_exists(self.spark, f"{self.append_path}_types/_SUCCESS")
+        """Add a row to the log: a file of its own, moved there whole, so that loads can end at the same time."""
+        name = uuid.uuid4().hex
+        written = f"{self.log_path}_entries/{name}"
+        self.spark.createDataFrame([entry], LOAD_LOG_SCHEMA).coalesce(1).write.parquet(written)
+        fs, log = _hadoop_fs(self.spark, self.log_path)
+        fs.mkdirs(log)
+        part = next(child for child in list_children(self.spark, written) if child.startswith("part-"))
+        rename_path(self.spark, f"{written}/{part}", f"{self.log_path}/entry-{name}.parquet")
+
+    def flag_type(self) -> str | None:
+        """The declared type of the store-and-forward flag, once it was set."""
+        return "char(1)" if path_exists(self.spark, f"{self.append_path}_types/_SUCCESS") else None
 
     def set_single_character_flag(self) -> None:
-        """From now on, loads with a longer store-and-forward flag fail."""
-        if not self.has_single_character_flag():
+        """From now on the flag is read as one character, and loads with a longer one fail."""
+        if self.flag_type() is None:
             types = self.spark.createDataFrame([("store_and_fwd_flag", "char(1)")], "column_name string, data_type string")
             types.coalesce(1).write.mode("append").parquet(f"{self.append_path}_types")
 
     def next_trip_id(self) -> int:
-        """A key above all that the base or any load has used (1 when empty)."""
+        """A key above all that the base or any load has used or reserved (1 when empty)."""
         log, base = self.load_log(), input_fingerprint(self.spark, self.base_paths)
         if not any(r["folder"] is None and r["delivery"] == base for r in log):
             top = self.base().agg(F.max("trip_id")).first()[0]
-            self._log(None, base, None, 1 if top is None else int(top) + 1, 0)
+            self._log(None, base, None, 1 if top is None else int(top) + 1, 0, None)
             log = self.load_log()
-        return max(r["first_trip_id"] + r["rows"] for r in log)
+        return max([r["first_trip_id"] + r["rows"] for r in log] + [end for _, end, _ in self._reserved()])
+
+    def _reserved(self) -> list[tuple[int, int, str]]:
+        """First key, end and name of every reserved range."""
+        names = [name.split("-") for name in list_children(self.spark, self.keys_path) if name.count("-") == 2]
+        return [(int(first), int(end), token) for first, end, token in names]
+
+    def reserve_keys(self, rows: int) -> int:
+        """The first of ``rows`` keys that no other load gets.
+
+        A range is an empty file whose name holds it.  Whoever then finds that another
+        range overlaps their own leaves it unused and takes a later one, so at most
+        one of two loads keeps it.
+        """
+        while True:
+            first, token = self.next_trip_id(), uuid.uuid4().hex
+            fs, path = _hadoop_fs(self.spark, f"{self.keys_path}/{first}-{first + rows}-{token}")
+            fs.create(path, False).close()
+            if all(end <= first or start >= first + rows or other == token for start, end, other in self._reserved()):
+                return first
+            time.sleep(random.random())
 
     def load_of(self, source_file: str, delivery: str) -> str | None:
         """The folder of a delivery's load, or None if it was not loaded."""
@@ -369,14 +473,20 @@ class RawTripsTable:
                 return row["folder"]
         return None
 
+    def contents_of(self, source_file: str) -> dict[str, str]:
+        """The folder of each load of a file name, by the digest of its content."""
+        return {r["content"]: r["folder"] for r in self.load_log() if r["folder"] and r["source_file"] == source_file}
+
     def append(self, df: DataFrame, source_file: str, delivery: str, first_trip_id: int) -> str:
         """Write one load to a new folder, then name it in the log; returns the folder."""
         folder = f"{self.append_path}/load-{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"
         rows = conform(df, schemas.RAW_TRIPS)
-        if self.has_single_character_flag():
+        if self.flag_type() is not None:
             flag = F.col("store_and_fwd_flag")
             longer = F.concat(F.lit("store_and_fwd_flag takes one character, not "), flag)
             rows = rows.withColumn("store_and_fwd_flag", F.when(F.char_length(flag) != 1, F.raise_error(longer)).otherwise(flag))
-        rows.write.parquet(folder)
-        self._log(source_file, delivery, folder, first_trip_id, self.read_loads([folder]).count())
+        written = Observation()
+        rows.observe(written, *_content_columns()).write.parquet(folder)
+        content = "{rows}-{digest}".format(**written.get)
+        self._log(source_file, delivery, folder, first_trip_id, written.get["rows"], content)
         return folder

@@ -8,7 +8,8 @@ are cut into batches.
 
 One small table names the batch folders, the waiting trips and the calendar.  It is
 replaced last, so readers see a batch's rows and hours together or not at all, and
-a batch that is replayed after a failure counts once.
+a batch that is replayed after a failure counts once.  After ``MOST_FILES`` batches
+their rows are written together.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tripstar.operators.facts import HourlyCalendar, fact_v2
 from tripstar.plans.warehouse import DROPOFF, PICKUP, HourlyWarehouse, staged_trips
 from tripstar.sources.tables import TableStore
 
+MOST_FILES = 20
 STATE = "batch long, facts array<string>, waiting string, lo timestamp_ntz, hi timestamp_ntz, first_key int"
 
 
@@ -52,7 +54,12 @@ class MergedWarehouse:
         rows, later = (self.store.new_location(f"{self.table}/{part}", kind="batch") for part in ("facts", "waiting"))
         fact_v2(pending, grown, self.built.dim_location, self.built.code_dims).write.parquet(rows)
         pending.where(~(grown.contains(PICKUP) & grown.contains(DROPOFF))).write.parquet(later)
-        state = (batch, [*facts, rows], later, grown.lo, grown.hi, grown.first_key)
+        facts = [*facts, rows]
+        if len(facts) > MOST_FILES:
+            together = self.store.spark.read.parquet(*facts)
+            facts = [self.store.new_location(f"{self.table}/facts", kind="batch")]
+            together.repartitionByRange("datetime_pickup_sk").sortWithinPartitions("datetime_pickup_sk").write.parquet(facts[0])
+        state = (batch, facts, later, grown.lo, grown.hi, grown.first_key)
         self.store.replace(f"{self.table}/state", self.store.spark.createDataFrame([state], STATE))
 
     def read(self) -> HourlyWarehouse:
