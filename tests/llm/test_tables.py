@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 from tests.llm.rows import SCHEMA, documents
 
-from tripstar.llm import chat_examples, hnsw, source_mix, warc
+from tripstar.llm import chat_examples, hnsw, jobs, source_mix, warc
 from tripstar.llm.storage import new_folder
 
 
@@ -117,3 +117,56 @@ def test_pipeline_stages_on_odd_documents(spark, tmp_path):
     kept = set(kept)
     assert {1, 2, 31, 32} <= kept and not kept & {3, 29, 33, 34, 35, 36}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_nearest_vectors_over_several_shards(spark):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(6000, 16)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    vectors = vectors.union(vectors.where("vec_id = 4000"))  # a repeated row
+    found = hnsw.nearest(vectors, vectors.where("vec_id % 100 = 0 AND vec_id != 4000"), 10, shard_size=400_000).collect()
+    hits = 0
+    for query in [i for i in range(0, 6000, 100) if i != 4000]:
+        apart = ((points.astype(float) - points[query].astype(float)) ** 2).sum(1)
+        best = [i for i in np.argsort(apart) if i != query][:10]
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(best))
+    assert hits >= 0.9 * 590
+
+
+def test_records_linked_in_chains_are_one_capture(spark):
+    # Made-up records: metadata names the request, which names the response; another names two at once.
+    rows = [("response", "R", []), ("request", "Q", ["R"]), ("metadata", "M", ["Q"]), ("response", "S", ["P"]), ("request", "P", []),
+            ("metadata", "N", ["S"]), ("response", "T", []), ("request", "U", []), ("metadata", "V", ["T", "U"]), ("response", "X", []),
+            ("response", "X", []), ("metadata", "Y", ["gone"])]
+    records = spark.createDataFrame(rows, "record_type string, record_id string, concurrent_to array<string>")
+    found = {
+        r.capture_id: (r.response and r.response.record_id, [x.record_id for x in r.requests], [x.record_id for x in r.metadata])
+        for r in warc.captures(records).collect()
+    }
+    assert found == {"R": ("R", ["Q"], ["M"]), "S": ("S", ["P"], ["N"]), "T": ("T", ["U"], ["V"]), "X": ("X", [], []), "gone": (None, [], ["Y"])}
+
+
+def test_words_taken_are_counted_per_row(spark, tmp_path):
+    texts = [(i % 40 if i % 9 else None, "word " * (5 + i % 11), f"s{i % 3}") for i in range(900)]  # repeated and missing ids
+    spark.createDataFrame(texts, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.mixed_sources(spark, str(tmp_path)).collect()
+    assert len(rows) == 900 and all(r.taken <= 3 * r.size and r.taken % r.size == 0 for r in rows)
+    for source in ("s0", "s1", "s2"):
+        mine = [r for r in rows if r.source == source]
+        assert mine[0].source_size == sum(r.size for r in mine)
+        # Rows that share an id are drawn together, so a source can be off by one id's words.
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 400
+
+
+def test_columns_named_like_those_of_the_jobs(spark, tmp_path):
+    import corpus_pipeline
+
+    docs, _ = documents(spark)
+    docs = docs.selectExpr("doc_id", "text", "lang", "source", "n_chars", "'a' found", "'b' mix_size", "'c' quality", "'d' doc", "'e' result", "'f' label")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "nothing of this is in any text at all, it is made up")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert jobs.document_quality(spark, str(tmp_path)).count() == docs.count()
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {tuple(r)[5:] for r in docs.collect()} == {("a", "b", "c", "d", "e", "f")}

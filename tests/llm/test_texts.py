@@ -209,3 +209,18 @@ def test_empty_tables(spark):
     labelled = docs.selectExpr("*", "1 AS good")
     scores = {r[0] for r in some.select(quality.learn(labelled, label="good").score()).collect()}
     assert all(abs(score - 0.5) < 0.2 for score in scores)
+
+
+@pytest.mark.parametrize("words", [5, 20])
+def test_an_inserted_word_moves_only_the_cuts_near_it(words):
+    text = sentence(77, 600).split()
+    longer = [*text[:300], "inserted", *text[300:]]
+
+    def chunks(text, gap):
+        found = passages.Chunks([gap.join(text).encode()], words)
+        return {(int(a), int(c)): int(first) for a, c, first in zip(found.anchors, found.contents, found.first)}
+
+    before, after = chunks(text, " "), chunks(longer, "\n ")
+    assert len(before) > 600 / words
+    assert all(300 - 3 * words < before[chunk] < 300 + 3 * words for chunk in before.keys() - after.keys())
+    assert len(before.keys() - after.keys()) <= 8

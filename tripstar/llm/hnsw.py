@@ -4,28 +4,34 @@ Equal vectors are indexed once.  The distinct ones are dealt to shards of a
 bounded size, and each shard gets its own hierarchical navigable small-world
 graph: every vector is linked to near ones in different directions, and a part of
 them again in sparser layers above, where a search starts.  A shard's index is
-one table row of flat arrays.  Queries come in blocks; each block is searched in
-every shard, and the shards' nearest are merged.
+one file of flat arrays on shared storage.  One task reads it, once, and searches it for
+all queries as they stream past; the shards' nearest are merged.  Shards are as large as
+a task's memory allows, so that queries meet few of them.
 
 The graphs are built and searched for many vectors at once, with array
 operations.  Distances in the result are Euclidean, in double precision.
 
 Defined cases: vectors that are null, zero, empty or hold null or non-finite
 components take no part; vectors are compared with those of their own length
-only; a query is never its own neighbour; equal distances go by id.
+only; a query is never its own neighbour; equal distances go by id.  Rows that share an
+id are vectors of their own, so an id can be found twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from io import BytesIO
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm.storage import stored
+from tripstar.llm.storage import new_folder, read_file, stored, write_file
 
-SHARD_ROWS = 8192
-QUERY_ROWS = 2048
+#: Part of a task's share of executor memory that a shard's vectors and links take.
+SHARD_SHARE = 1 / 64
 LINKS = 16  # per vector and layer; twice as many in the lowest
 BREADTH = 64  # vectors that a search keeps in view
 TOGETHER = 256  # vectors inserted or searched at once
@@ -160,17 +166,39 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float32)
 
 
-def _index_shard(part: pd.DataFrame) -> pd.DataFrame:
-    part = part.sort_values("vec_id").sample(frac=1, random_state=0)
-    vectors = _matrix(part["embedding"])
-    links = build(vectors)
-    row = {"dims": part["dims"].iloc[0], "shard": part["shard"].iloc[0], "layers": len(links)}
-    row |= {"ids": part["vec_id"].to_numpy(np.int64).tobytes(), "vectors": vectors.tobytes(), "links": links.tobytes()}
-    return pd.DataFrame([row])
+def shard_bytes(spark: SparkSession) -> int:
+    """Size of the vectors and links of one shard, from the memory that executors have for each task."""
+    conf, jvm = spark.sparkContext.getConf(), spark.sparkContext._jvm
+    memory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(conf.get("spark.executor.memory", "1g"))
+    return int(memory / int(conf.get("spark.executor.cores", "1")) * SHARD_SHARE)
+
+
+def _index_shard(folder: str):
+    """Writes the graph of one shard's vectors to a file."""
+
+    def write(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("vec_id").sample(frac=1, random_state=0)
+        vectors = _matrix(part["embedding"])
+        np.savez(content := BytesIO(), ids=part["vec_id"].to_numpy(np.int64), vectors=vectors, links=build(vectors))
+        write_file(f"{folder}/{part['dims'].iloc[0]}-{part['shard'].iloc[0]}.npz", content.getvalue())
+        return part[["dims", "shard"]][:1]
 
+    return write
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int, *, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """query_id, rank, vec_id and score of the ``count`` nearest vectors found for each query."""
+
+def nearest(
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int,
+    *,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    shard_size: int | None = None,
+) -> DataFrame:
+    """query_id, rank, vec_id and score of the ``count`` nearest vectors found for each query.
+
+    ``shard_size`` is the bytes of vectors and links in one shard; by default it follows from executor memory.
+    """
 
     def usable(df: DataFrame) -> DataFrame:
         df = df.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).alias("embedding"))
@@ -183,31 +211,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int, *, key: str = "v
     rows = rows.withColumn("first_id", F.min("vec_id").over(Window.partitionBy("embedding")))
     rows = stored(rows.withColumn("dims", F.size("embedding")), "vectors")
     distinct = rows.where("copy = 1").select("dims", "vec_id", "embedding")
-    shards = distinct.count() // SHARD_ROWS + 1
+    size = distinct.agg(F.sum(4 * (F.col("dims") + 4 * LINKS))).first()[0] or 0
+    shards = size // (shard_size or shard_bytes(vectors.sparkSession)) + 1
     distinct = distinct.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    schema = "dims int, shard long, layers int, ids binary, vectors binary, links binary"
-    index = stored(distinct.groupBy("dims", "shard").applyInPandas(_index_shard, schema), "vector-index")
-
-    asked = usable(queries).withColumn("dims", F.size("embedding"))
-    blocks = asked.count() // QUERY_ROWS + 1
-    asked = asked.groupBy("dims", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-    asked = asked.agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("embedding").alias("queries"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-
-    def find(part: pd.DataFrame) -> pd.DataFrame:
-        row = part.iloc[0]
-        ids = np.frombuffer(row["ids"], np.int64)
-        points = np.frombuffer(row["vectors"], np.float32).reshape(len(ids), -1)
-        links = np.frombuffer(row["links"], np.int32).reshape(row["layers"], len(ids), -1)
-        queries = np.stack(row["queries"])
-        found = search(points, links, queries.astype(np.float32), count + 1)
-        which, place = np.nonzero(found >= 0)
-        found = found[which, place]
-        apart = np.sqrt(((points[found].astype(np.float64) - queries[which].astype(np.float64)) ** 2).sum(axis=1))
-        return pd.DataFrame({"query_id": np.asarray(row["query_ids"])[which], "first_id": ids[found], "score": apart})
-
-    found = index.join(asked, ["dims", "shard"]).groupBy("dims", "shard", "block")
-    found = found.applyInPandas(find, "query_id long, first_id long, score double")
+    folder = new_folder(vectors.sparkSession, "vector-index")
+    index = stored(distinct.groupBy("dims", "shard").applyInPandas(_index_shard(folder), "dims int, shard long"), "shards")
+
+    asked = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding", F.size("embedding").alias("dims"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, shard = None, {}
+        for batch in batches:
+            part = batch.to_pandas()
+            for place, some in part.groupby(["dims", "shard"], sort=False):
+                if place != loaded:
+                    loaded, shard = place, dict(np.load(BytesIO(read_file(f"{folder}/{place[0]}-{place[1]}.npz"))))
+                queries = np.stack(some["embedding"].to_numpy())
+                found = search(shard["vectors"], shard["links"], queries.astype(np.float32), count + 1)
+                which, at = np.nonzero(found >= 0)
+                found = found[which, at]
+                apart = shard["vectors"][found].astype(np.float64) - queries[which].astype(np.float64)
+                columns = {"query_id": some["query_id"].to_numpy()[which], "first_id": shard["ids"][found]}
+                yield pa.RecordBatch.from_pydict(columns | {"score": np.sqrt((apart**2).sum(axis=1))})
+
+    # A row per query and shard, each shard's together.
+    asked = asked.join(F.broadcast(index), "dims").repartition(index.count() or 1, "dims", "shard").sortWithinPartitions("dims", "shard")
+    found = asked.select("query_id", "embedding", "dims", "shard").mapInArrow(find, "query_id long, first_id long, score double")
     merged = Window.partitionBy("query_id").orderBy("score", "first_id")
     found = found.withColumn("rank", F.row_number().over(merged)).where(F.col("rank") <= count + 1).drop("rank")
     found = found.join(rows.select("first_id", "vec_id"), "first_id").where("vec_id != query_id")

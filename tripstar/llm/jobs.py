@@ -87,14 +87,15 @@ def cycling_weights(sources: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
-    docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    row = F.monotonically_increasing_id().alias("row")  # tells rows apart that share an id; fixed once stored
+    docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"), row)
     docs = stored(docs, "sizes")
     mixed, sources = source_mix.mix(docs, cycling_weights(docs), size="size", repeats=3)
-    copies = mixed.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    copies = mixed.groupBy("row").agg(F.count("*").alias("copies"))
     sources = sources.select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
     return (
         docs.join(sources, F.col("source").eqNullSafe(F.col("of")))
-        .join(copies, "doc_id", "left")
+        .join(copies, "row", "left")
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"), "source")
     )
 
@@ -137,8 +138,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted quality of every document; a third of them is held out from learning."""
     docs = table(spark, folder, "documents").withColumn("held_out", held_out("doc_id", 3, 1))
-    labels = table(spark, folder, "labels").select("doc_id", "quality")
-    scores = quality.learn(docs.where("NOT held_out").join(labels, "doc_id"), label="quality").score()
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    known = docs.where("NOT held_out").select("doc_id", "text", "n_chars").join(labels, "doc_id")
+    scores = quality.learn(known, label="label").score()
     scored = docs.select("doc_id", "held_out", scores.alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 

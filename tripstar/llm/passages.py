@@ -1,10 +1,12 @@
 """Passages that repeat across documents, by content-defined chunks.
 
 A passage is repeated where another document holds the same ``min_words`` words in a
-row.  The sequences of that length are dealt to chunks by their content: each belongs
-to the run of ``ANCHOR_WORDS`` words in it whose rolling hash is smallest.  Equal
-sequences so have equal anchors, whatever is around them, and a chunk is the stretch
-of text whose sequences share one anchor.
+row.  A gear hash rolls over the text, with white space reduced to single spaces, and
+sums up the last few bytes.  Each sequence of ``min_words`` words is cut at that end of a
+word in it where the hash is smallest, and a chunk is the stretch of text whose
+sequences share a cut.  What the hash sees lies within the sequence, so equal sequences
+have equal cuts, whatever is around them, and an inserted word moves only the cuts
+near it.  The words before a cut are its anchor, by which chunks are compared.
 
 Anchors that several documents have are looked at closer.  If all their chunks are
 equal, the documents share them whole.  If not, each sequence of these chunks is
@@ -40,7 +42,7 @@ ANCHOR_WORDS = 8
 LONG_WORD = 64
 #: Bytes of text that are looked at together.
 BLOCK_BYTES = 1 << 18
-GEAR = np.random.default_rng(3).integers(1 << 16, size=256, dtype=np.uint16)
+GEAR = np.random.default_rng(3).integers(1 << 32, size=256, dtype=np.uint32)
 FACTOR = 0x9E3779B97F4A7C15
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: First two bytes of characters that are words of their own: South-East Asian scripts, kana, ideographs, wide forms.
@@ -51,19 +53,20 @@ for _first, _last in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def gear_hash(content: np.ndarray) -> np.ndarray:
-    """At every byte, the sum of the gear values of the last 16 bytes, each shifted by its distance."""
-    rolling = GEAR[content]
-    for step in (1, 2, 4, 8):
-        rolling[step:] += rolling[:-step] << np.uint16(step)
+def gear_hash(content: np.ndarray, shift: int = 2) -> np.ndarray:
+    """At every byte, the sum of the gear values of the last ``32 / shift`` bytes, each moved up by its distance."""
+    rolling, step = GEAR[content], 1
+    while step * shift < 32:
+        rolling[step:] += rolling[:-step] << np.uint32(step * shift)
+        step *= 2
     return rolling
 
 
 def _cuts(run: np.ndarray) -> np.ndarray:
     """Where to cut a long run of bytes: at characters whose gear hash is below those of the four bytes on each side."""
-    rolling = np.where(run & 0xC0 == 0x80, 1 << 16, gear_hash(run).astype(np.int32))
+    rolling = np.where(run & 0xC0 == 0x80, 1 << 32, gear_hash(run).astype(np.int64))
     middle = rolling[4:-4]
-    lowest = middle < 1 << 16
+    lowest = middle < 1 << 32
     for step in (-4, -3, -2, -1, 1, 2, 3, 4):
         lowest &= middle < rolling[4 + step : len(rolling) - 4 + step]
     return np.flatnonzero(lowest) + 4
@@ -122,9 +125,21 @@ def sequences(words: np.ndarray, n: int) -> np.ndarray:
     return _mixed(total)
 
 
-def _anchors(grams: np.ndarray, window: int) -> np.ndarray:
+def gear_at_word_ends(content: np.ndarray, starts: np.ndarray, stops: np.ndarray, words: int) -> np.ndarray:
+    """The gear hash at the end of every word, over a few bytes that lie within the last ``words`` words.
+
+    Every word counts with one space before it, so ``words`` words have twice as many bytes or more.
+    """
+    sizes = stops - starts + 1
+    ends = np.cumsum(sizes)
+    spaced = content[np.arange(ends[-1]) + np.repeat(starts - 1 - ends + sizes, sizes)]
+    spaced[ends - sizes] = 32
+    return gear_hash(spaced, max(2, 1 << (16 // words - 1).bit_length()))[ends - 1]
+
+
+def _cut_places(hashes: np.ndarray, window: int) -> np.ndarray:
     """Position of the smallest hash in every window, the first of equal ones."""
-    lowest, width = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64), 1
+    lowest, width = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), 1
     while width < window:
         step = min(width, window - width)
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -160,7 +175,8 @@ class Chunks:
             return
         words, k = word_digests(joined, self.starts, self.stops), min(ANCHOR_WORDS, n)
         grams, self.sequences = sequences(words, k), sequences(words, n)
-        at = _anchors(grams, n - k + 1)
+        hashes = gear_at_word_ends(np.frombuffer(joined, np.uint8), self.starts, self.stops, k)
+        at = _cut_places(hashes[k - 1 :], n - k + 1)
         within = self.owners[: len(at)] == self.owners[n - 1 :]
         edges = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (within[1:] != within[:-1])))
         whole = within[edges]

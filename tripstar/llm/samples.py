@@ -12,7 +12,7 @@ def labelled_sample(docs: DataFrame, label: str, key: str, rows_per_label: int)
     The rows with the smallest hash of their key are taken.  Counts per label tell
     below which hash they lie, so only about twice as many keys are ranked as are
     taken, however large the table is.  The rows are then picked by a broadcast of
-    the chosen keys.
+    the chosen keys, and rows that share a key give one.
     """
     chosen = docs.select(F.col(key).alias("chosen"), F.col(label).alias("chosen_label"))
     chosen = chosen.where("chosen IS NOT NULL AND chosen_label IS NOT NULL")
@@ -22,4 +22,5 @@ def labelled_sample(docs: DataFrame, label: str, key: str, rows_per_label: int)
     near = near.where(F.col("place") * F.col("n") <= 2 * rows_per_label + 50)
     order = Window.partitionBy("chosen_label").orderBy("place", "chosen")
     chosen = near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_label)
-    return docs.join(F.broadcast(chosen.select("chosen").distinct()), F.col(key) == F.col("chosen"), "left_semi")
+    rows = docs.join(F.broadcast(chosen.select("chosen").distinct()), F.col(key) == F.col("chosen"), "left_semi")
+    return rows.groupBy(F.col(key).alias("chosen")).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")

@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.storage import stored
 
+#: Blocks that the documents fall into at most, about; a larger corpus has larger blocks.
+MOST_BLOCKS = 1 << 20
 #: Rows up to which a table of sources or blocks is sent to every executor.
 BROADCAST_ROWS = 200_000
 
@@ -103,7 +105,7 @@ def mix(
     key: str = "doc_id",
     source: str = "source",
     block_words: int = 250_000,
-    shard_blocks: int = 32,
+    shard_blocks: int = 8,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """The mixed rows, and (source, size, weight, target) per source.
@@ -121,7 +123,7 @@ def mix(
     sources = source_targets(sizes, repeats).withColumns(
         {
             "source_no": F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())).cast("long"),
-            "blocks": F.ceil(F.col("size") / block_words),
+            "blocks": F.ceil(F.col("size") / F.greatest(F.lit(block_words), F.sum("size").over(Window.partitionBy()) / MOST_BLOCKS)),
             "full": F.floor(F.coalesce(F.try_divide("target", "size"), F.lit(0))),
         }
     )
@@ -152,7 +154,9 @@ def mix(
     draws = stored(draws.withColumn("draw", F.row_number().over(shuffled).cast("long")), "draws")
 
     quotas = draws.groupBy("source_no").agg(F.count("*").alias("quota"))
-    n_draws = draws.count()
+    n_draws, words = draws.count(), sources.agg(F.sum("size")).first()[0] or 0
+    # Larger blocks make shards of fewer, so that a shard's size stays the same as long as it can.
+    shard_blocks = max(1, round(shard_blocks * block_words / max(block_words, words / MOST_BLOCKS)))
     dealt = split_quotas(quotas, max(1, ceil(n_draws / shard_blocks)), seed)
     until = F.sum("quota").over(Window.partitionBy("source_no").orderBy("shard"))
     dealt = dealt.withColumn("until", until).select(
@@ -171,5 +175,9 @@ def mix(
 
 
 def arranged(mixed: DataFrame) -> DataFrame:
-    """The mix with each shard's rows together, in their shuffled order."""
-    return mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_order")
+    """The mix with each shard's rows together, in their shuffled order.
+
+    With a fixed number of partitions the shards stay apart, so that many tasks can read them.
+    """
+    partitions = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return mixed.repartition(partitions, "mix_shard").sortWithinPartitions("mix_shard", "mix_order")

@@ -14,8 +14,7 @@ stored fingerprint, however many documents there are.  ``read_tokens`` does that
 for a table of keys; ``TokenStore.get`` for a single one.
 
 Defined cases: a null or empty text has only the end id.  Rows that share a key
-lie next to each other and are found together, as one run of ids; if the order is
-not by key, each is a run of its own, and all are found.  Rows whose key is null are written, first, but can't be looked up.  Keys that were never
+are runs of their own, and all are found.  Rows whose key is null are written, first, but can't be looked up.  Keys that were never
 written are not found, but for one in four billion that matches a fingerprint.
 """
 
@@ -188,11 +187,8 @@ def write_tokens(
             for doc, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encode(content.as_py() or "") + end
                 file.write(ids)
-                if by_key and keys and keys[-1] == doc:
-                    lengths[-1] += len(ids)
-                else:
-                    keys.append(doc)
-                    lengths.append(len(ids))
+                keys.append(doc)
+                lengths.append(len(ids))
         if file:
             file.publish()
             tokens = np.array(lengths, np.int64) // np.dtype(dtype).itemsize

@@ -4,9 +4,9 @@
 page, each a gzip member of its own.  Of pages with the same large enough content
 one keeps it; the others' records are revisits, which repeat its digest and name
 its record.  ``read_records`` streams any archives, record by record.
-``captures`` joins the records that belong together: the others name the response
-or revisit in their WARC-Concurrent-To field, and one nested row per capture
-holds them all.
+``captures`` joins the records that belong together: records name others of their
+capture in WARC-Concurrent-To fields, directly or through a third one, and one nested
+row per capture holds them all.
 
 Defined cases: a null page text is an empty payload; characters that can't stand
 in a header are percent-encoded in URLs, and a null URL is left out.  Rows that
@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.components import connected_components
 from tripstar.llm.storage import WholeFile, file_system, stored
 
 LEVEL = 4  # of compression
@@ -43,7 +44,8 @@ FIELDS = {
     "WARC-Date": "date",
     "WARC-Payload-Digest": "digest",
 }
-RECORD = ", ".join(f"{name} string" for name in FIELDS.values()) + ", payload binary, payload_bytes long"
+RECORD = ", ".join(f"{name} {'array<string>' if name == 'concurrent_to' else 'string'}" for name in FIELDS.values())
+RECORD += ", payload binary, payload_bytes long"
 
 
 def _record_id(kind: str, page: int, digest: str) -> str:
@@ -121,10 +123,12 @@ def _records(stream: io.BufferedIOBase) -> Iterator[dict]:
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue  # the blank lines between records
-        fields = {}
+        fields, linked = {}, []
         while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.strip().lower()] = value.strip()
+            if name.strip().lower() == "warc-concurrent-to":  # the one field that may be repeated
+                linked.append(value.strip())
         payload = stream.read(int(fields.get("content-length") or 0))
         size = len(payload)
         if "application/http" in fields.get("content-type", ""):
@@ -136,7 +140,7 @@ def _records(stream: io.BufferedIOBase) -> Iterator[dict]:
         row = {name: fields.get(field.lower()) for field, name in FIELDS.items()}
         if (row["digest"] or "").startswith("sha1:"):
             row["digest"] = b32decode(row["digest"][5:].upper()).hex()
-        yield row | {"payload": payload, "payload_bytes": size}
+        yield row | {"concurrent_to": linked, "payload": payload, "payload_bytes": size}
 
 
 def read_records(archives: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ def read_records(archives: DataFrame) -> DataFrame:
     payload is the body of HTTP messages, else the record's whole block; digest
     is the SHA-1 that the record states, in hexadecimal.
     """
-    text = [pa.field(name, pa.string()) for name in FIELDS.values()]
+    text = [pa.field(name, pa.list_(pa.string()) if name == "concurrent_to" else pa.string()) for name in FIELDS.values()]
     kind = pa.schema([*text, pa.field("payload", pa.binary()), pa.field("payload_bytes", pa.int64())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +171,25 @@ def read_records(archives: DataFrame) -> DataFrame:
     return paths.repartition(max(1, paths.count()), paths.columns[0]).mapInArrow(read, RECORD)
 
 
+def _renamed(records: DataFrame) -> DataFrame:
+    """(node, component) for captures that go by several record ids, because records are linked in chains.
+
+    Usually every record names the response, or is it, and there are none.
+    """
+    ids = stored(records.select("record_id", F.coalesce(F.get("concurrent_to", F.lit(0)), "record_id").alias("name"), "concurrent_to"), "record-ids")
+    more = ids.where("size(concurrent_to) > 1").select("name", F.explode("concurrent_to").alias("other"))
+    used = ids.where("name != record_id").select("name").union(more.select("other")).distinct().withColumnRenamed("name", "used")
+    chained = ids.where("name != record_id").join(used, F.col("record_id") == F.col("used"), "left_semi")
+    links = more.union(chained.select("name", "record_id")).where("name != other").distinct()
+    return connected_components(links)
+
+
 def captures(records: DataFrame) -> DataFrame:
     """One row per capture: capture_id, response, requests and metadata.
 
-    ``response`` is the response or revisit record, the other two are lists; all
-    have the columns of ``records``, which meet on the response's record id.
+    ``response`` is the response or revisit record, whose id is the capture's, and the
+    other two are lists; all have the columns of ``records``.  Records meet that are linked
+    in any number of steps.
     """
 
     def those(condition: Column) -> Column:
@@ -179,9 +197,12 @@ def captures(records: DataFrame) -> DataFrame:
 
     kind = F.col("record_type")
     parts = records.where(kind.isin("request", "response", "revisit", "metadata"))
-    parts = parts.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
+    parts = parts.withColumn("capture_name", F.coalesce(F.get("concurrent_to", F.lit(0)), "record_id"))
+    parts = parts.join(_renamed(parts.select(records.columns)), F.col("capture_name") == F.col("node"), "left")
+    parts = parts.groupBy(F.coalesce("component", "capture_name").alias("name")).agg(
         those(kind.isin("response", "revisit")).alias("responses"),
         those(kind == "request").alias("requests"),
         those(kind == "metadata").alias("metadata"),
     )
-    return parts.select("capture_id", F.get("responses", F.lit(0)).alias("response"), "requests", "metadata")
+    response = F.get("responses", F.lit(0))
+    return parts.select(F.coalesce(response["record_id"], "name").alias("capture_id"), response.alias("response"), "requests", "metadata")
