@@ -12,18 +12,23 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm import decontaminate, jobs, language_id, simhash, source_mix
 from tripstar.llm.storage import stored
 
 
+def with_result(docs: DataFrame, result: Column) -> DataFrame:
+    """Whole documents as the column ``doc``, next to ``result``, so that no column of theirs is in the way."""
+    return docs.select(F.struct("*").alias("doc"), result.alias("result"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts in no known language or between two; where lang is missing, fill it in."""
-    found = docs.withColumn("found", language_id.learn(docs).predict())
-    known = found.where("NOT found.ambiguous")
-    return known.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+    known = with_result(docs, language_id.learn(docs).predict()).where("NOT result.ambiguous")
+    lang = F.coalesce("doc.lang", "result.lang")
+    return known.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,15 +49,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    found = docs.withColumn("found", decontaminate.benchmark_overlap(jobs.table(spark, folder, "benchmark")))
-    return found.where("found.n_hit = 0").select(docs.columns)
+    found = with_result(docs, decontaminate.benchmark_overlap(jobs.table(spark, folder, "benchmark")))
+    return found.where("result.n_hit = 0").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents to the sources' weights, and shuffle them into shards."""
-    sized = docs.withColumn("mix_size", jobs.word_count("text"))
-    mixed, _ = source_mix.mix(sized, jobs.cycling_weights(docs), size="mix_size", repeats=3)
-    return source_mix.arranged(mixed).select(docs.columns)
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", jobs.word_count("text").alias("size"))
+    mixed, _ = source_mix.mix(sized, jobs.cycling_weights(docs), size="size", repeats=3)
+    return source_mix.arranged(mixed).select("doc.*")
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
