@@ -83,8 +83,6 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         segment = range(BITS * i // segments, BITS * (i + 1) // segments)
         mask = sum(1 << bit for bit in segment)
         variants += [F.col("print").bitwiseAND(F.lit(_signed(mask & ~(1 << bit)))) for bit in segment]
-    # Each row becomes 64 or more: a fixed number of partitions keeps the few bytes of input from ending in few tasks.
-    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     index = prints.select("id", "print", F.posexplode(F.array(*variants)).alias("bit", "rest"))
     sizes = index.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(index.join(sizes, ["bit", "rest"]), "shared-variants")
