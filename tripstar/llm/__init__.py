@@ -9,6 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The functions that tasks run travel with the job.  Only token shards need this package on
-# the executors, where its encoder stays loaded from one task to the next.
+# The functions that tasks run travel with the job, so executors need no copy of this package.
+# Where they have one, token shards are written faster: its encoder stays loaded between tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -25,6 +25,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
+from importlib.util import find_spec
 
 import numpy as np
 import pandas as pd
@@ -93,11 +94,20 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def worker_encoder(path: str, dtype: str) -> WordEncoder:
+def kept_encoder(path: str, dtype: str) -> WordEncoder:
     """This Python worker's encoder, which keeps the words that earlier tasks have met."""
     return WordEncoder(path, dtype)
 
 
+def task_encoder(path: str, dtype: str) -> WordEncoder:
+    """The worker's kept encoder, or a new one where workers lack this package; both give the same ids."""
+    if not find_spec("tripstar"):
+        return WordEncoder(path, dtype)
+    from tripstar.llm import token_store  # the worker's own copy, which stays loaded between tasks
+
+    return token_store.kept_encoder(path, dtype)
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """A folder written by ``write_tokens``."""
@@ -180,7 +190,7 @@ def write_tokens(
     store = TokenStore(folder, dtype, 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = worker_encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
+        encode, end = task_encoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
         shard, file, keys, lengths = TaskContext.get().partitionId(), None, [], []
         for batch in batches:
             file = file or WholeFile(store.shard(shard))
