@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tripstar.operators.dimensions import code_dimensions
 from tripstar.operators.quality import QualityCheckFailed
@@ -34,6 +37,19 @@ def test_a_failed_check_publishes_nothing(spark, small_dir, tmp_path):
     assert store.read(f"{V2}/dim_vendor").count() == 4
 
 
+def test_a_null_in_a_required_column_publishes_nothing(spark, small_dir, tmp_path):
+    sources, store = TripSources(spark, small_dir), TableStore(spark, str(tmp_path / "store"))
+    built = hourly_warehouse(spark, sources.raw_trips(), sources.zones())
+    one = built.fact.agg(F.min("trip_sk")).first()[0]
+    bad = replace(built, fact=built.fact.withColumn("vendor_sk", F.when(F.col("trip_sk") != one, F.col("vendor_sk"))))
+    with pytest.raises(QualityCheckFailed, match="fact_taxi_trips.vendor_sk"):
+        store_hourly_warehouse(store, bad, V2, "f1")
+    assert not store.exists(f"{V2}/fact_taxi_trips")
+    # Without any trip there is nothing to object to.
+    none = hourly_warehouse(spark, sources.raw_trips().where("fare_amount < -1000000"), sources.zones())
+    assert store_hourly_warehouse(store, none, V2, "f2").fact.count() == 0
+
+
 def test_reports_rebuild_after_a_stop_between_tables(spark, small_dir):
     built = hourly_jobs.reporting_warehouse(spark, small_dir)
     store = TableStore.for_source(spark, small_dir)

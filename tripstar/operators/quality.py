@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +85,32 @@ def not_null_violations(checks: list[tuple[str, DataFrame, list[str]]]) -> DataF
     return _union(frames)
 
 
+def count_nulls(df: DataFrame, columns: list[str]) -> tuple[DataFrame, Observation]:
+    """``df``, and the nulls that its first use meets in each column; so a load checks a table while writing it."""
+    nulls = Observation()
+    return df.observe(nulls, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), nulls
+
+
+def require_no_nulls(counted: dict[str, Observation]) -> None:
+    """Raise ``QualityCheckFailed`` if a table that was written after ``count_nulls`` has nulls.
+
+    A part that is written again after a failure can count twice, so only zero is exact.
+    """
+    bad = {f"{table}.{column}": n for table, nulls in counted.items() for column, n in _observed(nulls).items() if n}
+    if bad:
+        raise QualityCheckFailed(f"required columns: {bad}")
+
+
+def _observed(metrics: Observation) -> dict[str, int]:
+    """What was observed; nothing if Spark saw that there are no rows and left the observing step out."""
+    try:
+        return metrics.get
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error.java_exception):
+            raise
+        return {}
+
+
 def foreign_key_violations(fact: DataFrame, references: list[tuple[str, DataFrame, str, bool]]) -> DataFrame:
     """Per fact key column: non-null keys absent from the referenced dimension.
 

@@ -26,8 +26,9 @@ from tripstar.operators.dimensions import (
 from tripstar.operators.facts import HourlyCalendar, fact_v1, fact_v2
 from tripstar.operators.locations import keep_valid_locations
 from tripstar.operators.quality import (
+    count_nulls,
     foreign_key_violations,
-    not_null_violations,
+    require_no_nulls,
     require_no_violations,
     unique_key_violations,
 )
@@ -298,22 +299,24 @@ def store_hourly_warehouse(store: TableStore, warehouse: HourlyWarehouse, layer:
                            fingerprint: str | None = None) -> HourlyWarehouse:
     """Write the dimensions and the fact, check keys, then publish them.
 
-    Tables are staged first; unique-key and not-null checks run on the
-    staged files, and a violation stops the load before anything is
-    published, leaving the previous version in place.  The manifest,
+    Tables are staged first.  Nulls in required columns are counted while they
+    are written, repeated keys on the staged files, and a violation stops the load
+    before anything is published, leaving the previous version in place.  The manifest,
     written last, records the build's versions and the fingerprint of the
     inputs it was built from.
     """
     # Sorting each fact file by pickup hour (a local sort, no shuffle) keeps
     # row-group statistics of the key tight, so date windows skip row groups.
     fact = warehouse.fact.sortWithinPartitions("datetime_pickup_sk")
-    staged = _stage_all(store, layer, {**warehouse.dimensions(), "fact_taxi_trips": fact})
+    written, nulls = {**warehouse.dimensions(), "fact_taxi_trips": fact}, {}
+    for name, table, required in hourly_not_null_checks(written):
+        written[name], nulls[name] = count_nulls(table, required)
+    staged = _stage_all(store, layer, written)
+    require_no_nulls(nulls)
     spark = store.spark
     tables = {name: spark.read.parquet(location) for name, location in staged.items()}
-    _run_checks([
-        (unique_key_violations(hourly_key_checks(tables) + _zone_key(warehouse.zones)), "violations", "unique keys"),
-        (not_null_violations(hourly_not_null_checks(tables)), "null_rows", "required columns"),
-    ])
+    keys = hourly_key_checks(tables) + _zone_key(warehouse.zones)
+    require_no_violations(unique_key_violations(keys), "violations", "unique keys")
     locations = _publish_all(store, layer, staged)
     _write_manifest(store, layer, locations, fingerprint, warehouse.calendar)
     built = _from_locations(spark, warehouse.calendar, locations)
