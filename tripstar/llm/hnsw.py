@@ -162,10 +162,6 @@ def search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, count: i
     return np.concatenate(out)
 
 
-def _matrix(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_numpy()).astype(np.float32)
-
-
 def shard_bytes(spark: SparkSession) -> int:
     """Size of the vectors and links of one shard, from the memory that executors have for each task."""
     conf, jvm = spark.sparkContext.getConf(), spark.sparkContext._jvm
@@ -178,8 +174,9 @@ def _index_shard(folder: str):
 
     def write(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("vec_id").sample(frac=1, random_state=0)
-        vectors = _matrix(part["embedding"])
-        np.savez(content := BytesIO(), ids=part["vec_id"].to_numpy(np.int64), vectors=vectors, links=build(vectors))
+        vectors = np.stack(part["embedding"].to_numpy())  # as precise as the column
+        links = build(vectors.astype(np.float32, copy=False))
+        np.savez(content := BytesIO(), ids=part["vec_id"].to_numpy(np.int64), vectors=vectors, links=links)
         write_file(f"{folder}/{part['dims'].iloc[0]}-{part['shard'].iloc[0]}.npz", content.getvalue())
         return part[["dims", "shard"]][:1]
 
@@ -220,14 +217,15 @@ def nearest(
     asked = usable(queries).select(F.col("vec_id").alias("query_id"), "embedding", F.size("embedding").alias("dims"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, shard = None, {}
+        loaded, shard, single = None, {}, None
         for batch in batches:
             part = batch.to_pandas()
             for place, some in part.groupby(["dims", "shard"], sort=False):
                 if place != loaded:
                     loaded, shard = place, dict(np.load(BytesIO(read_file(f"{folder}/{place[0]}-{place[1]}.npz"))))
+                    single = shard["vectors"].astype(np.float32, copy=False)
                 queries = np.stack(some["embedding"].to_numpy())
-                found = search(shard["vectors"], shard["links"], queries.astype(np.float32), count + 1)
+                found = search(single, shard["links"], queries.astype(np.float32), count + 1)
                 which, at = np.nonzero(found >= 0)
                 found = found[which, at]
                 apart = shard["vectors"][found].astype(np.float64) - queries[which].astype(np.float64)
