@@ -78,7 +78,9 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     ``prints`` has distinct values of ``print`` and one ``id`` for each.
     """
     # Each print makes dozens of variants, so its partitions must not be merged by their size before that.
-    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    # Dealt by a hash of the print, as Spark leaves out a repartition by what rows are grouped by already.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(partitions, F.xxhash64("print"))
     segments = distance // 2 + 1
     variants = []
     for i in range(segments):
