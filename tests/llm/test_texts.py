@@ -78,6 +78,19 @@ def test_near_duplicates_of_odd_texts(spark):
     assert {rows[i].component_id for i in empty} == {min(empty)}
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Lets every join fail that sends a table through the driver."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_near_duplicates_send_no_table_to_the_driver(spark, no_broadcasts):
+    docs, texts = documents(spark)
+    assert len(simhash.near_duplicates(docs, distance=2, shingle=3).collect()) == len(texts)
+
+
 @pytest.mark.parametrize("index_bytes", [decontaminate.INDEX_BYTES, 300])
 def test_benchmark_passages_match_brute_force(spark, monkeypatch, index_bytes):
     monkeypatch.setattr(decontaminate, "INDEX_BYTES", index_bytes)

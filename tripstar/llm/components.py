@@ -15,8 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     without links don't appear in the result.  In each round every node passes
     its smallest neighbour on to all its neighbours, so chains shorten by half
     or more, until every node is linked to the smallest of its component alone.
-    Rounds are written to shared storage; only a count and a checksum reach the
-    driver.
+    Rounds are written to shared storage and joined by merging, as links compress
+    to files that look small enough to broadcast; only a count and a checksum
+    reach the driver.
     """
     a, b = (F.col(name) for name in links.columns)
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where("node != low").distinct()
@@ -28,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
         lowest = both.groupBy("node").agg(F.least(F.min("low"), "node").alias("lowest"))
-        passed = both.join(lowest, "node").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+        passed = both.join(lowest.hint("merge"), "node").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
         links = passed.unionByName(lowest.toDF("node", "low")).where("node > low").distinct()
         links = stored(links, "links")
     lows = links.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("component"))

@@ -17,6 +17,9 @@ the distance if and only if some value is within half of it from both, and all
 that lie so close to one value are within the distance of the smallest of them.
 One link each to that smallest one therefore keeps every group whole.
 
+Joins are merge joins: the optimizer takes a table of variants to be as small as
+the fingerprints that it is made from, and would send it whole to the driver.
+
 Defined cases: a text without words has fingerprint 0 and is linked like any
 other; copies of a text share a fingerprint, which is indexed once; a row with a
 null id belongs to its group but never names it.
@@ -89,7 +92,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
         variants += [F.col("print").bitwiseAND(F.lit(_signed(mask & ~(1 << bit)))) for bit in segment]
     index = prints.select("id", "print", F.posexplode(F.array(*variants)).alias("bit", "rest"))
     sizes = index.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(index.join(sizes, ["bit", "rest"]), "shared-variants")
+    shared = stored(index.join(sizes.hint("merge"), ["bit", "rest"]), "shared-variants")
 
     members = shared.where(F.col("n") <= PAIRED).groupBy("bit", "rest")
     members = members.agg(F.collect_list(F.struct("print", "id")).alias("members"))
@@ -107,7 +110,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     around = crowded.select("id", "print", F.explode(F.array(*flips)).alias("by"))
     around = around.select("id", F.col("print").bitwiseXOR(F.col("by.flip")).alias("value"), "by.close")
     centres = around.groupBy("value").agg(F.min(F.when(F.col("close"), F.col("id"))).alias("centre"), F.count("*").alias("n"))
-    stars = around.join(centres.where("n > 1"), "value").where("id != centre").select("id", "centre")
+    stars = around.join(centres.where("n > 1").hint("merge"), "value").where("id != centre").select("id", "centre")
     return pairs.union(stars).distinct()
 
 
@@ -118,8 +121,8 @@ def near_duplicates(
     prints = stored(docs.select(F.col(key).alias("id"), fingerprint(text, shingle).alias("print")), "fingerprints")
     firsts = prints.groupBy("print").agg(F.min("id").alias("id"))
     groups = connected_components(links(firsts.where("id IS NOT NULL"), distance))
-    firsts = firsts.join(groups, F.col("id") == F.col("node"), "left")
+    firsts = firsts.join(groups.hint("merge"), F.col("id") == F.col("node"), "left")
     firsts = firsts.select("print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(firsts, "print").select(
+    return prints.join(firsts.hint("merge"), "print").select(
         F.col("id").alias(key), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
