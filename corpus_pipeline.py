@@ -35,12 +35,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     """Keep the document with the smallest id of every group of near-duplicates.
 
     Rows that repeat a kept document's id and text go too; rows without an id stay.
+    Lists of ids grow with the documents, so they are merged with them, never broadcast.
     """
     groups = stored(simhash.near_duplicates(docs, distance=2, shingle=3), "near-duplicates")
     others = groups.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = stored(repeated, "repeated-ids")
+    repeated = stored(repeated, "repeated-ids").hint("merge")
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])

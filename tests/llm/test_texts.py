@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import corpus_pipeline
 from tests.llm.rows import SCHEMA, documents, lower, sentence
 
 from tripstar.llm import decontaminate, language_id, passages, quality, simhash, token_store
@@ -91,6 +92,13 @@ def test_near_duplicates_send_no_table_to_the_driver(spark, no_broadcasts):
     assert len(simhash.near_duplicates(docs, distance=2, shingle=3).collect()) == len(texts)
 
 
+def test_dropping_near_duplicates_sends_no_table_to_the_driver(spark, no_broadcasts):
+    docs, _ = documents(spark)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs.limit(1)), "").collect()
+    ids = [row.doc_id for row in kept]
+    assert 0 in ids and 29 not in ids and len(ids) == len(set(ids))
+
+
 @pytest.mark.parametrize("index_bytes", [decontaminate.INDEX_BYTES, 300])
 def test_benchmark_passages_match_brute_force(spark, monkeypatch, index_bytes):
     monkeypatch.setattr(decontaminate, "INDEX_BYTES", index_bytes)
