@@ -52,6 +52,26 @@ def test_every_copy_of_a_document_is_read_back(spark):
     assert opened.get(1, 2).tolist() == opened.get(1).tolist() and opened.get(1, 3) is None
 
 
+def test_new_words_of_a_text_are_encoded_in_one_call(monkeypatch):
+    encoder = token_store.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "<u2")
+    encode, calls = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda text: calls.append(text) or encode(text))
+    texts = ["one two three, four.", " two one five\n", "one\nsix. two é.\u4f60 ", "", "one two"]
+    assert [encoder(text) for text in texts] == [encode(text).tobytes() for text in texts]
+    assert len(calls) == len(texts)
+
+
+def test_words_with_bytes_that_the_vocabulary_lacks(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "\u0120": 2}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(path := str(tmp_path / "small.json"))
+    encoder = token_store.WordEncoder(path, "<u2")
+    for text in ("a c b", "cc ab c", "b a"):
+        assert encoder(text) == np.array(tokenizer.encode(text).ids, "<u2").tobytes()
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_fingerprint_links_keep_every_group_whole(spark, distance):
     chance = np.random.default_rng(distance)

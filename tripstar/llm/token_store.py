@@ -26,6 +26,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import lru_cache
 from importlib.util import find_spec
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -46,9 +47,10 @@ class WordEncoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library.
 
     A byte-level tokenizer never joins a character with a space that follows it,
-    so such a text is encoded word by word, and the ids of a word are kept for
-    its next use.  Texts with runs of white space or added tokens, and all texts
-    of other tokenizers, are encoded in one piece.
+    so such a text is encoded word by word, and the ids of a word are kept for its
+    next use.  The new words of a text are encoded in one call.  Texts with runs of
+    white space or added tokens, and all texts of other tokenizers, are encoded in
+    one piece.
     """
 
     def __init__(self, path: str, dtype: str, kept_words: int = 700_000):
@@ -57,7 +59,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype, self.kept_words, self.words, self.pieces = dtype, kept_words, {}, {}
+        self.dtype, self.kept_words, self.words = np.dtype(dtype), kept_words, {}
         spec = json.loads(self.tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (
@@ -68,29 +70,36 @@ class WordEncoder:
         )
         added = [re.escape(t["content"]) for t in spec.get("added_tokens", [])]
         self.whole = re.compile("|".join([r"\s ", *added]))
-        # Before punctuation after a letter or digit, and around a single line break.
-        self.cuts = re.compile(r"(?<=[0-9A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def _keep(self, known: dict[str, bytes], text: str, ids: bytes) -> bytes:
-        if len(known) < self.kept_words and len(text) < 100:
-            known[text] = ids
-        return ids
-
-    def _word(self, word: str) -> bytes:
-        known = self.pieces.get
-        pieces = self.cuts.split(" " + word)
-        ids = b"".join([known(piece) or self._keep(self.pieces, piece, self._encode(piece)) for piece in pieces])
-        return self._keep(self.words, word, ids)
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # byte-level: a character for each byte
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _each(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from encoding all of them as one text."""
+        ids = self._encode("".join(words))
+        edges = np.append(0, np.cumsum(self.n_bytes[ids]))
+        ends = np.cumsum([len(word.encode()) for word in words])
+        at = np.searchsorted(edges[:-1], ends)
+        if not np.array_equal(edges[at], ends):  # the vocabulary lacks some of the bytes
+            return [self._encode(word).tobytes() for word in words]
+        content, cuts = ids.tobytes(), [0, *(at * self.dtype.itemsize).tolist()]
+        return [content[start:end] for start, end in pairwise(cuts)]
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word or self.whole.search(text):
-            return self._encode(text)
+            return self._encode(text).tobytes()
         first, *rest = text.split(" ")
-        known = self.words.get
-        return self._encode(first) + b"".join([known(word) or self._word(word) for word in rest])
+        ids = list(map(self.words.get, rest))
+        new = [at for at, known in enumerate(ids) if known is None]
+        start, *found = self._each([first, *[" " + rest[at] for at in new]])
+        for at, content in zip(new, found, strict=True):
+            ids[at] = content
+            if len(self.words) < self.kept_words and len(rest[at]) < 100:
+                self.words[rest[at]] = content
+        return start + b"".join(ids)
 
 
 @lru_cache(maxsize=2)
