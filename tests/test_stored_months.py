@@ -16,7 +16,7 @@ from tripstar.sources.tables import PartitionedTable, RawTripsTable, TableStore,
 
 def copied_folder(small_dir, tmp_path) -> str:
     for name in ["taxi_trips", "reloaded_trips", "taxi_zones"]:
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
